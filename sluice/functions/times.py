@@ -1,0 +1,16 @@
+"""Event-time helpers: ``ts`` is whole seconds since the Unix epoch."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def event_time(ts: Column) -> Column:
+    """Seconds since the epoch as a UTC timestamp."""
+    return F.timestamp_seconds(ts)
+
+
+def window_floor(ts: Column, size_s: int) -> Column:
+    """Start, in seconds, of the epoch-aligned window of ``size_s`` holding ``ts``."""
+    return ts - F.pmod(ts, F.lit(size_s))
