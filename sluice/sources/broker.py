@@ -60,3 +60,15 @@ def write_topic(records: DataFrame, servers: str, topic: str) -> None:
     out = records.select("key", "value", F.array(header).alias("headers"))
     (out.write.format("kafka").option("kafka.bootstrap.servers", servers)
         .option("topic", topic).option("includeHeaders", "true").save())
+
+
+def topic_batch_writer(topic: str, servers: str | None = None, path: str | None = None):
+    """foreachBatch handler that sends each micro-batch of records to a topic,
+    or, with no servers, stores it under ``<path>/batch_id=<id>`` as a
+    readable copy of what the topic would hold."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if servers:
+            write_topic(batch, servers, topic)
+        else:
+            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return handle
