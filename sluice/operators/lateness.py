@@ -151,12 +151,17 @@ def event_deadlines(readings: DataFrame, after_s: int = 5, delay_s: int = 3,
                 .agg(F.min("seq").alias("_rseq"))
                 .select(F.lit(None).cast("string").alias("id"), F.lit(None).cast("long").alias("_deadline"),
                         F.lit(None).cast("long").alias("_setter"), "_v", F.lit(1).alias("_kind"), "_rseq"))
-    both = clustered(add_order_buckets(timers.unionByName(records), F.col("_v"), n_buckets), [])
-    following = (Window.partitionBy(BUCKET).orderBy("_v", "_kind")
-                 .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    local = both.withColumn("_local", F.min("_rseq").over(following))
+    lo, hi = readings.agg(F.min("ts"), F.max("ts")).first()
+    bounds = (int(lo or 0) * 1000, (int(hi or 0) + after_s + delay_s + 1) * 1000)
+    both = clustered(add_order_buckets(timers.unionByName(records), F.col("_v"), n_buckets, bounds=bounds), [])
+    # Scanning values downwards, the first record at or above a timer's
+    # threshold is the smallest record seq seen so far; a running frame keeps
+    # this linear (a frame to the end of the partition would be quadratic).
+    downwards = (Window.partitionBy(BUCKET).orderBy(F.desc("_v"), F.desc("_kind"))
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = both.withColumn("_local", F.min("_rseq").over(downwards))
     summary = both.groupBy(BUCKET).agg(F.min("_rseq").alias("_bmin"))
-    later = Window.orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(BUCKET, F.min("_bmin").over(later).alias("_later"))
     fired = (attach_carry(local.where(F.col("_kind") == 0), carry, [])
              .withColumn("_first", F.coalesce(F.col("_local"), F.col("_later"))))

@@ -25,14 +25,16 @@ BUCKET = "_bucket"
 
 
 def add_order_buckets(df: DataFrame, order: Column, n_buckets: int | None = None,
-                      name: str = BUCKET) -> DataFrame:
+                      name: str = BUCKET, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add a bucket number that is monotone in ``order`` (a numeric column).
 
-    The buckets split the observed range of ``order`` into ``n_buckets`` equal
-    widths (default: the shuffle partition count). Only the two bounds come
-    back to the driver."""
+    The buckets split the range of ``order`` into ``n_buckets`` equal widths
+    (default: the shuffle partition count). The range is ``bounds`` when
+    given, else it is observed; only the two bounds come back to the driver.
+    Values outside ``bounds`` fall in the first or last bucket's neighbours,
+    which keeps the order, so bounds only steer the balance."""
     n = int(n_buckets or shuffle_partitions(df.sparkSession))
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    lo, hi = bounds if bounds is not None else df.agg(F.min(order), F.max(order)).first()
     if lo is None:
         lo, hi = 0, 0
     width = max(1, -(-(int(hi) - int(lo) + 1) // n))
