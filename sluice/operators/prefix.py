@@ -70,10 +70,15 @@ def attach_carry(df: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
 
     Keyed carries are joined by key and bucket (the adaptive planner may turn
     a small one into a broadcast); an unkeyed carry has one row per bucket and
-    is always broadcast."""
-    if keys:
-        return df.join(carry, [*keys, BUCKET], "left")
-    return df.join(F.broadcast(carry), [BUCKET], "left")
+    is always broadcast. The keys match null-safely, so a null key keeps its
+    carry and the planner adds no null filter to the summary branch, which
+    then reuses the rows' shuffle instead of scanning the input again."""
+    on = [*keys, BUCKET]
+    renamed = carry.select(*[F.col(c).alias(f"_k_{c}") if c in on else F.col(c) for c in carry.columns])
+    if not keys:
+        renamed = F.broadcast(renamed)
+    cond = [df[c].eqNullSafe(renamed[f"_k_{c}"]) for c in on]
+    return df.join(renamed, cond, "left").drop(*[f"_k_{c}" for c in on])
 
 
 def clustered(df: DataFrame, keys: list[str]) -> DataFrame:

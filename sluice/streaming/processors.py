@@ -163,18 +163,22 @@ FIRST_RECORD_OUT = T.StructType([
 
 
 class FirstRecord(StatefulProcessor):
-    """Keeps one valid record per grouping key (a partition, key and value),
-    the one at the smallest offset; later copies, such as producer retries,
-    are dropped. Rows with a rejection ``reason`` all pass through, for the
-    quarantine. A kept key is forgotten once the event-time watermark passes
-    its record time plus ``retention_ms``, so state stays bounded."""
+    """Keeps one valid record per (partition, key, value), the one at the
+    smallest offset; later copies, such as producer retries, are dropped.
+    Rows with a rejection ``reason`` all pass through, for the quarantine.
+
+    Rows are grouped by partition and a hash bucket of (key, value), so one
+    state value holds the remembered records of many keys and each group
+    costs one state read and one write per micro-batch. Remembered records
+    are forgotten once the event-time watermark passes their time plus
+    ``retention_ms``, which bounds the state."""
 
     def __init__(self, retention_ms: int = 24 * 3600 * 1000):
         self.retention_ms = int(retention_ms)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("kept", "offset LONG")
+        self.state = handle.getValueState(
+            "kept", "keys ARRAY<BINARY>, values ARRAY<BINARY>, times ARRAY<LONG>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         chunks = [c for c in rows if len(c)]
@@ -186,16 +190,21 @@ class FirstRecord(StatefulProcessor):
         if len(rejected):
             yield rejected[cols]
         valid = df[df["reason"].isna()]
-        if len(valid) and not self.state.exists():
-            first = valid.head(1)
-            self.state.update((int(first["offset"].iloc[0]),))
-            seen_ms = int(pd.Timestamp(first["timestamp"].iloc[0]).value // 1_000_000)
-            self.handle.registerTimer(seen_ms + self.retention_ms)
-            yield first[cols]
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.state.clear()
-        return iter([])
+        if not len(valid):
+            return
+        keys, values, times = self.state.get() if self.state.exists() else ([], [], [])
+        seen = {(None if k is None else bytes(k), bytes(v)): t for k, v, t in zip(keys, values, times)}
+        fresh = []
+        for i, (k, v, ts) in enumerate(zip(valid["key"], valid["value"], valid["timestamp"])):
+            ident = (None if k is None else bytes(k), bytes(v))
+            if ident not in seen:
+                seen[ident] = int(pd.Timestamp(ts).value // 1_000_000)
+                fresh.append(i)
+        horizon = timerValues.getCurrentWatermarkInMs() - self.retention_ms
+        kept = [(k, v, t) for (k, v), t in seen.items() if t >= horizon]
+        self.state.update(([k for k, _, _ in kept], [v for _, v, _ in kept], [t for _, _, t in kept]))
+        if fresh:
+            yield valid.iloc[fresh][cols]
 
     def close(self) -> None:
         pass
