@@ -77,6 +77,29 @@ def sensor_alert_stream_to_broker(spark: SparkSession, folder: str, servers: str
     return spark.read.parquet(f"{base}/topic").select("seq", "key", "value")
 
 
+def readings_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings feed without copies, written to a table by a checkpointed
+    stream, so a restart never repeats a row."""
+    return _append(spark, J.distinct_readings_stream(_stream(spark, folder, "readings")), "dedupe")
+
+
+def streaming_histogram_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Final count per sensor and level, kept by a streaming aggregate."""
+    return _updates(spark, J.histogram_stream(_stream(spark, folder, "readings")), "histogram", ["id", "vc"])
+
+
+def streaming_event_deadlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-time timers on the readings stream, fired by the watermark."""
+    return _append(spark, J.event_deadline_stream(_stream(spark, folder, "readings")), "deadlines-stream")
+
+
+def streaming_window_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each update of a sensor's window while it is open, grace included; the
+    last update per window is its final contents."""
+    return _updates(spark, J.window_revisions_stream(_stream(spark, folder, "readings")), "revisions-stream",
+                    ["id", "window_start"])
+
+
 # ---- windows and aggregates -------------------------------------------------------
 
 def streaming_window_sum(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,3 +401,8 @@ p AS (SELECT id, seq, ts, vc, COALESCE(LAG(vc) OVER (PARTITION BY id ORDER BY se
       FROM r WHERE vc IS NOT NULL)
 SELECT seq, encode(id) AS key, encode(id || ',' || ts::VARCHAR || ',' || vc::VARCHAR) AS value
 FROM p WHERE abs(vc::BIGINT - prev_vc::BIGINT) > 10"""
+
+STREAMING_HISTOGRAM_SNAPSHOT_SQL = """
+SELECT id, vc, COUNT(*) AS n FROM (SELECT DISTINCT * FROM readings) WHERE vc IS NOT NULL GROUP BY id, vc"""
+
+READINGS_DEDUPE_SQL = "SELECT DISTINCT * FROM readings"

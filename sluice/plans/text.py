@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import words
 from sluice.plans.common import table
-from sluice.sources.tables import read_text
+from sluice.session import configure
+from sluice.sources.tables import read_lines_only, read_text
 
 
 def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return words.word_count(table(spark, folder, "text_lines"))
+    """Word counts over the lines, read with an explicit one-column schema."""
+    configure(spark)
+    return words.word_count(read_lines_only(spark, folder))
 
 
 def text_file_word_count(spark: SparkSession, path: str) -> DataFrame:

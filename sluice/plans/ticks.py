@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import joins
 from sluice.plans.common import table
+from sluice.session import fresh_dir
+from sluice.sources.sinks import read_labelled, write_labelled
 
 
 def _sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -52,7 +54,12 @@ FROM (SELECT DISTINCT * FROM left_ticks) l JOIN (SELECT DISTINCT * FROM right_ti
 
 
 def interval_join_with_late(spark: SparkSession, folder: str) -> DataFrame:
-    return joins.interval_join_with_late(*_sides(spark, folder))
+    """Pairs and late rows, stored with late left and late right rows each
+    under their own label, in one pass; returns what the outputs hold."""
+    out = joins.interval_join_with_late(*_sides(spark, folder))
+    path = fresh_dir(spark, "interval-late")
+    write_labelled(out, "kind", path)
+    return read_labelled(spark, path).select("kind", "left_seq", "right_seq", "key")
 
 
 INTERVAL_JOIN_WITH_LATE_SQL = """

@@ -94,6 +94,22 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(folder)
 
 
+LINE_ONLY = T.StructType([T.StructField("value", T.StringType())])
+
+
+def read_lines_only(spark: SparkSession, folder: str, name: str = "text_lines") -> DataFrame:
+    """Just the ``value`` column of a table of lines, read with a one-column schema."""
+    return spark.read.schema(LINE_ONLY).parquet(f"{folder}/{name}.parquet")
+
+
+def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text files landing in a folder, one row per line, as a stream."""
+    reader = spark.readStream.schema(LINE_ONLY).option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.text(path)
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Plain text files, one row per line, in a one-column ``value`` schema."""
     schema = T.StructType([T.StructField("value", T.StringType())])

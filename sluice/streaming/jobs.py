@@ -9,6 +9,7 @@ adding copies."""
 
 from __future__ import annotations
 
+import logging
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -91,6 +92,29 @@ def running_total_updates(readings: DataFrame) -> DataFrame:
     return r.groupBy("id").agg(F.sum(F.col("vc").cast("long")).alias("total"))
 
 
+def distinct_readings_stream(readings: DataFrame, within: str = "1 day") -> DataFrame:
+    """Copies of a reading (same ``seq``, same arrival time) dropped; each
+    ``seq`` is remembered for ``within`` of arrival time."""
+    return (readings.withWatermark("ingest_time", within).dropDuplicatesWithinWatermark(["seq"])
+                    .select(*readings.columns))
+
+
+def histogram_stream(readings: DataFrame, within: str = "1 day") -> DataFrame:
+    """Counts per sensor and level, updated every micro-batch."""
+    r = distinct_readings_stream(readings.where(F.col("vc").isNotNull()), within)
+    return r.groupBy("id", "vc").agg(F.count(F.lit(1)).alias("n"))
+
+
+def event_deadline_stream(readings: DataFrame, after_s: int = 5, delay_s: int = 3) -> DataFrame:
+    """Per-sensor event-time timers ``after_s`` past each reading, fired by the
+    watermark (largest event time minus ``delay_s``). Readings behind the
+    watermark are dropped before they can set a timer."""
+    r = (readings.withColumn("event_time", F.timestamp_seconds("ts"))
+                 .withWatermark("event_time", f"{delay_s} seconds"))
+    return r.groupBy("id").transformWithStateInPandas(
+        P.EventDeadlines(after_s), P.DEADLINE_OUT, "Append", "EventTime")
+
+
 # ---- windows -------------------------------------------------------------------------
 
 def window_sum_stream(readings: DataFrame, size_s: int = 10, dedupe_within: str = "1 hour") -> DataFrame:
@@ -113,6 +137,21 @@ def tumbling_report_stream(readings: DataFrame, size_s: int = 10, delay_s: int =
                     F.size("seqs").cast("long").alias("n"), "seqs")
 
 
+def window_revisions_stream(readings: DataFrame, size_s: int = 10, delay_s: int = 3,
+                            grace_s: int = 2) -> DataFrame:
+    """Per sensor and event-time window, the window's readings so far,
+    re-emitted in update mode whenever a reading joins it, until the
+    watermark passes the window end by the grace period; later readings are
+    dropped. Unlike the batch form this also emits partial results before the
+    watermark reaches the window end."""
+    r = (readings.withColumn("event_time", F.timestamp_seconds("ts"))
+                 .withWatermark("event_time", f"{delay_s + grace_s} seconds"))
+    g = r.groupBy("id", F.window("event_time", f"{size_s} seconds").alias("w")).agg(
+        F.array_sort(F.collect_set("seq")).alias("seqs"))
+    return g.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    F.size("seqs").cast("long").alias("n"), "seqs")
+
+
 def window_top_n_stream(readings: DataFrame, n_top: int = 2, size_s: int = 10, slide_s: int = 5,
                         delay_s: int = 3) -> DataFrame:
     """Top levels per sliding window in two chained aggregations: counts per
@@ -136,6 +175,8 @@ def window_top_n_stream(readings: DataFrame, n_top: int = 2, size_s: int = 10, s
 def history_join_stream(left: DataFrame, right: DataFrame) -> DataFrame:
     """Stream-stream join on ``ref`` with no time bound: both sides stay in
     state for ever, so state grows without bound with the input."""
+    logging.getLogger("sluice").warning(
+        "history join on a stream keeps every row of both sides in state; state grows without bound")
     l = left.dropDuplicates(["seq"]).select("ref", F.col("seq").alias("left_seq"), F.col("name").alias("left_name"))
     r = right.dropDuplicates(["seq"]).select(F.col("ref").alias("_rref"), F.col("seq").alias("right_seq"),
                                              F.col("name").alias("right_name"), "val")

@@ -208,3 +208,36 @@ class FirstRecord(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+DEADLINE_OUT = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("deadline", T.TimestampType()),
+    T.StructField("watermark_ms", T.LongType())])
+
+
+class EventDeadlines(StatefulProcessor):
+    """Registers, for each reading, an event-time timer ``after_s`` past its
+    time, and emits ``id, deadline, watermark_ms`` when the watermark passes
+    it. Timers at the same instant are one timer. The timer is set 1 ms after
+    the deadline, because a deadline counts as reached only once the
+    watermark, less 1 ms, is at or past it."""
+
+    def __init__(self, after_s: int = 5):
+        self.after_ms = int(after_s) * 1000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for chunk in rows:
+            for ts in pd.unique(chunk["ts"].astype("int64")):
+                self.handle.registerTimer(int(ts) * 1000 + self.after_ms + 1)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        due = expiredTimerInfo.getExpiryTimeInMs() - 1
+        yield pd.DataFrame({"id": [key[0]], "deadline": [pd.Timestamp(due, unit="ms")],
+                            "watermark_ms": [timerValues.getCurrentWatermarkInMs()]})
+
+    def close(self) -> None:
+        pass
