@@ -18,8 +18,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from sluice.functions.parsing import parse_reading_fields
 from sluice.functions.text import line_tokens
 from sluice.operators import words
+from sluice.plans.common import table
+from sluice.plans.lines import PARSED_LINES
 from sluice.session import configure, fresh_dir
 from sluice.sources.broker import keyed_records, topic_batch_writer, unkeyed_records
+from sluice.sources.generators import random_word_line
 from sluice.sources.sinks import jdbc_append
 from sluice.sources.tables import READINGS, stream_table
 from sluice.streaming import jobs as J
@@ -177,32 +180,12 @@ def broker_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return _updates(spark, J.word_count_stream(lines), "broker-words", ["word"])
 
 
-RANDOM_WORD_LETTERS = "abcdefghijklmnopqrstuvwxyz"
-
-
-def random_word_lines(index: "F.Column", seed: int = 7) -> "F.Column":
-    """A line of four two-letter lowercase words picked from ``index`` and
-    ``seed`` by integer hashing, so every retry of a task makes the same line."""
-    def letter(i: int):
-        h = F.pmod(F.xxhash64(index, F.lit(seed), F.lit(i)), F.lit(26)) + 1
-        return F.substring(F.lit(RANDOM_WORD_LETTERS), h.cast("int"), 1)
-    return F.concat_ws(" ", *[F.concat(letter(2 * w), letter(2 * w + 1)) for w in range(4)])
-
-
-def random_word_stream(spark: SparkSession, rows_per_second: int = 100, seed: int = 7) -> DataFrame:
-    """An endless stream of generated lines at ``rows_per_second``."""
-    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-    return rate.select(F.col("value").alias("line_no"), random_word_lines(F.col("value"), seed).alias("value"))
-
-
 def random_word_stream_count(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     """Running word counts over generated lines, one line per text line id of
     the input folder, so the amount of generated text follows the input."""
-    configure(spark)
-    from sluice.plans.common import table
-    ids = table(spark, folder, "text_lines").select(F.col("line_id").alias("line_no"))
-    lines = ids.select("line_no", random_word_lines(F.col("line_no"), seed).alias("value"))
-    return words.running_word_count(lines.withColumnRenamed("line_no", "line_id"))
+    ids = table(spark, folder, "text_lines").select("line_id")
+    lines = ids.select("line_id", random_word_line(F.col("line_id"), seed).alias("value"))
+    return words.running_word_count(lines)
 
 
 # ---- ingest ---------------------------------------------------------------------------
@@ -357,8 +340,6 @@ def readings_database_append(spark: SparkSession, folder: str, url: str | None =
 
 # ---- DuckDB statements of what the sinks hold --------------------------------------
 
-from sluice.plans.lines import PARSED_LINES  # noqa: E402  (kept beside the queries they check)
-
 READINGS_INGEST_WITH_QUARANTINE_SQL = f"""
 WITH {PARSED_LINES}
 SELECT line_id, f[1] AS id, TRY_CAST(f[2] AS BIGINT) AS ts, TRY_CAST(f[3] AS INTEGER) AS vc, ingest_time

@@ -245,3 +245,9 @@ def first_of_retries(records: DataFrame, buckets: int = 16) -> DataFrame:
     bucket = F.pmod(F.xxhash64(F.col("key"), F.col("value")), F.lit(buckets))
     return records.withColumn("_bucket", bucket).groupBy("partition", "_bucket").transformWithStateInPandas(
         P.FirstRecord(), P.FIRST_RECORD_OUT, "Append", "EventTime", eventTimeColumnName="timestamp")
+
+
+def random_word_count_stream(spark: SparkSession, rows_per_second: int = 100, seed: int = 7) -> DataFrame:
+    """Running word totals over generated lines of four two-letter words."""
+    from sluice.sources.generators import random_word_stream
+    return word_count_stream(random_word_stream(spark, rows_per_second, seed))

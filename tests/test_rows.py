@@ -71,3 +71,32 @@ def test_partition_laws(spark):
     placed = {r.n: r.part for r in layout.partition_by_modulo(nums, 4).collect()}
     assert placed == {6: 2, -3: 1}
     assert layout.partition_by_modulo(nums, 4).where(F.col("part") != F.spark_partition_id()).count() == 0
+
+
+def test_generated_lines_are_repeatable(spark):
+    from sluice.sources.generators import random_word_line, sequence_lines
+    idx = spark.range(0, 200).select(F.col("id").alias("i"))
+    a = [r.v for r in idx.select(random_word_line(F.col("i"), 3).alias("v")).orderBy("i").collect()]
+    b = [r.v for r in idx.select(random_word_line(F.col("i"), 3).alias("v")).orderBy("i").collect()]
+    assert a == b and len(set(a)) > 150
+    assert all(len(w) == 2 and w.islower() for line in a for w in line.split(" ")) and all(
+        len(line.split(" ")) == 4 for line in a)
+    assert [r.value for r in sequence_lines(spark, 3).orderBy("index").collect()] == [
+        "Number: 0", "Number: 1", "Number: 2"]
+
+
+def test_random_word_stream_runs(spark, scratch):
+    from sluice.streaming import jobs as J
+    counts = J.random_word_count_stream(spark, 200, 5)
+    q = J.start_batches(counts, J.batch_folder_writer(f"{scratch}/rw"), f"{scratch}/rw-ckpt",
+                        output_mode="update", available_now=False, every="1 second")
+    import time
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and q.lastProgress is None:
+            time.sleep(0.5)
+        time.sleep(2)
+    finally:
+        q.stop()
+    got = J.latest_per_key(spark, f"{scratch}/rw", ["word"])
+    assert got.count() > 0 and got.where("length(word) <> 2").count() == 0
