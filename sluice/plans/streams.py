@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +29,9 @@ from sluice.sources.tables import READINGS, stream_table
 from sluice.streaming import jobs as J
 
 
-def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     configure(spark)
-    return stream_table(spark, folder, name)
+    return stream_table(spark, folder, name, max_files_per_trigger)
 
 
 def _append(spark: SparkSession, df: DataFrame, label: str, **options) -> DataFrame:
@@ -236,14 +237,18 @@ def broker_source_decode(spark: SparkSession, folder: str, topic: str = "sensor-
     return _append(spark, decoded, "broker-decode")
 
 
-def latest_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def latest_reading_upsert(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each sensor's latest reading (greatest ``ts``, then ``seq``), merged
-    batch by batch into a keyed table stored as one version per batch.
+    batch by batch into a keyed table.
 
-    A merge keeps, per id, the greater of the stored and the incoming reading,
-    so it is order-free and merging a batch twice changes nothing."""
+    Batch ``n`` writes version ``n`` of the table as its own partition: the
+    newest earlier version merged with the batch, keeping per id the greater
+    reading. The merge is order-free and idempotent, and a replayed batch
+    overwrites only its own version, so a failure at any point leaves every
+    committed version whole."""
     base = fresh_dir(spark, "latest-upsert")
-    readings = _stream(spark, folder, "readings").where(F.col("vc").isNotNull())
+    table = f"{base}/table"
+    readings = _stream(spark, folder, "readings", max_files_per_trigger).where(F.col("vc").isNotNull())
 
     def latest(df: DataFrame) -> DataFrame:
         g = df.groupBy("id").agg(F.max(F.struct("ts", "seq", "vc")).alias("_l"))
@@ -251,17 +256,27 @@ def latest_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         incoming = latest(batch.select("id", "seq", "ts", "vc"))
-        try:
-            current = spark.read.parquet(f"{base}/table/current")
-            merged = latest(current.unionByName(incoming))
-        except Exception:
-            merged = incoming
-        version = f"{base}/table/v{batch_id}-{uuid.uuid4().hex[:6]}"
-        merged.write.parquet(version)
-        spark.read.parquet(version).write.mode("overwrite").parquet(f"{base}/table/current")
+        previous = _newest_version(spark, table, below=batch_id)
+        merged = incoming if previous is None else latest(previous.unionByName(incoming))
+        (merged.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite")
+               .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(table))
 
     J.await_done(J.start_batches(readings, handle, f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table/current").select("id", "seq", "ts", "vc")
+    return _newest_version(spark, table).select("id", "seq", "ts", "vc")
+
+
+def _newest_version(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
+    """Rows of the newest committed version of a versioned table (below ``below``)."""
+    try:
+        versions = spark.read.parquet(table)
+    except AnalysisException:
+        return None
+    if below is not None:
+        versions = versions.where(F.col("version") < below)
+    newest = versions.agg(F.max("version")).first()[0]
+    if newest is None:
+        return None
+    return versions.where(F.col("version") == newest).drop("version")
 
 
 HOURLY_FOLDER = "yyyy-MM-dd HH"

@@ -4,6 +4,7 @@ micro-batches, and after a stop and restart from the checkpoint."""
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from sluice.operators import running, words
 from sluice.sources.tables import read_table, stream_table
 from sluice.streaming import jobs as J
@@ -101,3 +102,14 @@ def _write_one(spark, df, scratch, i):
     path = os.path.join(scratch, f"one-{i}")
     df.coalesce(1).write.parquet(path)
     return [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")][0]
+
+
+def test_latest_reading_upsert_over_many_batches(spark, data_dir, scratch):
+    from sluice.plans import streams
+    landing = os.path.join(scratch, "upsert")
+    _land(f"{data_dir}/sf0.001/readings.parquet", landing, "readings", 5)
+    got = streams.latest_reading_upsert(spark, landing, max_files_per_trigger=1)
+    src = read_table(spark, f"{data_dir}/sf0.001", "readings").where("vc IS NOT NULL")
+    best = src.groupBy("id").agg(F.max(F.struct("ts", "seq", "vc")).alias("b"))
+    expected = best.select("id", "b.seq", "b.ts", "b.vc")
+    assert spark_rows(got) == spark_rows(expected)
