@@ -238,10 +238,11 @@ def broker_readings(records: DataFrame, topic: str = "sensor-readings", within:
                    .dropDuplicatesWithinWatermark(["partition", "offset"]))
 
 
-def first_of_retries(records: DataFrame, buckets: int = 16) -> DataFrame:
+def first_of_retries(records: DataFrame, buckets: int = 64) -> DataFrame:
     """Producer retries (same partition, key and value) collapsed onto the
     smallest offset. Records are grouped by partition and ``buckets`` hash
-    buckets of (key, value), so the state is a few values per partition."""
+    buckets of (key, value); each group's state holds the records it saw
+    within the retention, so size ``buckets`` to the topic's rate."""
     bucket = F.pmod(F.xxhash64(F.col("key"), F.col("value")), F.lit(buckets))
     return records.withColumn("_bucket", bucket).groupBy("partition", "_bucket").transformWithStateInPandas(
         P.FirstRecord(), P.FIRST_RECORD_OUT, "Append", "EventTime", eventTimeColumnName="timestamp")

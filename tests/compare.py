@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query as multisets of rows.
+"""Compare a Spark result with a DuckDB query as multisets of rows.
 
 Timestamps become epoch microseconds on both sides, doubles are rounded to
 nine significant digits, and arrays become tuples."""

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it gives the same rows as DuckDB
+"""Every job that has a SQL statement beside it gives the same rows as DuckDB
 running that SQL over the same tables, on a small folder and on the copy
 with nulls, repeated rows and repeated keys."""
 

@@ -70,7 +70,7 @@ def test_reduce_and_field_sum(spark):
 
 
 def _fold(rows, k=3, size=5, slide=2, limit=10):
-    """Sequential reference: per sensor, in seq order, without copies or null levels."""
+    """Sequential fold: per sensor, in seq order, without copies or null levels."""
     seen, by_id = set(), {}
     for r in sorted(rows, key=lambda r: r[0]):
         if r[0] in seen or r[3] is None:
