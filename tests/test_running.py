@@ -117,3 +117,14 @@ def test_bucketed_scans_match_sequential_fold(spark, rows, n_buckets):
     assert {r.seq: r.n for r in R.running_histogram(df, n_buckets).collect()} == hist
     got = {(r.id, r.window_no, tuple(r.seqs)) for r in R.count_window_sliding(df, 5, 2, n_buckets).collect()}
     assert got == windows
+
+
+def test_hot_sensor_is_split_across_buckets(spark):
+    # one sensor holds a third of the rows
+    rows = [(i, "s1" if i % 3 == 0 else f"s{i % 50 + 2}", i, i % 40) for i in range(1, 3001)]
+    df = readings(spark, rows)
+    r = R.levelled_readings(df, ["id"], n_buckets=16)
+    sizes = [x["count"] for x in r.where("id = 's1'").groupBy("_bucket").count().collect()]
+    assert len(sizes) == 16 and max(sizes) <= 2 * 1000 / 16
+    assert {x.seq: x.total for x in R.running_total(df, 16).where("id = 's1'").collect()}[2998 // 3 * 3] == sum(
+        i % 40 for i in range(3, 3001, 3) if i <= 2998 // 3 * 3)
