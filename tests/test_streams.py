@@ -113,3 +113,42 @@ def test_latest_reading_upsert_over_many_batches(spark, data_dir, scratch):
     best = src.groupBy("id").agg(F.max(F.struct("ts", "seq", "vc")).alias("b"))
     expected = best.select("id", "b.seq", "b.ts", "b.vc")
     assert spark_rows(got) == spark_rows(expected)
+
+
+def _land_rows(spark, rows_per_file, landing, scratch, build, name="readings"):
+    os.makedirs(landing, exist_ok=True)
+    for i, rows in enumerate(rows_per_file):
+        if rows:
+            os.link(_write_one(spark, build(rows), scratch, f"{name}-{i}"),
+                    os.path.join(landing, f"{name}-{i:04d}.parquet"))
+
+
+def test_window_top_n_stream_equals_batch_for_closed_windows(spark, scratch):
+    from sluice.operators.ranking import window_top_n
+    from tests.rows import readings
+    pts = [(1, 1), (2, 1), (3, 2), (6, 3), (7, 3), (8, 3), (11, 2), (14, 5), (16, 5)]
+    rows = [(i + 1, "s1", ts, vc) for i, (ts, vc) in enumerate(pts)]
+    far = [(100, "s1", 1000, 9)]  # a far-future reading closes every earlier window
+    landing = os.path.join(scratch, "topn")
+    _land_rows(spark, [rows[:4], rows[4:], far], landing, scratch, lambda r: readings(spark, r))
+    stream = J.window_top_n_stream(stream_table(spark, landing, "readings", max_files_per_trigger=1), 2)
+    J.await_done(J.start_append(stream, f"{scratch}/topn-out", f"{scratch}/topn-ckpt"))
+    got = spark.read.parquet(f"{scratch}/topn-out").where("window_end < timestamp_seconds(1000)")
+    expected = window_top_n(readings(spark, rows), 2)
+    assert spark_rows(got.select(*expected.columns)) == spark_rows(expected)
+
+
+def test_interval_join_stream_equals_batch_when_in_order(spark, scratch):
+    from sluice.operators.joins import interval_join
+    from tests.rows import ticks
+    left = [(i, "k1" if i % 2 else "k2", 10 + 3 * i) for i in range(1, 9)]
+    right = [(i, "k1" if i % 2 else "k2", 11 + 3 * i, i) for i in range(1, 9)]
+    ldf, rdf = ticks(spark, left, right)
+    ll, rl = os.path.join(scratch, "lt"), os.path.join(scratch, "rt")
+    _land_rows(spark, [left[:4], left[4:]], ll, scratch, lambda r: ticks(spark, r, right[:1])[0], "left_ticks")
+    _land_rows(spark, [right[:4], right[4:]], rl, scratch, lambda r: ticks(spark, left[:1], r)[1], "right_ticks")
+    stream = J.interval_join_stream(stream_table(spark, ll, "left_ticks"), stream_table(spark, rl, "right_ticks"))
+    J.await_done(J.start_append(stream, f"{scratch}/ij-out", f"{scratch}/ij-ckpt"))
+    got = spark.read.parquet(f"{scratch}/ij-out")
+    expected = interval_join(ldf, rdf)
+    assert spark_rows(got.select(*expected.columns)) == spark_rows(expected)
