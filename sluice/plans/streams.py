@@ -143,8 +143,11 @@ def streaming_lateness_audit(spark: SparkSession, folder: str, delay_s: int = 3)
     the per-reading batch audit."""
     r = (_stream(spark, folder, "readings").withColumn("event_time", F.timestamp_seconds("ts"))
          .withWatermark("event_time", f"{delay_s} seconds"))
-    tagged = r.groupBy("id").applyInPandasWithState(_tag_lateness, LATENESS_TAGS, "seen INT", "append",
-                                                    GroupStateTimeout.NoTimeout)
+    # Tagging keeps no per-sensor state, so rows are spread by a hash of seq
+    # rather than grouped by sensor, and a busy sensor does not load one task.
+    spread = F.pmod(F.xxhash64("seq"), F.lit(64))
+    tagged = r.withColumn("_spread", spread).groupBy("_spread").applyInPandasWithState(
+        _tag_lateness, LATENESS_TAGS, "seen INT", "append", GroupStateTimeout.NoTimeout)
     base = fresh_dir(spark, "lateness-stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
