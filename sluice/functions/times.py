@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,9 @@ def event_time(ts: Column) -> Column:
 def window_floor(ts: Column, size_s: int) -> Column:
     """Start, in seconds, of the epoch-aligned window of ``size_s`` holding ``ts``."""
     return ts - F.pmod(ts, F.lit(size_s))
+
+
+def with_event_time(df: DataFrame, delay_s: int = 0, ts_col: str = "ts", name: str = "event_time") -> DataFrame:
+    """Add the event time of ``ts`` and a watermark allowing ``delay_s`` of
+    disorder (0: event time may never go backwards)."""
+    return df.withColumn(name, F.timestamp_seconds(ts_col)).withWatermark(name, f"{int(delay_s)} seconds")

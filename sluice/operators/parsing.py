@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import parse_reading_fields, strict_int
@@ -33,3 +34,32 @@ def parse_number_lines(numbers: DataFrame) -> DataFrame:
 def valid_numbers(numbers: DataFrame) -> DataFrame:
     """``line_id, n`` of the lines that hold a plain integer."""
     return parse_number_lines(numbers).where("valid").select("line_id", "n")
+
+
+def parse_records(lines: DataFrame, schema: T.StructType, value_col: str = "value",
+                  keep: list[str] | None = None) -> DataFrame:
+    """Typed rows from comma-separated lines, one field per schema column.
+
+    String fields are kept exactly; integer fields must be an optional sign
+    and ASCII digits that fit the type. Extra fields are ignored. Adds
+    ``valid``; typed columns are null on invalid lines. ``keep`` names input
+    columns to carry along (such as a line id)."""
+    parts = F.split(F.col(value_col), ",", -1)
+    typed, checks = [], [F.size(parts) >= len(schema.fields)]
+    for i, field in enumerate(schema.fields):
+        text = F.get(parts, i)
+        if isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+            value = strict_int(text, field.dataType.simpleString())
+            checks.append(value.isNotNull())
+        elif isinstance(field.dataType, T.StringType):
+            value = text
+        else:
+            value = text.try_cast(field.dataType)
+            checks.append(value.isNotNull())
+        typed.append((field.name, value))
+    valid = checks[0]
+    for c in checks[1:]:
+        valid = valid & c
+    valid = F.coalesce(valid, F.lit(False))
+    return lines.select(*(keep or []), valid.alias("valid"),
+                        *[F.when(valid, v).alias(n) for n, v in typed])

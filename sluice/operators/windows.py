@@ -54,13 +54,22 @@ def sliding_level_count(readings: DataFrame, size_s: int = 10, slide_s: int = 5)
     return g.select("vc", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
 
 
+def unkeyed_window(df: DataFrame, time_col: Column, *aggs: Column, size_s: int = 10,
+                   slide_s: int | None = None) -> DataFrame:
+    """``window_start, window_end, <aggs>``: one window over all keys, with
+    the caller's aggregates (combined map-side)."""
+    w = F.window(time_col, _secs(size_s), _secs(slide_s or size_s)).alias("w")
+    g = df.groupBy(w).agg(*aggs)
+    return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    *[c for c in g.columns if c != "w"])
+
+
 def unkeyed_window_stats(readings: DataFrame, size_s: int = 10, slide_s: int = 5) -> DataFrame:
     """``window_start, window_end, n, vc_sum`` over all sensors together per
     sliding event-time window."""
     r = readings.dropDuplicates(["seq"])
-    g = (r.groupBy(F.window(F.timestamp_seconds("ts"), _secs(size_s), _secs(slide_s)).alias("w"))
-          .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("long")).alias("vc_sum")))
-    return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "vc_sum")
+    return unkeyed_window(r, F.timestamp_seconds("ts"), F.count(F.lit(1)).alias("n"),
+                          F.sum(F.col("vc").cast("long")).alias("vc_sum"), size_s=size_s, slide_s=slide_s)
 
 
 def _window_sums(readings: DataFrame, size_s: int) -> DataFrame:

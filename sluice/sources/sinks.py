@@ -30,3 +30,13 @@ def jdbc_append(df: DataFrame, url: str, table: str, batch_rows: int = 100,
     written twice: delivery is at least once."""
     (df.write.mode("append").option("batchsize", int(batch_rows))
        .jdbc(url, table, properties=properties or {}))
+
+
+def write_outputs(outputs: dict[str, DataFrame], path: str, label_col: str = "label") -> None:
+    """Store several differently shaped results under their labels in one
+    write: the frames are unioned by column name, missing columns as null."""
+    frames = [df.withColumn(label_col, F.lit(label)) for label, df in outputs.items()]
+    merged = frames[0]
+    for f in frames[1:]:
+        merged = merged.unionByName(f, allowMissingColumns=True)
+    write_labelled(merged, label_col, path)

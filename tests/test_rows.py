@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from sluice.operators import layout, routing, words
-from sluice.operators.parsing import parse_number_lines, parse_reading_lines
+from sluice.operators.parsing import parse_number_lines, parse_reading_lines, parse_records
 from tests.rows import T0, readings
 
 
@@ -100,3 +100,22 @@ def test_random_word_stream_runs(spark, scratch):
         q.stop()
     got = J.latest_per_key(spark, f"{scratch}/rw", ["word"])
     assert got.count() > 0 and got.where("length(word) <> 2").count() == 0
+
+
+def test_parse_records_by_schema(spark):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("ts", T.LongType()),
+                           T.StructField("val", T.IntegerType())])
+    df = spark.createDataFrame([(1, "a,1,2"), (2, "a,1"), (3, "b,x,2"), (4, ",5,6,7")], "line_id long, value string")
+    got = {r.line_id: (r.valid, r.key, r.ts, r.val) for r in parse_records(df, schema, keep=["line_id"]).collect()}
+    assert got == {1: (True, "a", 1, 2), 2: (False, None, None, None), 3: (False, None, None, None),
+                   4: (True, "", 5, 6)}
+
+
+def test_write_outputs_by_label(spark, scratch):
+    from sluice.sources.sinks import read_labelled, write_outputs
+    a = spark.createDataFrame([(1, "x")], "seq long, id string")
+    b = spark.createDataFrame([(2, 5)], "seq long, vc int")
+    write_outputs({"main": a, "side": b}, f"{scratch}/out")
+    got = {r.label: r.seq for r in read_labelled(spark, f"{scratch}/out").collect()}
+    assert got == {"main": 1, "side": 2}
