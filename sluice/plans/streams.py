@@ -292,9 +292,11 @@ def reading_lines_to_hourly_files(spark: SparkSession, folder: str, rows_per_fil
     lines = J.distinct_lines(_stream(spark, folder, "reading_lines"))
     out = lines.select("value", F.date_format("ingest_time", HOURLY_FOLDER).alias("bucket"))
     base = fresh_dir(spark, "hourly-files")
-    q = (out.writeStream.format("text").partitionBy("bucket").option("path", f"{base}/files")
+    w = (out.writeStream.format("text").partitionBy("bucket").option("path", f"{base}/files")
             .option("checkpointLocation", f"{base}/checkpoint").option("lineSep", "\n")
-            .option("maxRecordsPerFile", rows_per_file).trigger(availableNow=True).start())
+            .option("maxRecordsPerFile", rows_per_file).trigger(availableNow=True))
+    with J.state_partitions(spark):
+        q = w.start()
     J.await_done(q)
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("bucket", T.StringType())])
     return spark.read.schema(schema).option("lineSep", "\n").text(f"{base}/files").select("bucket", "value")

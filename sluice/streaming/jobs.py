@@ -10,6 +10,7 @@ adding copies."""
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,24 +22,41 @@ from sluice.functions.text import line_tokens
 from sluice.streaming import processors as P
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start streams with ``n`` shuffle (and state store) partitions, by
+    default one per core of the cluster. A stream keeps the count it started
+    with in its checkpoint, so this only matters for a fresh checkpoint."""
+    n = int(n or spark.sparkContext.defaultParallelism)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                 every: str = "10 seconds", fmt: str = "parquet", **options) -> StreamingQuery:
+                 every: str = "10 seconds", fmt: str = "parquet", partitions: int | None = None,
+                 **options) -> StreamingQuery:
     """Append a stream to files, committed exactly once through the file sink's manifest."""
     w = (df.writeStream.format(fmt).outputMode("append").option("path", path)
            .option("checkpointLocation", checkpoint))
     for k, v in options.items():
         w = w.option(k, v)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)
-    return w.start()
+    with state_partitions(df.sparkSession, partitions):
+        return w.start()
 
 
 def start_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "append", available_now: bool = True,
-                  every: str = "10 seconds") -> StreamingQuery:
+                  every: str = "10 seconds", partitions: int | None = None) -> StreamingQuery:
     """Run ``handle(batch, batch_id)`` on every micro-batch."""
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)
-    return w.start()
+    with state_partitions(df.sparkSession, partitions):
+        return w.start()
 
 
 def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
