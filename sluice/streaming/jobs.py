@@ -102,6 +102,13 @@ def sliding_count_window_stream(readings: DataFrame, size: int = 5, slide: int =
         P.SlidingCountWindow(size, slide), P.COUNT_WINDOW_OUT, "Append", "None")
 
 
+def tumbling_count_window_stream(readings: DataFrame, size: int = 5) -> DataFrame:
+    """Each complete group of ``size`` consecutive readings of a sensor,
+    numbered from 0; an incomplete group waits in state."""
+    return readings.groupBy("id").transformWithStateInPandas(
+        P.SlidingCountWindow(size, size, first_window_no=0), P.COUNT_WINDOW_OUT, "Append", "None")
+
+
 def running_total_updates(readings: DataFrame) -> DataFrame:
     """The cheaper form: each sensor's latest total per micro-batch, from a
     built-in streaming aggregate (copies dropped within a day of arrival)."""

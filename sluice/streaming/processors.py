@@ -130,8 +130,8 @@ class SlidingCountWindow(StatefulProcessor):
     """On every ``slide``-th reading of a sensor, emits its last ``size``
     readings; the state holds at most ``size`` readings and a counter."""
 
-    def __init__(self, size: int = 5, slide: int = 2):
-        self.size, self.slide = int(size), int(slide)
+    def __init__(self, size: int = 5, slide: int = 2, first_window_no: int = 1):
+        self.size, self.slide, self.first = int(size), int(slide), int(first_window_no)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("tail", "last_seq LONG, k LONG, seqs ARRAY<LONG>, vcs ARRAY<INT>")
@@ -147,7 +147,7 @@ class SlidingCountWindow(StatefulProcessor):
             k += 1
             seqs, vcs = (seqs + [int(s)])[-self.size:], (vcs + [int(v)])[-self.size:]
             if k % self.slide == 0:
-                out.append((key[0], k // self.slide, len(seqs), list(seqs), list(vcs)))
+                out.append((key[0], k // self.slide - 1 + self.first, len(seqs), list(seqs), list(vcs)))
         self.state.update((int(df["seq"].iloc[-1]), k, seqs, vcs))
         if out:
             yield pd.DataFrame(out, columns=["id", "window_no", "n", "seqs", "vcs"])

@@ -44,6 +44,7 @@ def test_stateful_traces_survive_cuts_and_restart(spark, data_dir, scratch):
         "jumps": (lambda s: J.jump_alert_stream(s).select("id", "seq", "vc", "prev_vc"), running.jump_alerts(src)),
         "top": (lambda s: J.running_top_k_stream(s, 3), running.running_top_k(src, 3)),
         "windows": (lambda s: J.sliding_count_window_stream(s, 5, 2), running.count_window_sliding(src, 5, 2)),
+        "groups": (lambda s: J.tumbling_count_window_stream(s, 5), running.count_window_tumbling(src, 5)),
     }
     for label, (build, _) in cases.items():
         _run(spark, build, landing, "readings", f"{scratch}/{label}", f"{scratch}/{label}-ckpt")
