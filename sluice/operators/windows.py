@@ -3,8 +3,10 @@
 Windows are half-open ``[start, end)``, start at multiples of their slide from
 the Unix epoch, and exist only once they hold a row. Copies of a reading
 (same ``seq``) count once: reports that list their readings collect a set of
-``seq`` values, so the count needs no extra shuffle; sums first drop copies
-with an even shuffle on ``seq`` and then aggregate with map-side combining."""
+``seq`` values, so the count needs no extra shuffle; counts over sliding
+windows and sums first drop copies with an even shuffle on ``seq`` (before a
+reading is copied into its windows) and then aggregate with map-side
+combining."""
 
 from __future__ import annotations
 
@@ -40,17 +42,18 @@ def ingest_tumbling_report(readings: DataFrame, size_s: int = 10) -> DataFrame:
 
 def ingest_sliding_report(readings: DataFrame, size_s: int = 10, slide_s: int = 5) -> DataFrame:
     """``id, window_start, window_end, n`` over sliding arrival-time windows."""
-    g = (readings.groupBy("id", F.window("ingest_time", _secs(size_s), _secs(slide_s)).alias("w"))
-                 .agg(F.count_distinct("seq").alias("n")))
+    r = readings.select("seq", "id", "ingest_time").dropDuplicates(["seq"])
+    g = (r.groupBy("id", F.window("ingest_time", _secs(size_s), _secs(slide_s)).alias("w"))
+          .agg(F.count(F.lit(1)).alias("n")))
     return g.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
 
 
 def sliding_level_count(readings: DataFrame, size_s: int = 10, slide_s: int = 5) -> DataFrame:
     """``vc, window_start, window_end, n``: how often each level occurs, over
     all sensors, per sliding event-time window."""
-    g = (readings.where(F.col("vc").isNotNull())
-                 .groupBy("vc", F.window(F.timestamp_seconds("ts"), _secs(size_s), _secs(slide_s)).alias("w"))
-                 .agg(F.count_distinct("seq").alias("n")))
+    r = readings.where(F.col("vc").isNotNull()).select("seq", "ts", "vc").dropDuplicates(["seq"])
+    g = (r.groupBy("vc", F.window(F.timestamp_seconds("ts"), _secs(size_s), _secs(slide_s)).alias("w"))
+          .agg(F.count(F.lit(1)).alias("n")))
     return g.select("vc", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
 
 
