@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sluice.functions.parsing import parse_reading_fields
-from sluice.functions.text import line_tokens
 from sluice.operators import words
 from sluice.plans.common import table
 from sluice.plans.lines import PARSED_LINES
@@ -25,7 +24,7 @@ from sluice.session import configure, fresh_dir
 from sluice.sources.broker import keyed_records, topic_batch_writer, unkeyed_records
 from sluice.sources.generators import random_word_line
 from sluice.sources.sinks import jdbc_append
-from sluice.sources.tables import READINGS, stream_table
+from sluice.sources.tables import stream_table
 from sluice.streaming import jobs as J
 
 
