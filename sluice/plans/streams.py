@@ -210,11 +210,12 @@ def _broker_parse(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", "timestamp", "key", "value", reason.alias("reason"))
 
 
-def broker_readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def broker_readings_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Sensor records parsed into readings, producer retries dropped, bad
     values quarantined with their partition, offset and reason."""
     base = fresh_dir(spark, "broker-ingest")
-    recs = J.first_of_retries(_broker_parse(J.broker_readings(_stream(spark, folder, "broker_records"))))
+    records = _stream(spark, folder, "broker_records", max_files_per_trigger)
+    recs = J.first_of_retries(_broker_parse(J.broker_readings(records)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
