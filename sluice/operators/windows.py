@@ -18,14 +18,12 @@ def _secs(n: int) -> str:
     return f"{int(n)} seconds"
 
 
-def keyed_window_report(df: DataFrame, key: Column | str, time_col: Column, size_s: int = 10,
-                        key_name: str = "id") -> DataFrame:
+def keyed_window_report(df: DataFrame, key: str, time_col: Column, size_s: int = 10) -> DataFrame:
     """``<key>, window_start, window_end, n, seqs``: per key and tumbling
     window, how many distinct readings fell in it and which ones."""
-    g = (df.groupBy(F.col(key) if isinstance(key, str) else key.alias(key_name),
-                    F.window(time_col, _secs(size_s)).alias("w"))
+    g = (df.groupBy(key, F.window(time_col, _secs(size_s)).alias("w"))
            .agg(F.array_sort(F.collect_set("seq")).alias("seqs")))
-    return g.select(key_name, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    return g.select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     F.size("seqs").cast("long").alias("n"), "seqs")
 
 

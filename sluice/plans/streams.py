@@ -193,11 +193,12 @@ def random_word_stream_count(spark: SparkSession, folder: str, seed: int = 7) ->
 
 # ---- ingest ---------------------------------------------------------------------------
 
-def readings_ingest_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def readings_ingest_with_quarantine(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                                    output: str | None = None) -> DataFrame:
     """Landing lines parsed into readings; invalid lines go to the quarantine
-    with a reason. Returns the readings table."""
-    base = fresh_dir(spark, "ingest")
-    lines = J.distinct_lines(_stream(spark, folder, "reading_lines"))
+    (``<output>/quarantine``) with a reason. Returns the readings table."""
+    base = output or fresh_dir(spark, "ingest")
+    lines = J.distinct_lines(_stream(spark, folder, "reading_lines", max_files_per_trigger))
     J.await_done(J.start_batches(lines, J.quarantine_writer(f"{base}/readings", f"{base}/quarantine"),
                                  f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/readings").select("line_id", "id", "ts", "vc", "ingest_time")

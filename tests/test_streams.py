@@ -173,3 +173,23 @@ def test_producer_retries_dropped_across_micro_batches(spark, scratch):
     got = sorted((r.partition, r.offset, r.key, r.id, r.ts, r.vc)
                  for r in streams.broker_readings_ingest(spark, landing, max_files_per_trigger=1).collect())
     assert got == [(0, 1, "s1", "s1", 1, 2), (0, 2, None, "s2", 1, 3), (1, 1, "s1", "s1", 1, 2)]
+
+
+def test_ingest_accounts_for_every_line_once_across_restarts(spark, data_dir, scratch):
+    from sluice.plans import streams
+    staged = os.path.join(scratch, "lines-all")
+    files = _land(f"{data_dir}/sf0.001/reading_lines.parquet", staged, "reading_lines", 4)
+    landing = os.path.join(scratch, "lines")
+    os.makedirs(landing)
+    out = os.path.join(scratch, "ingest")
+    for f in files[:2]:
+        os.link(f, os.path.join(landing, os.path.basename(f)))
+    streams.readings_ingest_with_quarantine(spark, landing, 1, out)
+    for f in files[2:]:
+        os.link(f, os.path.join(landing, os.path.basename(f)))
+    good = streams.readings_ingest_with_quarantine(spark, landing, 1, out)
+    bad = spark.read.parquet(f"{out}/quarantine")
+    ids = [r.line_id for r in good.select("line_id").union(bad.select("line_id")).collect()]
+    distinct = read_table(spark, f"{data_dir}/sf0.001", "reading_lines").select("line_id").distinct().count()
+    assert len(ids) == len(set(ids)) == distinct
+    assert bad.where("reason IS NULL").count() == 0
