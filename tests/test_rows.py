@@ -1,5 +1,7 @@
 """Parsing, tokens, routing and partition placement on small inputs."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sluice.operators import layout, routing, words
@@ -119,3 +121,23 @@ def test_write_outputs_by_label(spark, scratch):
     write_outputs({"main": a, "side": b}, f"{scratch}/out")
     got = {r.label: r.seq for r in read_labelled(spark, f"{scratch}/out").collect()}
     assert got == {"main": 1, "side": 2}
+
+
+def _python_tokens(line):
+    stripped = line.rstrip(" ")
+    if stripped == "" and line != "":
+        return []
+    return stripped.split(" ")
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(["a", "B", " ", "\t", "\u00a0", ",", "\u00e9", "\u0301", "\r"]),
+                        max_size=12), min_size=1, max_size=8))
+def test_tokens_match_single_space_rule(spark, lines):
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
+    got = {}
+    for r in words.tokenize(df).collect():
+        got.setdefault(r.line_id, {})[r.pos] = r.word
+    for i, line in enumerate(lines):
+        expected = _python_tokens(line)
+        assert [got.get(i, {})[p] for p in range(len(got.get(i, {})))] == expected
