@@ -141,3 +141,30 @@ def test_tokens_match_single_space_rule(spark, lines):
     for i, line in enumerate(lines):
         expected = _python_tokens(line)
         assert [got.get(i, {})[p] for p in range(len(got.get(i, {})))] == expected
+
+
+def _python_reading(line):
+    import re
+    parts = line.split(",")
+    if len(parts) < 3:
+        return (False, None, None, None)
+    plain = re.compile(r"[+-]?[0-9]+")
+    if not (plain.fullmatch(parts[1]) and plain.fullmatch(parts[2])):
+        return (False, None, None, None)
+    ts, vc = int(parts[1]), int(parts[2])
+    if not (-2 ** 63 <= ts < 2 ** 63 and -2 ** 31 <= vc < 2 ** 31):
+        return (False, None, None, None)
+    return (True, parts[0], ts, vc)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(["s", "1", "0", "9", "-", "+", ",", " ", "x", "\r", "٣"]),
+                        max_size=14), min_size=1, max_size=10),
+       st.lists(st.sampled_from(["s1,2147483647,2147483647", "s1,9223372036854775808,1", "s1,-2147483648,-2147483649"]),
+                max_size=2))
+def test_reading_rule_matches_plain_statement(spark, lines, edges):
+    lines = lines + edges
+    df = spark.createDataFrame([(i, T0, "f", v) for i, v in enumerate(lines)],
+                               "line_id long, ingest_time timestamp, file string, value string")
+    got = {r.line_id: (r.valid, r.id, r.ts, r.vc) for r in parse_reading_lines(df).collect()}
+    assert got == {i: _python_reading(v) for i, v in enumerate(lines)}
