@@ -168,3 +168,16 @@ def test_reading_rule_matches_plain_statement(spark, lines, edges):
                                "line_id long, ingest_time timestamp, file string, value string")
     got = {r.line_id: (r.valid, r.id, r.ts, r.vc) for r in parse_reading_lines(df).collect()}
     assert got == {i: _python_reading(v) for i, v in enumerate(lines)}
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(["a", "b", "A", " ", "\t"]), max_size=10), min_size=1, max_size=12))
+def test_running_word_count_matches_python(spark, lines):
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
+    seen, expected = {}, {}
+    for i, line in enumerate(lines):
+        for pos, word in enumerate(_python_tokens(line)):
+            seen[word] = seen.get(word, 0) + 1
+            expected[(i, pos)] = (word, seen[word])
+    got = {(r.line_id, r.pos): (r.word, r.n) for r in words.running_word_count(df, n_buckets=3).collect()}
+    assert got == expected
