@@ -7,15 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import mixing, packing, shards, simhash
+from sluice.llm import line_quality, mixing, packing, shards, simhash, surrogates, url_rules
 from sluice.llm.common import read
 from sluice.llm.digest_index import DigestIndex
+from sluice.llm.language import LanguageModel
 from sluice.llm.severity import SeverityModel
 from sluice.session import fresh_dir
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_LENGTH = 2048
 SHARDS = 24
+#: Surrogates stay the same as long as this key does. Set it to a secret in production.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "surrogates")
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def tokenizer_file() -> str:
@@ -64,3 +74,38 @@ def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     model = SeverityModel.train(docs, read(spark, folder, "labels"))
     return docs.select("doc_id", model.score(F.col("text")).alias("score")).select("doc_id", "score.*")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language; a quarter of the documents is held out of training."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = LanguageModel.train(docs, ~held_out)
+    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       model.predict(F.col("text")).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and the listed rule that decided.
+
+    Labels of the documents with the pages' ids tell which pages to block: those of low
+    quality or with toxic text."""
+    pages = read(spark, folder, "pages").select("page_id", "url")
+    labels = read(spark, folder, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked"))
+    mined = url_rules.mine_rules(pages.join(labels, "page_id"))
+    return url_rules.judge_urls(pages, URL_RULES, mined)
+
+
+def line_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of each document, and whether it is kept without the lines that
+    recur across its source."""
+    return line_quality.judge_documents(read(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "words_left")
+
+
+def private_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with personal data and secrets replaced, and where they stood."""
+    docs = read(spark, folder, "documents")
+    return docs.select("doc_id", surrogates.replaced(F.col("text"), SURROGATE_KEY).alias("found")).select("doc_id", "found.*")
