@@ -24,6 +24,7 @@ from sluice.llm.common import numbered
 END = 0
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 CACHED_WORDS = 400_000
+CACHED_PARTS = 800_000
 # Precomposed Latin letters, then punctuation without the apostrophe: the tokenizer always parts the two.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -39,17 +40,18 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.codes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join([self.codes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
     def part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
             if part.isascii():
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+                ids = b"".join([self.codes[t.id] for t in self.tokenizer.model.tokenize(part)])
             else:
                 ids = self.whole(part)
             self.parts[part] = ids
@@ -63,18 +65,33 @@ class WordEncoder:
         return ids
 
     def __call__(self, text: str) -> bytes:
-        if len(self.words) > CACHED_WORDS or len(self.parts) > CACHED_WORDS:
-            self.words, self.parts = {}, {}
+        if len(self.words) > CACHED_WORDS:
+            self.words = {}
+        if len(self.parts) > CACHED_PARTS:
+            self.parts = {}
         known = self.words.get
         return b"".join([known(w) or self.word(w) for w in text.encode().split()])
 
 
+def encoder_of(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this worker process, with the words it has seen in earlier tasks.
+
+    This package's code travels with each task and its globals end with it, so the
+    encoder is kept in the tokenizer library's module, which stays loaded."""
+    import tokenizers
+
+    encoders = vars(tokenizers).setdefault("_word_encoders", {})
+    if tokenizer_file not in encoders:
+        encoders[tokenizer_file] = WordEncoder(tokenizer_file)
+    return encoders[tokenizer_file]
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
     """``doc_id, piece, start, length, ids`` of each document: its token ids and an end
     token, cut into pieces of ``capacity`` where there are more. A null text has the
     end token only."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = encoder_of(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
