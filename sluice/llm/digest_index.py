@@ -87,6 +87,8 @@ class DigestIndex:
                             F.struct(*preference()).alias("rank"))
                 .groupBy("digest").agg(F.min_by("doc", "rank").alias("doc")))
         keys = docs.select(digest(F.col("text")).alias("digest"), F.struct(*preference()).alias("rank"))
-        self.append(keys.groupBy("digest").agg(F.min("rank").alias("rank"))
-                    .select("digest", F.col("rank.doc_id").alias("keep_id")), batch)
-        return best.join(self.known(batch).hint("merge"), "digest", "left_anti").select("doc.*")
+        groups = stored(keys.groupBy("digest").agg(F.min("rank").alias("rank")), "digest-groups")
+        self.append(groups.select("digest", F.col("rank.doc_id").alias("keep_id")), batch)
+        # A condition on the aggregate keeps the planner from joining before copies are reduced.
+        known = self.known(batch).select(F.col("digest").alias("known")).hint("merge")
+        return best.join(known, (F.col("digest") == F.col("known")) & F.col("doc").isNotNull(), "left_anti").select("doc.*")

@@ -11,7 +11,7 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.common import stored
@@ -48,13 +48,16 @@ def graded(words: DataFrame, vocabulary: DataFrame, grades: int) -> pd.DataFrame
     """``grade, words`` of each sampled document, as vocabulary numbers.
 
     Labels only tell toxic from clean. Toxic documents are graded from 1 on by the
-    number of words they hold that toxic documents alone use, in equal parts."""
+    number of words they hold that toxic documents alone use, in equal parts. The
+    sample's size bounds what reaches the driver: numbers only, no texts."""
     marked = F.count(F.when(F.col("share") > 0.9, 1))
     docs = words.join(F.broadcast(vocabulary), "word", "left").groupBy("doc", "toxic").agg(
         marked.alias("marked"), F.collect_list("number").alias("words"))
-    rank = F.percent_rank().over(Window.partitionBy("toxic").orderBy("marked"))
-    grade = F.when(F.col("toxic") > 0, 1 + F.floor(rank * (grades - 1) * 0.9999)).otherwise(0)
-    return docs.select(grade.cast("int").alias("grade"), "words").toPandas()
+    found = docs.toPandas()
+    toxic = found["toxic"] > 0
+    found["grade"] = 0
+    found.loc[toxic, "grade"] = 1 + ((found["marked"][toxic].rank(method="min") - 1) / toxic.sum() * (grades - 1)).astype(int)
+    return found[["grade", "words"]]
 
 
 def fit(grade: np.ndarray, rows: np.ndarray, columns: np.ndarray, size: int, grades: int,
