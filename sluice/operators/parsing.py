@@ -20,7 +20,8 @@ def parse_reading_lines(lines: DataFrame, on_error: str = "mark") -> DataFrame:
         f["reason"].alias("reason"), "ingest_time", "value")
     if on_error == "fail":
         failed = F.raise_error(F.concat(F.lit("invalid reading line "), F.col("line_id").cast("string")))
-        out = out.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(failed))
+        # A filter runs whatever columns the caller selects.
+        out = out.where(F.when(F.col("valid"), F.lit(True)).otherwise(failed))
     return out
 
 

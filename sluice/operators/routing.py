@@ -23,7 +23,7 @@ def conditional_expand(readings: DataFrame) -> DataFrame:
     vc_text = F.col("vc").cast("string")
     items = (F.when(F.col("id") == "s1", F.array(vc_text))
               .when(F.col("id") == "s2", F.array(F.col("ts").cast("string"), vc_text)))
-    r = readings.dropDuplicates(["seq"]).where(items.isNotNull())
+    r = readings.where(F.col("id").isin("s1", "s2")).dropDuplicates(["seq"])
     return r.select("seq", F.posexplode(items).alias("pos", "value")).select(
         "seq", F.col("pos").cast("int").alias("pos"), "value")
 

@@ -20,11 +20,16 @@ from sluice.operators.prefix import (BUCKET, add_order_buckets, attach_carry, cl
 ORDER = ["seq"]
 
 
-def levelled_readings(readings: DataFrame, keys: list[str], n_buckets: int | None = None) -> DataFrame:
+Bounds = tuple[int, int] | None
+
+
+def levelled_readings(readings: DataFrame, keys: list[str], n_buckets: int | None = None,
+                      bounds: Bounds = None) -> DataFrame:
     """Readings with a level, bucketed by arrival and clustered by key and bucket,
-    with copies of one reading removed."""
+    with copies of one reading removed. ``bounds``: the range of ``seq`` that holds
+    most of them, if it is known."""
     r = readings.where(F.col("vc").isNotNull())
-    r = add_order_buckets(r, F.col("seq"), n_buckets)
+    r = add_order_buckets(r, F.col("seq"), n_buckets, bounds=bounds)
     r = clustered(r, keys)
     return r.dropDuplicates([*keys, BUCKET, "seq"])
 
@@ -44,9 +49,9 @@ def with_running_count_and_sum(r: DataFrame, keys: list[str]) -> DataFrame:
                .withColumn("_sum", F.coalesce(F.col("_csum"), F.lit(0)) + F.col("_lsum")))
 
 
-def running_total(readings: DataFrame, n_buckets: int | None = None) -> DataFrame:
+def running_total(readings: DataFrame, n_buckets: int | None = None, bounds: Bounds = None) -> DataFrame:
     """``id, seq, total``: the sensor's sum of levels through each reading, as BIGINT."""
-    r = with_running_count_and_sum(levelled_readings(readings, ["id"], n_buckets), ["id"])
+    r = with_running_count_and_sum(levelled_readings(readings, ["id"], n_buckets, bounds), ["id"])
     return r.select("id", "seq", F.col("_sum").alias("total"))
 
 
@@ -90,11 +95,12 @@ def histogram_snapshot(readings: DataFrame) -> DataFrame:
     return r.groupBy("id", "vc").agg(F.count(F.lit(1)).alias("n"))
 
 
-def jump_alerts(readings: DataFrame, limit: int = 10, n_buckets: int | None = None) -> DataFrame:
+def jump_alerts(readings: DataFrame, limit: int = 10, n_buckets: int | None = None,
+                bounds: Bounds = None) -> DataFrame:
     """``id, seq, vc, prev_vc`` for readings whose level moved by more than
     ``limit`` from the sensor's previous reading (0 before the first one)."""
     keys = ["id"]
-    r = levelled_readings(readings, keys, n_buckets)
+    r = levelled_readings(readings, keys, n_buckets, bounds)
     local = r.withColumn("_lag", F.lag("vc").over(keyed_window(keys, ORDER)))
     last = r.groupBy(*keys, BUCKET).agg(F.max_by("vc", "seq").alias("_blast"))
     carry = last.select(*keys, BUCKET,
@@ -102,7 +108,7 @@ def jump_alerts(readings: DataFrame, limit: int = 10, n_buckets: int | None = No
     out = attach_carry(local, carry, keys)
     prev = F.coalesce(F.col("_lag"), F.col("_carry"), F.lit(0))
     jump = F.abs(F.col("vc").cast("long") - prev.cast("long"))
-    return out.where(jump > F.lit(limit)).select("id", "seq", "vc", prev.cast("int").alias("prev_vc"))
+    return out.where(jump > F.lit(limit)).select("id", "seq", "vc", prev.cast("int").alias("prev_vc"), "ts")
 
 
 def _strict_least(a: Column, b: Column) -> Column:
@@ -110,7 +116,8 @@ def _strict_least(a: Column, b: Column) -> Column:
     return F.when(a.isNotNull() & b.isNotNull(), F.least(a, b))
 
 
-def running_top_k(readings: DataFrame, k: int = 3, n_buckets: int | None = None) -> DataFrame:
+def running_top_k(readings: DataFrame, k: int = 3, n_buckets: int | None = None,
+                  bounds: Bounds = None) -> DataFrame:
     """``id, seq, top``: the sensor's ``k`` largest levels so far, descending,
     duplicates kept.
 
@@ -120,7 +127,7 @@ def running_top_k(readings: DataFrame, k: int = 3, n_buckets: int | None = None)
     the j-th largest of two multisets A and B is ``max over i of
     least(A_i, B_(j-i))``."""
     keys = ["id"]
-    r = levelled_readings(readings, keys, n_buckets)
+    r = levelled_readings(readings, keys, n_buckets, bounds)
     frame = running(keys, ORDER)
     w = keyed_window(keys, ORDER)
     local = r.withColumn("_l1", F.max("vc").over(frame))
@@ -146,9 +153,9 @@ def running_top_k(readings: DataFrame, k: int = 3, n_buckets: int | None = None)
     return out.select("id", "seq", top.alias("top"))
 
 
-def with_arrival_index(readings: DataFrame, n_buckets: int | None = None) -> DataFrame:
+def with_arrival_index(readings: DataFrame, n_buckets: int | None = None, bounds: Bounds = None) -> DataFrame:
     """Readings with ``k``, the 1-based position of each reading among its sensor's readings."""
-    r = with_running_count_and_sum(levelled_readings(readings, ["id"], n_buckets), ["id"])
+    r = with_running_count_and_sum(levelled_readings(readings, ["id"], n_buckets, bounds), ["id"])
     return r.select("id", "seq", "vc", F.col("_n").alias("k"))
 
 
@@ -174,13 +181,13 @@ def count_window_tumbling(readings: DataFrame, size: int = 5, n_buckets: int | N
 
 
 def count_window_sliding(readings: DataFrame, size: int = 5, slide: int = 2,
-                         n_buckets: int | None = None) -> DataFrame:
+                         n_buckets: int | None = None, bounds: Bounds = None) -> DataFrame:
     """``id, window_no, n, seqs, vcs``: at every ``slide``-th reading of a
     sensor, its last ``size`` readings or fewer.
 
     Each reading is copied into the at most ``ceil(size / slide)`` windows that
     hold it, so a window's rows meet in one group of at most ``size`` rows."""
-    idx = with_arrival_index(readings, n_buckets)
+    idx = with_arrival_index(readings, n_buckets, bounds)
     first = F.floor((F.col("k") + F.lit(slide - 1)) / F.lit(slide)).cast("long")
     last = F.floor((F.col("k") + F.lit(size - 1)) / F.lit(slide)).cast("long")
     rows = idx.withColumn("window_no", F.explode(F.sequence(first, last)))

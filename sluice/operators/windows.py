@@ -108,8 +108,9 @@ def window_reduce(readings: DataFrame, size_s: int = 10) -> DataFrame:
 def parity_window_report(numbers: DataFrame, size: int = 10) -> DataFrame:
     """``key, window_start, window_end, cnt, vals`` for integers read as their
     own times in seconds, keyed by ``n % 2`` (sign kept, so -1 occurs)."""
-    start = F.col("n") - F.pmod(F.col("n"), F.lit(size))
-    g = (numbers.groupBy((F.col("n") % 2).alias("key"), start.cast("long").alias("window_start"))
+    n = F.col("n").cast("long")
+    start = n - F.pmod(n, F.lit(size))
+    g = (numbers.groupBy((F.col("n") % 2).alias("key"), start.alias("window_start"))
                 .agg(F.count(F.lit(1)).alias("cnt"), F.sort_array(F.collect_list("n")).alias("vals")))
     return g.select(F.col("key").cast("int").alias("key"), "window_start",
                     (F.col("window_start") + size).alias("window_end"), "cnt", "vals")

@@ -38,7 +38,7 @@ def parity_split_numbers(spark: SparkSession, folder: str) -> DataFrame:
     split = routing.parity_split(numbers(spark, folder))
     path = fresh_dir(spark, "parity-split")
     write_labelled(split, "branch", path)
-    return read_labelled(spark, path).select("line_id", "n", "branch")
+    return read_labelled(spark, path, schema=split.schema).select("line_id", "n", "branch")
 
 
 PARITY_SPLIT_NUMBERS_SQL = f"""

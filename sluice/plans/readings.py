@@ -82,7 +82,7 @@ SELECT id, vc, COUNT(*) AS n FROM r WHERE vc IS NOT NULL GROUP BY id, vc"""
 
 
 def jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return running.jump_alerts(_r(spark, folder))
+    return running.jump_alerts(_r(spark, folder)).drop("ts")
 
 
 JUMP_ALERTS_SQL = f"""
@@ -305,8 +305,9 @@ def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Too-late readings, stored under their own label and read back."""
     out = lateness.late_rows(_r(spark, folder), 10, 3, 2)
     path = fresh_dir(spark, "late-rows")
-    write_labelled(out.withColumn("label", F.lit("too_late")), "label", path)
-    return read_labelled(spark, path, "too_late").select("seq", "id", "ts", "vc", "window_end")
+    out = out.withColumn("label", F.lit("too_late"))
+    write_labelled(out, "label", path)
+    return read_labelled(spark, path, "too_late", schema=out.schema).select("seq", "id", "ts", "vc", "window_end")
 
 
 LATE_ROWS_SQL = f"""
@@ -411,7 +412,7 @@ def threshold_alerts(spark: SparkSession, folder: str, limit: int = 10) -> DataF
         F.when(F.col("alert"), F.array(F.lit("main"), F.lit("alert"))).otherwise(F.array(F.lit("main"))))))
     path = fresh_dir(spark, "threshold-alerts")
     write_labelled(labelled, "label", path)
-    return read_labelled(spark, path, "main").select("seq", "id", "ts", "vc", "alert")
+    return read_labelled(spark, path, "main", schema=labelled.schema).select("seq", "id", "ts", "vc", "alert")
 
 
 THRESHOLD_ALERTS_SQL = f"""
@@ -425,7 +426,7 @@ def routed_sensor_outputs(spark: SparkSession, folder: str) -> DataFrame:
     routed = routing.route_sensors(_r(spark, folder))
     path = fresh_dir(spark, "routed")
     write_labelled(routed, "route", path)
-    return read_labelled(spark, path).select("route", "seq", "id", "ts", "vc", "ingest_time", "source")
+    return read_labelled(spark, path, schema=routed.schema).select("route", "seq", "id", "ts", "vc", "ingest_time", "source")
 
 
 ROUTED_SENSOR_OUTPUTS_SQL = f"""

@@ -2,7 +2,9 @@
 
 Each job reads its table as a stream with an explicit schema, runs until the
 available input is processed, commits to a sink and a checkpoint in a fresh
-folder under ``spark.checkpoint.dir``, and returns what the sink holds.
+folder under ``spark.checkpoint.dir``, and returns what the sink holds. Given an
+``output`` folder, a job goes on from the checkpoint that an earlier call left
+there; ``max_files_per_trigger`` cuts the input into smaller micro-batches.
 Started with ``available_now=False`` instead, the same streams run for ever."""
 
 from __future__ import annotations
@@ -21,11 +23,12 @@ from sluice.operators import words
 from sluice.plans.common import table
 from sluice.plans.lines import PARSED_LINES
 from sluice.session import configure, fresh_dir
-from sluice.sources.broker import keyed_records, topic_batch_writer, unkeyed_records
+from sluice.sources.broker import is_text, keyed_records, text_of, topic_batch_writer, unkeyed_records
 from sluice.sources.generators import random_word_line
 from sluice.sources.sinks import jdbc_append
 from sluice.sources.tables import stream_table
 from sluice.streaming import jobs as J
+from sluice.streaming import traces
 
 
 def _stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,14 +36,14 @@ def _stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger:
     return stream_table(spark, folder, name, max_files_per_trigger)
 
 
-def _append(spark: SparkSession, df: DataFrame, label: str, **options) -> DataFrame:
-    base = fresh_dir(spark, label)
+def _append(spark: SparkSession, output: str | None, df: DataFrame, label: str, **options) -> DataFrame:
+    base = output or fresh_dir(spark, label)
     J.await_done(J.start_append(df, f"{base}/out", f"{base}/checkpoint", **options))
     return spark.read.schema(df.schema).parquet(f"{base}/out")
 
 
-def _updates(spark: SparkSession, df: DataFrame, label: str, keys: list[str]) -> DataFrame:
-    base = fresh_dir(spark, label)
+def _updates(spark: SparkSession, output: str | None, df: DataFrame, label: str, keys: list[str]) -> DataFrame:
+    base = output or fresh_dir(spark, label)
     J.await_done(J.start_batches(df, J.batch_folder_writer(f"{base}/out"), f"{base}/checkpoint",
                                  output_mode="update"))
     return J.latest_per_key(spark, f"{base}/out", keys)
@@ -48,79 +51,103 @@ def _updates(spark: SparkSession, df: DataFrame, label: str, keys: list[str]) ->
 
 # ---- per-sensor traces kept in streaming state ------------------------------------
 
-def streaming_running_total(spark: SparkSession, folder: str) -> DataFrame:
-    return _append(spark, J.running_total_stream(_stream(spark, folder, "readings")), "running-total")
+def _trace(spark: SparkSession, output: str | None, folder: str, max_files: int | None, trace: traces.Trace,
+           label: str) -> DataFrame:
+    base = output or fresh_dir(spark, label)
+    readings = _stream(spark, folder, "readings", max_files)
+    J.await_done(J.start_batches(readings, traces.trace_writer(trace, base), f"{base}/checkpoint"))
+    return traces.read_trace(spark, trace, base)
 
 
-def streaming_jump_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    out = _append(spark, J.jump_alert_stream(_stream(spark, folder, "readings")), "jump-alerts")
-    return out.select("id", "seq", "vc", "prev_vc")
+def streaming_running_total(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
+    return _trace(spark, output, folder, max_files_per_trigger, traces.running_total(), "running-total")
 
 
-def streaming_running_top3(spark: SparkSession, folder: str) -> DataFrame:
-    return _append(spark, J.running_top_k_stream(_stream(spark, folder, "readings"), 3), "running-top3")
+def streaming_jump_alerts(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
+    return _trace(spark, output, folder, max_files_per_trigger, traces.jump_alerts(), "jump-alerts").drop("ts")
 
 
-def streaming_count_window_sliding(spark: SparkSession, folder: str) -> DataFrame:
-    return _append(spark, J.sliding_count_window_stream(_stream(spark, folder, "readings"), 5, 2),
-                   "count-window-sliding")
+def streaming_running_top3(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
+    return _trace(spark, output, folder, max_files_per_trigger, traces.running_top_k(3), "running-top3")
 
 
-def sensor_alert_stream_to_broker(spark: SparkSession, folder: str, servers: str | None = None,
+def streaming_count_window_sliding(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
+    return _trace(spark, output, folder, max_files_per_trigger, traces.count_windows(5, 2), "count-window-sliding")
+
+
+def sensor_alert_stream_to_broker(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None, servers: str | None = None,
                                   topic: str = "sensor-alerts") -> DataFrame:
     """Jump alerts published as records keyed by sensor id, valued ``id,ts,vc``,
     with ``seq`` carried for consumers to drop copies. Without ``servers`` the
     records are stored in a folder standing for the topic and read back."""
-    alerts = J.jump_alert_stream(_stream(spark, folder, "readings"))
-    records = alerts.select(
-        "seq", F.encode("id", "UTF-8").alias("key"),
-        F.encode(F.concat_ws(",", "id", F.col("ts").cast("string"), F.col("vc").cast("string")), "UTF-8").alias("value"))
-    base = fresh_dir(spark, "alerts-to-broker")
-    J.await_done(J.start_batches(records, topic_batch_writer(topic, servers, f"{base}/topic"), f"{base}/checkpoint"))
+    base = output or fresh_dir(spark, "alerts-to-broker")
+    trace, send = traces.jump_alerts(), topic_batch_writer(topic, servers, f"{base}/topic")
+    extend = traces.trace_writer(trace, base)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        extend(batch, batch_id)
+        alerts = traces.read_trace(spark, trace, base, batch_id)
+        value = F.concat_ws(",", "id", F.col("ts").cast("string"), F.col("vc").cast("string"))
+        send(alerts.select("seq", F.encode("id", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value")), batch_id)
+
+    J.await_done(J.start_batches(_stream(spark, folder, "readings", max_files_per_trigger), handle, f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/topic").select("seq", "key", "value")
 
 
-def readings_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+def readings_dedupe(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
     """The readings feed without copies, written to a table by a checkpointed
     stream, so a restart never repeats a row."""
-    return _append(spark, J.distinct_readings_stream(_stream(spark, folder, "readings")), "dedupe")
+    return _append(spark, output, J.distinct_readings_stream(_stream(spark, folder, "readings", max_files_per_trigger)), "dedupe")
 
 
-def streaming_histogram_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_histogram_snapshot(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
     """Final count per sensor and level, kept by a streaming aggregate."""
-    return _updates(spark, J.histogram_stream(_stream(spark, folder, "readings")), "histogram", ["id", "vc"])
+    return _updates(spark, output, J.histogram_stream(_stream(spark, folder, "readings", max_files_per_trigger)), "histogram", ["id", "vc"])
 
 
-def streaming_event_deadlines(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_event_deadlines(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
     """Event-time timers on the readings stream, fired by the watermark."""
-    return _append(spark, J.event_deadline_stream(_stream(spark, folder, "readings")), "deadlines-stream")
+    return _append(spark, output, J.event_deadline_stream(_stream(spark, folder, "readings", max_files_per_trigger)), "deadlines-stream")
 
 
-def streaming_window_revisions(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_window_revisions(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
     """Each update of a sensor's window while it is open, grace included; the
     last update per window is its final contents."""
-    return _updates(spark, J.window_revisions_stream(_stream(spark, folder, "readings")), "revisions-stream",
+    return _updates(spark, output, J.window_revisions_stream(_stream(spark, folder, "readings", max_files_per_trigger)), "revisions-stream",
                     ["id", "window_start"])
 
 
 # ---- windows and aggregates -------------------------------------------------------
 
-def streaming_window_sum(spark: SparkSession, folder: str) -> DataFrame:
-    return _updates(spark, J.window_sum_stream(_stream(spark, folder, "readings")), "window-sum",
+def streaming_window_sum(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
+    return _updates(spark, output, J.window_sum_stream(_stream(spark, folder, "readings", max_files_per_trigger)), "window-sum",
                     ["id", "window_start"]).select("id", "window_start", "window_end", "total")
 
 
-def streaming_running_total_updates(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_running_total_updates(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
     """Latest total per sensor from the built-in streaming aggregate."""
-    return _updates(spark, J.running_total_updates(_stream(spark, folder, "readings")), "total-updates", ["id"])
+    return _updates(spark, output, J.running_total_updates(_stream(spark, folder, "readings", max_files_per_trigger)), "total-updates", ["id"])
 
 
-def streaming_tumbling_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _append(spark, J.tumbling_report_stream(_stream(spark, folder, "readings"), 10, 3), "tumbling-stream")
+def streaming_tumbling_report(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
+    return _append(spark, output, J.tumbling_report_stream(_stream(spark, folder, "readings", max_files_per_trigger), 10, 3), "tumbling-stream")
 
 
-def streaming_window_top_n(spark: SparkSession, folder: str) -> DataFrame:
-    return _append(spark, J.window_top_n_stream(_stream(spark, folder, "readings"), 2), "top-n-stream")
+def streaming_window_top_n(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
+    return _append(spark, output, J.window_top_n_stream(_stream(spark, folder, "readings", max_files_per_trigger), 2), "top-n-stream")
 
 
 LATENESS_TAGS = T.StructType([
@@ -135,19 +162,20 @@ def _tag_lateness(key, chunks, state):
                             "watermark_ms": wm, "is_late": pdf["ts"].astype("int64") * 1000 < wm})
 
 
-def streaming_lateness_audit(spark: SparkSession, folder: str, delay_s: int = 3) -> DataFrame:
+def streaming_lateness_audit(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None, delay_s: int = 3) -> DataFrame:
     """Every reading tagged with the watermark its micro-batch met and whether
     it was behind it; late readings are also stored under their own label.
     The watermark advances between micro-batches, so this is more lenient than
     the per-reading batch audit."""
-    r = (_stream(spark, folder, "readings").withColumn("event_time", F.timestamp_seconds("ts"))
+    r = (_stream(spark, folder, "readings", max_files_per_trigger).withColumn("event_time", F.timestamp_seconds("ts"))
          .withWatermark("event_time", f"{delay_s} seconds"))
     # Tagging keeps no per-sensor state, so rows are spread by a hash of seq
     # rather than grouped by sensor, and a busy sensor does not load one task.
     spread = F.pmod(F.xxhash64("seq"), F.lit(64))
     tagged = r.withColumn("_spread", spread).groupBy("_spread").applyInPandasWithState(
         _tag_lateness, LATENESS_TAGS, "seen INT", "append", GroupStateTimeout.NoTimeout)
-    base = fresh_dir(spark, "lateness-stream")
+    base = output or fresh_dir(spark, "lateness-stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         labelled = batch.withColumn("label", F.explode(
@@ -161,26 +189,30 @@ def streaming_lateness_audit(spark: SparkSession, folder: str, delay_s: int = 3)
 
 # ---- joins -----------------------------------------------------------------------------
 
-def streaming_history_join(spark: SparkSession, folder: str) -> DataFrame:
-    return _append(spark, J.history_join_stream(_stream(spark, folder, "left_ticks"),
-                                                _stream(spark, folder, "right_ticks")), "history-join")
+def streaming_history_join(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
+    return _append(spark, output, J.history_join_stream(_stream(spark, folder, "left_ticks", max_files_per_trigger),
+                                                _stream(spark, folder, "right_ticks", max_files_per_trigger)), "history-join")
 
 
-def streaming_interval_join(spark: SparkSession, folder: str) -> DataFrame:
-    return _append(spark, J.interval_join_stream(_stream(spark, folder, "left_ticks"),
-                                                 _stream(spark, folder, "right_ticks")), "interval-join")
+def streaming_interval_join(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
+    return _append(spark, output, J.interval_join_stream(_stream(spark, folder, "left_ticks", max_files_per_trigger),
+                                                 _stream(spark, folder, "right_ticks", max_files_per_trigger)), "interval-join")
 
 
 # ---- text ------------------------------------------------------------------------------
 
-def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return _updates(spark, J.word_count_stream(_stream(spark, folder, "text_lines")), "word-count", ["word"])
+def streaming_word_count(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
+    return _updates(spark, output, J.word_count_stream(_stream(spark, folder, "text_lines", max_files_per_trigger)), "word-count", ["word"])
 
 
-def broker_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    records = J.broker_readings(_stream(spark, folder, "broker_records"), "word-lines")
-    lines = records.where(F.col("value").isNotNull()).select(F.decode("value", "UTF-8").alias("value"))
-    return _updates(spark, J.word_count_stream(lines), "broker-words", ["word"])
+def broker_word_count(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
+    records = J.broker_readings(_stream(spark, folder, "broker_records", max_files_per_trigger), "word-lines")
+    lines = records.where(F.col("value").isNotNull()).select(text_of(F.col("value")).alias("value"))
+    return _updates(spark, output, J.word_count_stream(lines), "broker-words", ["word"])
 
 
 def random_word_stream_count(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
@@ -193,8 +225,8 @@ def random_word_stream_count(spark: SparkSession, folder: str, seed: int = 7) ->
 
 # ---- ingest ---------------------------------------------------------------------------
 
-def readings_ingest_with_quarantine(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                                    output: str | None = None) -> DataFrame:
+def readings_ingest_with_quarantine(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
     """Landing lines parsed into readings; invalid lines go to the quarantine
     (``<output>/quarantine``) with a reason. Returns the readings table."""
     base = output or fresh_dir(spark, "ingest")
@@ -204,44 +236,57 @@ def readings_ingest_with_quarantine(spark: SparkSession, folder: str, max_files_
     return spark.read.parquet(f"{base}/readings").select("line_id", "id", "ts", "vc", "ingest_time")
 
 
-def _broker_parse(records: DataFrame) -> DataFrame:
-    text = F.decode("value", "UTF-8")
-    f = parse_reading_fields(text)
-    reason = F.when(F.col("value").isNull(), F.lit("null value")).otherwise(f["reason"])
-    return records.select("partition", "offset", "timestamp", "key", "value", reason.alias("reason"))
+BROKER_READINGS = ("partition int, offset long, timestamp timestamp, key string, id string, ts long, vc int, "
+                   "sent_key binary, value binary, batch_id long")
 
 
-def broker_readings_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def broker_readings_ingest(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
     """Sensor records parsed into readings, producer retries dropped, bad
-    values quarantined with their partition, offset and reason."""
-    base = fresh_dir(spark, "broker-ingest")
-    records = _stream(spark, folder, "broker_records", max_files_per_trigger)
-    recs = J.first_of_retries(_broker_parse(J.broker_readings(records)))
+    values quarantined with their partition, offset and reason.
+
+    Of records with the same partition, key and value the smallest offset stays. Each
+    micro-batch is compared with all readings stored by earlier ones, so a retry is
+    recognised however late it comes."""
+    base = output or fresh_dir(spark, "broker-ingest")
+    records = J.broker_readings(_stream(spark, folder, "broker_records", max_files_per_trigger))
+    same = ["partition", "sent_key", "value"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        f = parse_reading_fields(text_of(F.col("value")))
+        reason = (F.when(F.col("value").isNull(), F.lit("null value"))
+                  .when(~is_text(F.col("value")), F.lit("not UTF-8")).otherwise(f["reason"]))
+        parsed = batch.select("partition", "offset", "timestamp", text_of(F.col("key")).alias("key"),
+                              *[f[c].alias(c) for c in ("id", "ts", "vc")], F.col("key").alias("sent_key"), "value",
+                              reason.alias("reason"))
+        parsed.persist()
         try:
-            f = parse_reading_fields(F.decode("value", "UTF-8"))
-            (batch.where(F.col("reason").isNull())
-                  .select("partition", "offset", "timestamp", F.decode("key", "UTF-8").alias("key"),
-                          f["id"].alias("id"), f["ts"].alias("ts"), f["vc"].alias("vc"))
-                  .write.mode("overwrite").parquet(f"{base}/readings/batch_id={batch_id}"))
-            (batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-                  .write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}"))
+            rest = [c for c in parsed.columns if c not in (*same, "reason", "offset")]
+            valid = parsed.where("reason is null").groupBy(*same).agg(F.min(F.struct("offset", *rest)).alias("r")).select(*same, "r.*")
+            if batch_id:
+                old = spark.read.schema(BROKER_READINGS).parquet(f"{base}/readings").where(F.col("batch_id") < batch_id)
+                old = old.select(*[F.col(c).alias(f"_{c}") for c in same])
+                valid = valid.join(old, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same], "left_anti")
+            valid.write.mode("overwrite").parquet(f"{base}/readings/batch_id={batch_id}")
+            (parsed.where("reason is not null").select("partition", "offset", "reason")
+             .write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}"))
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
-    J.await_done(J.start_batches(recs, handle, f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/readings").select("partition", "offset", "timestamp", "key", "id", "ts", "vc")
+    J.await_done(J.start_batches(records, handle, f"{base}/checkpoint"))
+    return spark.read.schema(BROKER_READINGS).parquet(f"{base}/readings").select(
+        "partition", "offset", "timestamp", "key", "id", "ts", "vc")
 
 
-def broker_source_decode(spark: SparkSession, folder: str, topic: str = "sensor-readings") -> DataFrame:
-    records = J.broker_readings(_stream(spark, folder, "broker_records"), topic)
-    decoded = records.select("partition", "offset", "timestamp", F.decode("value", "UTF-8").alias("value_text"))
-    return _append(spark, decoded, "broker-decode")
+def broker_source_decode(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None, topic: str = "sensor-readings") -> DataFrame:
+    records = J.broker_readings(_stream(spark, folder, "broker_records", max_files_per_trigger), topic)
+    decoded = records.select("partition", "offset", "timestamp", text_of(F.col("value")).alias("value_text"))
+    return _append(spark, output, decoded, "broker-decode")
 
 
-def latest_reading_upsert(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def latest_reading_upsert(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
     """Each sensor's latest reading (greatest ``ts``, then ``seq``), merged
     batch by batch into a keyed table.
 
@@ -250,7 +295,7 @@ def latest_reading_upsert(spark: SparkSession, folder: str, max_files_per_trigge
     reading. The merge is order-free and idempotent, and a replayed batch
     overwrites only its own version, so a failure at any point leaves every
     committed version whole."""
-    base = fresh_dir(spark, "latest-upsert")
+    base = output or fresh_dir(spark, "latest-upsert")
     table = f"{base}/table"
     readings = _stream(spark, folder, "readings", max_files_per_trigger).where(F.col("vc").isNotNull())
 
@@ -286,13 +331,14 @@ def _newest_version(spark: SparkSession, table: str, below: int | None = None) -
 HOURLY_FOLDER = "yyyy-MM-dd HH"
 
 
-def reading_lines_to_hourly_files(spark: SparkSession, folder: str, rows_per_file: int = 40000) -> DataFrame:
+def reading_lines_to_hourly_files(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None, rows_per_file: int = 40000) -> DataFrame:
     """Landing lines written unchanged as UTF-8 text under one folder per hour
     of arrival (UTC); files roll at about ``rows_per_file`` lines and are
     committed exactly once by the file sink. Returns what the folders hold."""
-    lines = J.distinct_lines(_stream(spark, folder, "reading_lines"))
+    lines = J.distinct_lines(_stream(spark, folder, "reading_lines", max_files_per_trigger))
     out = lines.select("value", F.date_format("ingest_time", HOURLY_FOLDER).alias("bucket"))
-    base = fresh_dir(spark, "hourly-files")
+    base = output or fresh_dir(spark, "hourly-files")
     w = (out.writeStream.format("text").partitionBy("bucket").option("path", f"{base}/files")
             .option("checkpointLocation", f"{base}/checkpoint").option("lineSep", "\n")
             .option("maxRecordsPerFile", rows_per_file).trigger(availableNow=True))
@@ -304,44 +350,49 @@ def reading_lines_to_hourly_files(spark: SparkSession, folder: str, rows_per_fil
 
 
 def _sink_lines(spark: SparkSession, folder: str, label: str, keyed: bool, servers: str | None,
-                topic: str) -> DataFrame:
-    lines = J.distinct_lines(_stream(spark, folder, "reading_lines"))
-    base = fresh_dir(spark, label)
+                topic: str, max_files_per_trigger: int | None, output: str | None) -> DataFrame:
+    lines = J.distinct_lines(_stream(spark, folder, "reading_lines", max_files_per_trigger))
+    base = output or fresh_dir(spark, label)
     send = topic_batch_writer(topic, servers, f"{base}/topic")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if keyed:
+            batch.persist()
             records, rejects = keyed_records(batch)
             rejects.write.mode("overwrite").parquet(f"{base}/rejects/batch_id={batch_id}")
         else:
             records = unkeyed_records(batch)
         send(records, batch_id)
+        batch.unpersist()
 
     J.await_done(J.start_batches(lines, handle, f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/topic").select("line_id", "key", "value")
 
 
-def unkeyed_broker_sink(spark: SparkSession, folder: str, servers: str | None = None,
+def unkeyed_broker_sink(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None, servers: str | None = None,
                         topic: str = "reading-lines") -> DataFrame:
     """Landing lines sent as unkeyed records with ``line_id`` carried along."""
-    return _sink_lines(spark, folder, "unkeyed-sink", False, servers, topic)
+    return _sink_lines(spark, folder, "unkeyed-sink", False, servers, topic, max_files_per_trigger, output)
 
 
-def keyed_broker_sink(spark: SparkSession, folder: str, servers: str | None = None,
+def keyed_broker_sink(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None, servers: str | None = None,
                       topic: str = "reading-lines") -> DataFrame:
     """Landing lines sent keyed by the text before the first comma."""
-    return _sink_lines(spark, folder, "keyed-sink", True, servers, topic)
+    return _sink_lines(spark, folder, "keyed-sink", True, servers, topic, max_files_per_trigger, output)
 
 
-def readings_database_append(spark: SparkSession, folder: str, url: str | None = None,
+def readings_database_append(spark: SparkSession, folder: str,
+        max_files_per_trigger: int | None = None, output: str | None = None, url: str | None = None,
                              table_name: str = "READINGS") -> DataFrame:
     """Valid landing lines appended by position to a three-column table in
     batches of 100 rows; invalid lines go to a reject folder. Without ``url``
     an in-memory database private to this process is used. Delivery is at
     least once: a retried task may write its batch again."""
     db = url or f"jdbc:derby:memory:sluice{uuid.uuid4().hex[:8]};create=true"
-    base = fresh_dir(spark, "db-append")
-    lines = J.distinct_lines(_stream(spark, folder, "reading_lines"))
+    base = output or fresh_dir(spark, "db-append")
+    lines = J.distinct_lines(_stream(spark, folder, "reading_lines", max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         f = parse_reading_fields(F.col("value"))

@@ -59,7 +59,7 @@ def interval_join_with_late(spark: SparkSession, folder: str) -> DataFrame:
     out = joins.interval_join_with_late(*_sides(spark, folder))
     path = fresh_dir(spark, "interval-late")
     write_labelled(out, "kind", path)
-    return read_labelled(spark, path).select("kind", "left_seq", "right_seq", "key")
+    return read_labelled(spark, path, schema=out.schema).select("kind", "left_seq", "right_seq", "key")
 
 
 INTERVAL_JOIN_WITH_LATE_SQL = """

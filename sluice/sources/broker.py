@@ -8,16 +8,27 @@ DataFrame with the broker columns, such as a stored copy of a topic."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def text_of(value: Column) -> Column:
+    """A record's bytes as text. Bytes that are not UTF-8 become replacement
+    characters, so one bad record can't stop a stream."""
+    return F.make_valid_utf8(value.cast("string"))
+
+
+def is_text(value: Column) -> Column:
+    """Whether a record's bytes are valid UTF-8."""
+    return F.is_valid_utf8(value.cast("string"))
+
+
 def decode_values(records: DataFrame, topic: str | None = "sensor-readings") -> DataFrame:
     """``partition, offset, timestamp, value_text``: one row per record of the
     topic, its value decoded as UTF-8 (null stays null); the key is not read."""
     r = records if topic is None else records.where(F.col("topic") == topic)
     r = r.dropDuplicates(["topic", "partition", "offset"])
-    return r.select("partition", "offset", "timestamp", F.decode("value", "UTF-8").alias("value_text"))
+    return r.select("partition", "offset", "timestamp", text_of(F.col("value")).alias("value_text"))
 
 
 def topic_stream(spark: SparkSession, servers: str, topic: str, group_prefix: str = "sluice",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_labelled(df: DataFrame, label_col: str, path: str) -> None:
@@ -17,10 +18,14 @@ def write_labelled(df: DataFrame, label_col: str, path: str) -> None:
 
 
 def read_labelled(spark: SparkSession, path: str, label: str | None = None,
-                  label_col: str = "label") -> DataFrame:
-    """Read back labelled outputs, all of them or one label."""
-    df = spark.read.option("basePath", path).parquet(path if label is None else f"{path}/{label_col}={label}")
-    return df
+                  label_col: str = "label", schema: StructType | None = None) -> DataFrame:
+    """Read back labelled outputs, all of them or one label.
+
+    With the written ``schema``, a label without rows reads as no rows, also when
+    nothing was written at all."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(path)
+    return df if label is None else df.where(F.col(label_col) == label)
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, batch_rows: int = 100,

@@ -85,13 +85,13 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of the files of one table in a landing folder.
 
-    A file stream watches a folder, so the table's files are picked out of
-    ``folder`` by name; new files that land there later join the stream."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    The table is ``<name>.parquet``, a file or a folder of part files, or any
+    number of files ``<name>-<number>.parquet``. Files that land later join the
+    stream."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}{{.parquet,-[0-9]*.parquet}}")
 
 
 LINE_ONLY = T.StructType([T.StructField("value", T.StringType())])

@@ -80,53 +80,25 @@ def await_done(q: StreamingQuery) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-# ---- per-reading traces ----------------------------------------------------------
-
-def running_total_stream(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("id").transformWithStateInPandas(
-        P.RunningTotal(), P.RUNNING_TOTAL_OUT, "Append", "None")
-
-
-def jump_alert_stream(readings: DataFrame, limit: int = 10) -> DataFrame:
-    return readings.groupBy("id").transformWithStateInPandas(
-        P.JumpAlerts(limit), P.JUMP_ALERTS_OUT, "Append", "None")
-
-
-def running_top_k_stream(readings: DataFrame, k: int = 3) -> DataFrame:
-    return readings.groupBy("id").transformWithStateInPandas(
-        P.RunningTopK(k), P.TOP_K_OUT, "Append", "None")
-
-
-def sliding_count_window_stream(readings: DataFrame, size: int = 5, slide: int = 2) -> DataFrame:
-    return readings.groupBy("id").transformWithStateInPandas(
-        P.SlidingCountWindow(size, slide), P.COUNT_WINDOW_OUT, "Append", "None")
-
-
-def tumbling_count_window_stream(readings: DataFrame, size: int = 5) -> DataFrame:
-    """Each complete group of ``size`` consecutive readings of a sensor,
-    numbered from 0; an incomplete group waits in state."""
-    return readings.groupBy("id").transformWithStateInPandas(
-        P.SlidingCountWindow(size, size, first_window_no=0), P.COUNT_WINDOW_OUT, "Append", "None")
-
+# ---- readings without copies ----------------------------------------------------------
 
 def running_total_updates(readings: DataFrame) -> DataFrame:
     """The cheaper form: each sensor's latest total per micro-batch, from a
-    built-in streaming aggregate (copies dropped within a day of arrival)."""
-    r = (readings.where(F.col("vc").isNotNull()).withWatermark("ingest_time", "1 day")
-                 .dropDuplicatesWithinWatermark(["seq"]))
+    built-in streaming aggregate."""
+    r = distinct_readings_stream(readings.where(F.col("vc").isNotNull()))
     return r.groupBy("id").agg(F.sum(F.col("vc").cast("long")).alias("total"))
 
 
-def distinct_readings_stream(readings: DataFrame, within: str = "1 day") -> DataFrame:
-    """Copies of a reading (same ``seq``, same arrival time) dropped; each
-    ``seq`` is remembered for ``within`` of arrival time."""
-    return (readings.withWatermark("ingest_time", within).dropDuplicatesWithinWatermark(["seq"])
-                    .select(*readings.columns))
+def distinct_readings_stream(readings: DataFrame) -> DataFrame:
+    """Copies of a reading (same ``seq``) dropped, however late they come. Every
+    ``seq`` stays in the state store, on the executors' disks: forgetting old ones
+    by a watermark would also drop late readings that are no copies."""
+    return readings.dropDuplicates(["seq"])
 
 
-def histogram_stream(readings: DataFrame, within: str = "1 day") -> DataFrame:
+def histogram_stream(readings: DataFrame) -> DataFrame:
     """Counts per sensor and level, updated every micro-batch."""
-    r = distinct_readings_stream(readings.where(F.col("vc").isNotNull()), within)
+    r = distinct_readings_stream(readings.where(F.col("vc").isNotNull()))
     return r.groupBy("id", "vc").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -142,11 +114,11 @@ def event_deadline_stream(readings: DataFrame, after_s: int = 5, delay_s: int =
 
 # ---- windows -------------------------------------------------------------------------
 
-def window_sum_stream(readings: DataFrame, size_s: int = 10, dedupe_within: str = "1 hour") -> DataFrame:
+def window_sum_stream(readings: DataFrame, size_s: int = 10) -> DataFrame:
     """Sums per sensor and arrival-time window, updated every micro-batch.
-    ``ingest_time`` is stamped once at arrival, so a rerun gives the same sums."""
-    r = (readings.where(F.col("vc").isNotNull()).withWatermark("ingest_time", dedupe_within)
-                 .dropDuplicatesWithinWatermark(["seq"]))
+    ``ingest_time`` is stamped once at arrival, so a rerun gives the same sums.
+    Windows stay open, so no reading is too late for its window."""
+    r = distinct_readings_stream(readings.where(F.col("vc").isNotNull()))
     g = r.groupBy("id", F.window("ingest_time", f"{size_s} seconds").alias("w")).agg(
         F.sum(F.col("vc").cast("long")).alias("total"))
     return g.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
@@ -184,7 +156,7 @@ def window_top_n_stream(readings: DataFrame, n_top: int = 2, size_s: int = 10, s
     once complete."""
     r = (readings.where(F.col("vc").isNotNull())
                  .withColumn("event_time", F.timestamp_seconds("ts"))
-                 .withWatermark("event_time", f"{delay_s} seconds"))
+                 .withWatermark("event_time", f"{delay_s} seconds").dropDuplicates(["seq", "event_time"]))
     counts = r.groupBy(F.window("event_time", f"{size_s} seconds", f"{slide_s} seconds").alias("w"), "vc").agg(
         F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("w").agg(
@@ -213,11 +185,15 @@ def interval_join_stream(left: DataFrame, right: DataFrame, lower_s: int = -2, u
                          left_delay_s: int = 2, right_delay_s: int = 3) -> DataFrame:
     """Interval join with a watermark per side; Spark drops join state once no
     future row can match it, so state is bounded by time."""
-    l = (left.withColumn("lt", F.timestamp_seconds("ts")).withWatermark("lt", f"{left_delay_s} seconds")
+    l = (left.withColumn("lt", F.timestamp_seconds("ts")).withWatermark("lt", f"{left_delay_s} seconds").dropDuplicates(["seq", "lt"])
              .select(F.col("key").alias("lkey"), F.col("seq").alias("left_seq"), F.col("ts").alias("left_ts"), "lt"))
-    r = (right.withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", f"{right_delay_s} seconds")
+    r = (right.withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", f"{right_delay_s} seconds").dropDuplicates(["seq", "rt"])
               .select(F.col("key").alias("rkey"), F.col("seq").alias("right_seq"), F.col("ts").alias("right_ts"), "rt"))
-    cond = ((F.col("lkey") == F.col("rkey"))
+    # The bucket of time parts a busy key; a left row is copied into each bucket it can match in.
+    width = max(1, upper_s - lower_s)
+    bucket = F.explode(F.sequence(F.floor((F.col("left_ts") + lower_s) / width), F.floor((F.col("left_ts") + upper_s) / width)))
+    l, r = l.withColumn("lbucket", bucket), r.withColumn("rbucket", F.floor(F.col("right_ts") / width))
+    cond = ((F.col("lkey") == F.col("rkey")) & (F.col("lbucket") == F.col("rbucket"))
             & (F.col("rt") >= F.col("lt") + F.make_dt_interval(secs=F.lit(lower_s)))
             & (F.col("rt") <= F.col("lt") + F.make_dt_interval(secs=F.lit(upper_s))))
     return l.join(r, cond, "inner").select(F.col("lkey").alias("key"), "left_seq", "right_seq", "left_ts", "right_ts")
@@ -251,26 +227,14 @@ def quarantine_writer(valid_path: str, quarantine_path: str) -> Callable[[DataFr
     return handle
 
 
-def distinct_lines(lines: DataFrame, within: str = "1 day") -> DataFrame:
-    """Drop copies of a landing line (same ``line_id``, same arrival time)
-    seen within ``within`` of each other; state is kept only that long."""
-    return lines.withWatermark("ingest_time", within).dropDuplicatesWithinWatermark(["line_id"])
-
-
-def broker_readings(records: DataFrame, topic: str = "sensor-readings", within: str = "1 day") -> DataFrame:
-    """Sensor records of one topic, copies of a (partition, offset) dropped."""
-    return (records.where(F.col("topic") == topic).withWatermark("timestamp", within)
-                   .dropDuplicatesWithinWatermark(["partition", "offset"]))
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Copies of a landing line (same ``line_id``) dropped, however late they come."""
+    return lines.dropDuplicates(["line_id"])
 
 
-def first_of_retries(records: DataFrame, buckets: int = 64) -> DataFrame:
-    """Producer retries (same partition, key and value) collapsed onto the
-    smallest offset. Records are grouped by partition and ``buckets`` hash
-    buckets of (key, value); each group's state holds the records it saw
-    within the retention, so size ``buckets`` to the topic's rate."""
-    bucket = F.pmod(F.xxhash64(F.col("key"), F.col("value")), F.lit(buckets))
-    return records.withColumn("_bucket", bucket).groupBy("partition", "_bucket").transformWithStateInPandas(
-        P.FirstRecord(), P.FIRST_RECORD_OUT, "Append", "EventTime", eventTimeColumnName="timestamp")
+def broker_readings(records: DataFrame, topic: str = "sensor-readings") -> DataFrame:
+    """Records of one topic, copies of a (partition, offset) dropped."""
+    return records.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"])
 
 
 def random_word_count_stream(spark: SparkSession, rows_per_second: int = 100, seed: int = 7) -> DataFrame:

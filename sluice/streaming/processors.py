@@ -1,13 +1,4 @@
-"""Stateful processors for per-reading traces on a stream.
-
-Spark hands a processor the rows of one key in one micro-batch, unsorted and
-possibly in several pandas chunks. Each processor concatenates and sorts them
-by ``seq``, skips copies (a ``seq`` already seen in this batch or at most the
-last one applied), and keeps only bounded state per key: a total, the previous
-level, the top ``k`` levels, or the last ``size`` readings. The traces are
-therefore the same however the stream is cut into micro-batches, provided
-readings of one key arrive in ``seq`` order, and survive restarts because the
-state lives in the checkpointed state store."""
+"""Stateful processor for event-time timers on a stream."""
 
 from __future__ import annotations
 
@@ -17,199 +8,6 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-
-def _fresh_rows(rows: Iterator[pd.DataFrame], last_seq: int | None) -> pd.DataFrame:
-    """The key's rows of this batch with a level, sorted by ``seq``, without
-    copies and without anything at or before ``last_seq``."""
-    chunks = [c for c in rows if len(c)]
-    if not chunks:
-        return pd.DataFrame()
-    df = pd.concat(chunks, ignore_index=True)
-    df = df[df["vc"].notna()]
-    if last_seq is not None:
-        df = df[df["seq"] > last_seq]
-    return df.drop_duplicates("seq").sort_values("seq", kind="stable")
-
-
-RUNNING_TOTAL_OUT = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("total", T.LongType())])
-
-
-class RunningTotal(StatefulProcessor):
-    """Emits ``id, seq, total`` after every reading."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("total", "last_seq LONG, total LONG")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        last_seq, total = self.state.get() if self.state.exists() else (None, 0)
-        df = _fresh_rows(rows, last_seq)
-        if df.empty:
-            return
-        totals = df["vc"].astype("int64").cumsum() + int(total)
-        self.state.update((int(df["seq"].iloc[-1]), int(totals.iloc[-1])))
-        yield pd.DataFrame({"id": key[0], "seq": df["seq"].astype("int64").values, "total": totals.values})
-
-    def close(self) -> None:
-        pass
-
-
-JUMP_ALERTS_OUT = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("vc", T.IntegerType()), T.StructField("prev_vc", T.IntegerType()),
-    T.StructField("ts", T.LongType())])
-
-
-class JumpAlerts(StatefulProcessor):
-    """Emits ``id, seq, vc, prev_vc, ts`` for readings whose level moved by more
-    than ``limit`` from the sensor's previous one (0 before the first)."""
-
-    def __init__(self, limit: int = 10):
-        self.limit = int(limit)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("prev", "last_seq LONG, prev_vc INT")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        last_seq, prev_vc = self.state.get() if self.state.exists() else (None, 0)
-        df = _fresh_rows(rows, last_seq)
-        if df.empty:
-            return
-        vc = df["vc"].astype("int64")
-        prev = vc.shift(1).fillna(int(prev_vc)).astype("int64")
-        self.state.update((int(df["seq"].iloc[-1]), int(vc.iloc[-1])))
-        hit = (vc - prev).abs() > self.limit
-        if hit.any():
-            yield pd.DataFrame({"id": key[0], "seq": df["seq"][hit].astype("int64").values,
-                                "vc": vc[hit].astype("int32").values, "prev_vc": prev[hit].astype("int32").values,
-                                "ts": df["ts"][hit].astype("int64").values})
-
-    def close(self) -> None:
-        pass
-
-
-TOP_K_OUT = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("top", T.ArrayType(T.IntegerType()))])
-
-
-class RunningTopK(StatefulProcessor):
-    """Emits ``id, seq, top`` with the ``k`` largest levels so far; the state
-    holds at most ``k`` levels per sensor."""
-
-    def __init__(self, k: int = 3):
-        self.k = int(k)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("top", "last_seq LONG, top ARRAY<INT>")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        last_seq, top = self.state.get() if self.state.exists() else (None, [])
-        df = _fresh_rows(rows, last_seq)
-        if df.empty:
-            return
-        top = [int(x) for x in (top or [])]
-        out = []
-        for v in df["vc"].astype("int64"):
-            top = sorted(top + [int(v)], reverse=True)[: self.k]
-            out.append(list(top))
-        self.state.update((int(df["seq"].iloc[-1]), top))
-        yield pd.DataFrame({"id": key[0], "seq": df["seq"].astype("int64").values, "top": out})
-
-    def close(self) -> None:
-        pass
-
-
-COUNT_WINDOW_OUT = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("window_no", T.LongType()),
-    T.StructField("n", T.IntegerType()), T.StructField("seqs", T.ArrayType(T.LongType())),
-    T.StructField("vcs", T.ArrayType(T.IntegerType()))])
-
-
-class SlidingCountWindow(StatefulProcessor):
-    """On every ``slide``-th reading of a sensor, emits its last ``size``
-    readings; the state holds at most ``size`` readings and a counter."""
-
-    def __init__(self, size: int = 5, slide: int = 2, first_window_no: int = 1):
-        self.size, self.slide, self.first = int(size), int(slide), int(first_window_no)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("tail", "last_seq LONG, k LONG, seqs ARRAY<LONG>, vcs ARRAY<INT>")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        last_seq, k, seqs, vcs = self.state.get() if self.state.exists() else (None, 0, [], [])
-        df = _fresh_rows(rows, last_seq)
-        if df.empty:
-            return
-        seqs, vcs, k = [int(x) for x in (seqs or [])], [int(x) for x in (vcs or [])], int(k)
-        out = []
-        for s, v in zip(df["seq"].astype("int64"), df["vc"].astype("int64")):
-            k += 1
-            seqs, vcs = (seqs + [int(s)])[-self.size:], (vcs + [int(v)])[-self.size:]
-            if k % self.slide == 0:
-                out.append((key[0], k // self.slide - 1 + self.first, len(seqs), list(seqs), list(vcs)))
-        self.state.update((int(df["seq"].iloc[-1]), k, seqs, vcs))
-        if out:
-            yield pd.DataFrame(out, columns=["id", "window_no", "n", "seqs", "vcs"])
-
-    def close(self) -> None:
-        pass
-
-
-FIRST_RECORD_OUT = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("timestamp", T.TimestampType()), T.StructField("key", T.BinaryType()),
-    T.StructField("value", T.BinaryType()), T.StructField("reason", T.StringType())])
-
-
-class FirstRecord(StatefulProcessor):
-    """Keeps one valid record per (partition, key, value), the one at the
-    smallest offset; later copies, such as producer retries, are dropped.
-    Rows with a rejection ``reason`` all pass through, for the quarantine.
-
-    Rows are grouped by partition and a hash bucket of (key, value), so one
-    state value holds the remembered records of many keys and each group
-    costs one state read and one write per micro-batch. Remembered records
-    are forgotten once the event-time watermark passes their time plus
-    ``retention_ms``, which bounds the state."""
-
-    def __init__(self, retention_ms: int = 24 * 3600 * 1000):
-        self.retention_ms = int(retention_ms)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "kept", "keys ARRAY<BINARY>, values ARRAY<BINARY>, times ARRAY<LONG>")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        chunks = [c for c in rows if len(c)]
-        if not chunks:
-            return
-        df = pd.concat(chunks, ignore_index=True).sort_values("offset", kind="stable")
-        cols = ["partition", "offset", "timestamp", "key", "value", "reason"]
-        rejected = df[df["reason"].notna()]
-        if len(rejected):
-            yield rejected[cols]
-        valid = df[df["reason"].isna()]
-        if not len(valid):
-            return
-        keys, values, times = self.state.get() if self.state.exists() else ([], [], [])
-        seen = {(None if k is None else bytes(k), bytes(v)): t for k, v, t in zip(keys, values, times)}
-        fresh = []
-        for i, (k, v, ts) in enumerate(zip(valid["key"], valid["value"], valid["timestamp"])):
-            ident = (None if k is None else bytes(k), bytes(v))
-            if ident not in seen:
-                seen[ident] = int(pd.Timestamp(ts).value // 1_000_000)
-                fresh.append(i)
-        horizon = timerValues.getCurrentWatermarkInMs() - self.retention_ms
-        kept = [(k, v, t) for (k, v), t in seen.items() if t >= horizon]
-        self.state.update(([k for k, _, _ in kept], [v for _, v, _ in kept], [t for _, _, t in kept]))
-        if fresh:
-            yield valid.iloc[fresh][cols]
-
-    def close(self) -> None:
-        pass
-
-
 DEADLINE_OUT = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("deadline", T.TimestampType()),
     T.StructField("watermark_ms", T.LongType())])

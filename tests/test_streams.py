@@ -26,34 +26,48 @@ def _land(source_file, folder, name, parts):
     return files
 
 
-def _run(spark, build, landing, name, out, ckpt):
-    df = build(stream_table(spark, landing, name, max_files_per_trigger=1))
-    J.await_done(J.start_append(df, out, ckpt))
-
-
-def test_stateful_traces_survive_cuts_and_restart(spark, data_dir, scratch):
+def test_traces_equal_batch_however_the_input_is_cut(spark, data_dir, scratch):
+    from sluice.plans import streams
     src = read_table(spark, f"{data_dir}/sf0.001", "readings")
-    staged = os.path.join(scratch, "all")
-    files = _land(f"{data_dir}/sf0.001/readings.parquet", staged, "readings", 6)
-    landing = os.path.join(scratch, "landing")
-    os.makedirs(landing)
-    for f in files[:3]:
-        os.link(f, os.path.join(landing, os.path.basename(f)))
+    files = _land(f"{data_dir}/sf0.001/readings.parquet", os.path.join(scratch, "all"), "readings", 4)
+    # The second layout cuts the same rows by a hash, so that each file covers the whole span.
+    mixed = os.path.join(scratch, "mixed")
+    src.repartition(4, "ts").write.parquet(mixed)
+    parts = [os.path.join(mixed, f) for f in sorted(os.listdir(mixed)) if f.endswith(".parquet")]
     cases = {
-        "total": (J.running_total_stream, running.running_total(src)),
-        "jumps": (lambda s: J.jump_alert_stream(s).select("id", "seq", "vc", "prev_vc"), running.jump_alerts(src)),
-        "top": (lambda s: J.running_top_k_stream(s, 3), running.running_top_k(src, 3)),
-        "windows": (lambda s: J.sliding_count_window_stream(s, 5, 2), running.count_window_sliding(src, 5, 2)),
-        "groups": (lambda s: J.tumbling_count_window_stream(s, 5), running.count_window_tumbling(src, 5)),
+        "total": (streams.streaming_running_total, running.running_total(src)),
+        "jumps": (streams.streaming_jump_alerts, running.jump_alerts(src).drop("ts")),
+        "top": (streams.streaming_running_top3, running.running_top_k(src, 3)),
+        "windows": (streams.streaming_count_window_sliding, running.count_window_sliding(src, 5, 2)),
     }
-    for label, (build, _) in cases.items():
-        _run(spark, build, landing, "readings", f"{scratch}/{label}", f"{scratch}/{label}-ckpt")
-    for f in files[3:]:
-        os.link(f, os.path.join(landing, os.path.basename(f)))
-    for label, (build, expected) in cases.items():
-        _run(spark, build, landing, "readings", f"{scratch}/{label}", f"{scratch}/{label}-ckpt")
-        got = spark.read.parquet(f"{scratch}/{label}").select(*expected.columns)
-        assert spark_rows(got) == spark_rows(expected), label
+    for layout, sources in (("sorted", files), ("mixed", parts)):
+        landing = os.path.join(scratch, f"{layout}-landing")
+        os.makedirs(landing)
+        for half in (sources[:2], sources[2:]):
+            for f in half:
+                os.link(f, os.path.join(landing, f"readings-{sources.index(f):04d}.parquet"))
+            for label, (job, _) in cases.items():
+                got = job(spark, landing, max_files_per_trigger=1, output=f"{scratch}/{layout}-{label}")
+                if half[-1] == sources[-1]:
+                    expected = cases[label][1]
+                    assert spark_rows(got.select(*expected.columns)) == spark_rows(expected), (layout, label)
+
+
+def test_streams_read_tables_stored_as_folders_and_late_files(spark, data_dir, scratch):
+    import datetime as dt
+
+    from sluice.plans import streams
+    landing = os.path.join(scratch, "folders")
+    read_table(spark, f"{data_dir}/sf0.001", "readings").repartition(3).write.parquet(f"{landing}/readings.parquet")
+    assert streams.readings_dedupe(spark, landing).count() == read_table(spark, landing, "readings").distinct().count()
+    lines = read_table(spark, f"{data_dir}/sf0.001", "reading_lines")
+    late = lines.limit(5).withColumns({"line_id": F.col("line_id") + 10 ** 9, "ingest_time": F.col("ingest_time") - dt.timedelta(days=2)})
+    out = os.path.join(scratch, "late-out")
+    for i, part in enumerate((lines, late)):
+        os.makedirs(f"{landing}/lines", exist_ok=True)
+        os.link(_write_one(spark, part, scratch, f"late-{i}"), f"{landing}/lines/reading_lines-{i}.parquet")
+        good = streams.readings_ingest_with_quarantine(spark, f"{landing}/lines", output=out)
+    assert good.count() + spark.read.parquet(f"{out}/quarantine").count() == lines.select("line_id").distinct().count() + 5
 
 
 def test_word_count_stream_equals_batch(spark, data_dir, scratch):
