@@ -3,7 +3,7 @@
 A running value per key (a total, a count, the previous reading) is
 sequential by nature. Sorting each key's rows in one task would let a hot key,
 which may hold a third of a table, decide the job's run time. Instead rows are
-cut into buckets of equal ranges of their order value and partitioned by
+cut into buckets by ranges of their order value and partitioned by
 ``(key, bucket)``:
 
 1. within a bucket, a window gives the running value over the bucket's rows;
@@ -16,6 +16,9 @@ is broadcast back."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,18 +31,26 @@ def add_order_buckets(df: DataFrame, order: Column, n_buckets: int | None = None
                       name: str = BUCKET, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add a bucket number that is monotone in ``order`` (a numeric column).
 
-    The buckets split the range of ``order`` into ``n_buckets`` equal widths
-    (default: the shuffle partition count). The range is ``bounds`` when
-    given, else it is observed; only the two bounds come back to the driver.
-    Values outside ``bounds`` fall in the first or last bucket's neighbours,
-    which keeps the order, so bounds only steer the balance."""
+    There are ``n_buckets`` of them, 0 and on (default: the shuffle partition
+    count). They are cut at quantiles of ``order``, so that a stray value or a
+    burst doesn't put most rows in one; only the cuts come back to the driver.
+    With ``bounds``, which should hold most values, they have equal widths between
+    the two, and what lies outside joins the first or last one. Either way the
+    order is kept and cuts only steer the balance."""
     n = int(n_buckets or shuffle_partitions(df.sparkSession))
-    lo, hi = bounds if bounds is not None else df.agg(F.min(order), F.max(order)).first()
-    if lo is None:
-        lo, hi = 0, 0
-    width = max(1, -(-(int(hi) - int(lo) + 1) // n))
-    offset = (order - F.lit(int(lo))).cast("long")
-    return df.withColumn(name, F.floor(offset / F.lit(width)).cast("long"))
+    if bounds is not None:
+        lo, hi = int(bounds[0] or 0), int(bounds[1] or 0)
+        width = max(1, -(-(hi - lo + 1) // n))
+        inside = F.least(F.greatest(order.cast("long"), F.lit(lo)), F.lit(hi))
+        return df.withColumn(name, F.floor((inside - F.lit(lo)) / F.lit(width)).cast("int"))
+    share = [i / n for i in range(1, n)] or [0.5]
+    cuts = df.agg(F.percentile_approx(order.cast("double"), share, max(10_000, 20 * n))).first()[0] or []
+    cuts = sorted(set(cuts)) if n > 1 else []
+    if not cuts:
+        return df.withColumn(name, F.lit(0))
+    place = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=f"{name}_at", outputCol=f"{name}_in", handleInvalid="keep")
+    placed = place.transform(df.withColumn(f"{name}_at", order.cast("double")))
+    return placed.withColumn(name, F.col(f"{name}_in").cast("int")).drop(f"{name}_at", f"{name}_in")
 
 
 def keyed_window(keys: list[str], order: list) -> Window:
@@ -83,5 +94,9 @@ def attach_carry(df: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
 
 def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-partition by key and bucket once; the windows, the summary
-    aggregate and the copy removal all reuse this partitioning."""
+    aggregate and the copy removal all reuse this partitioning. Without a key
+    each bucket gets a partition of its own, where hashing would put several
+    in one and leave others empty."""
+    if not keys:
+        return df.repartitionById(shuffle_partitions(df.sparkSession), F.col(BUCKET))
     return df.repartition(*[F.col(k) for k in keys], F.col(BUCKET))

@@ -27,8 +27,9 @@ def running_word_count(lines: DataFrame, n_buckets: int | None = None) -> DataFr
     times the word has occurred so far. Lines are bucketed by ``line_id`` and
     the count is a two-level prefix scan per word, so a very common word is
     spread over many tasks."""
-    toks = add_order_buckets(tokenize(lines), F.col("line_id"), n_buckets)
-    toks = clustered(toks, ["word"])
+    lines = add_order_buckets(lines.select("line_id", "value"), F.col("line_id"), n_buckets)
+    toks = lines.select("line_id", BUCKET, F.posexplode(line_tokens(F.col("value"))).alias("pos", "word"))
+    toks = clustered(toks.withColumn("pos", F.col("pos").cast("int")), ["word"])
     w = F.row_number().over(Window.partitionBy("word", BUCKET).orderBy("line_id", "pos"))
     local = toks.withColumn("_ln", w)
     summary = toks.groupBy("word", BUCKET).agg(F.count(F.lit(1)).alias("_bn"))

@@ -53,7 +53,5 @@ def folders(data_dir):
 @pytest.mark.parametrize("label,job,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_job_matches_sql(spark, folders, label, job, sql):
     for which, (folder, con) in folders.items():
-        if which == "odd" and label.startswith("streams."):
-            continue
         problem = diff(job(spark, folder), con, sql)
         assert problem is None, f"{which}: {problem}"
