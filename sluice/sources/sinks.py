@@ -6,6 +6,9 @@ another run's files."""
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,12 +32,25 @@ def read_labelled(spark: SparkSession, path: str, label: str | None = None,
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, batch_rows: int = 100,
-                properties: dict | None = None) -> None:
+                properties: dict | None = None, retries: int = 3) -> None:
     """Append rows by position to a relational table, ``batch_rows`` per
-    statement batch. Failed tasks are retried by Spark, so a batch may be
-    written twice: delivery is at least once."""
-    (df.write.mode("append").option("batchsize", int(batch_rows))
-       .jdbc(url, table, properties=properties or {}))
+    statement batch. A missing table is made with the names of ``df``.
+
+    A failed append is tried again up to ``retries`` times, and Spark repeats
+    failed tasks, so rows may be written twice: delivery is at least once."""
+    try:
+        df = df.toDF(*df.sparkSession.read.jdbc(url, table, properties=properties or {}).columns)
+    except Py4JJavaError as e:
+        logging.getLogger("sluice").info("table %s is not there yet: %s", table, e.java_exception)
+    for attempt in range(retries + 1):
+        try:
+            (df.write.mode("append").option("batchsize", int(batch_rows))
+               .jdbc(url, table, properties=properties or {}))
+            return
+        except Py4JJavaError:
+            if attempt == retries:
+                raise
+            logging.getLogger("sluice").warning("append to %s failed; rows may be repeated by the next attempt", table)
 
 
 def write_outputs(outputs: dict[str, DataFrame], path: str, label_col: str = "label") -> None:
