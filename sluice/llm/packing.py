@@ -23,8 +23,8 @@ from sluice.llm.common import numbered
 
 END = 0
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-CACHED_WORDS = 400_000
-CACHED_PARTS = 800_000
+CACHED_WORDS = 150_000
+CACHED_PARTS = 600_000
 # Precomposed Latin letters, then punctuation without the apostrophe: the tokenizer always parts the two.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
