@@ -60,6 +60,24 @@ def interval_join(left: DataFrame, right: DataFrame, lower_s: int = -2, upper_s:
     return interval_pairs(left.dropDuplicates(["seq"]), right.dropDuplicates(["seq"]), lower_s, upper_s)
 
 
+def request_answers(requests: DataFrame, answers: DataFrame, timeout_s: int = 5) -> DataFrame:
+    """``left_seq, ref, key, right_seq, wait_s, answered``: each request with the first
+    answer of its reference that came at most ``timeout_s`` after it.
+
+    Requests of one reference and second share their answer, and only the first answer of
+    a second can be it. So the join meets one row per reference and second on each side,
+    however often a reference is used."""
+    r = requests.dropDuplicates(["seq"]).select("seq", "ref", "key", "ts")
+    asked = r.select(F.col("ref").alias("key"), "ts", F.col("ts").alias("seq")).distinct()
+    first = answers.groupBy(F.col("ref").alias("key"), "ts").agg(F.min("seq").alias("seq"))
+    best = (interval_pairs(asked, first, 0, timeout_s).groupBy("key", "left_ts")
+            .agg(F.min(F.struct("right_ts", "right_seq")).alias("_best"))
+            .select(F.col("key").alias("_ref"), F.col("left_ts").alias("_ts"), "_best"))
+    return r.join(best, (F.col("ref") == F.col("_ref")) & (F.col("ts") == F.col("_ts")), "left").select(
+        F.col("seq").alias("left_seq"), "ref", "key", F.col("_best.right_seq").alias("right_seq"),
+        (F.col("_best.right_ts") - F.col("ts")).alias("wait_s"), F.col("_best").isNotNull().alias("answered"))
+
+
 def interval_join_with_late(left: DataFrame, right: DataFrame, lower_s: int = -2, upper_s: int = 2,
                             left_delay_s: int = 2, right_delay_s: int = 3,
                             n_buckets: int | None = None) -> DataFrame:

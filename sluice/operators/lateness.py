@@ -128,6 +128,22 @@ def window_revisions(readings: DataFrame, size_s: int = 10, delay_s: int = 3, gr
                       F.col("revision").cast("int").alias("revision"), F.col("n").cast("long").alias("n"), "seqs")
 
 
+def window_corrections(readings: DataFrame, size_s: int = 10, delay_s: int = 3,
+                       n_buckets: int | None = None) -> DataFrame:
+    """``id, window_start, window_end, published, n_late, corrected`` per sensor and
+    event-time window: the sum of levels that had arrived when the watermark closed
+    the window (null: none had), the number of readings that came later, and the sum
+    over all of them."""
+    m = _windowed(arrival_marks(readings, n_buckets), size_s, delay_s).where(F.col("vc").isNotNull())
+    level = F.col("vc").cast("long")
+    late = F.coalesce(F.col("_mark") >= F.col("_wend"), F.lit(False))
+    g = m.groupBy("id", "_wstart").agg(F.sum(F.when(~late, level)).alias("published"),
+                                       F.count_if(late).alias("n_late"), F.sum(level).alias("corrected"))
+    return g.select("id", F.timestamp_seconds("_wstart").alias("window_start"),
+                    F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"),
+                    "published", "n_late", "corrected")
+
+
 def event_deadlines(readings: DataFrame, after_s: int = 5, delay_s: int = 3,
                     n_buckets: int | None = None) -> DataFrame:
     """``id, deadline, fired_after_seq``: event-time timers set ``after_s``

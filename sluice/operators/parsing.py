@@ -25,6 +25,18 @@ def parse_reading_lines(lines: DataFrame, on_error: str = "mark") -> DataFrame:
     return out
 
 
+def landing_file_audit(lines: DataFrame) -> DataFrame:
+    """``file, n_lines, n_valid, n_rejected, n_copies, first_arrival, last_arrival``: what
+    each landing file delivered. Only flags and counts are shuffled, never the lines."""
+    each = (lines.select("file", "line_id", "ingest_time", parse_reading_fields(F.col("value"))["valid"].alias("valid"))
+                 .groupBy("file", "line_id")
+                 .agg(F.any_value("valid").alias("valid"), F.count(F.lit(1)).alias("rows"),
+                      F.min("ingest_time").alias("first"), F.max("ingest_time").alias("last")))
+    return each.groupBy("file").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if("valid").alias("n_valid"), F.count_if(~F.col("valid")).alias("n_rejected"),
+        F.sum(F.col("rows") - 1).alias("n_copies"), F.min("first").alias("first_arrival"), F.max("last").alias("last_arrival"))
+
+
 def parse_number_lines(numbers: DataFrame) -> DataFrame:
     """``line_id, valid, n`` per distinct line: an optional sign and ASCII
     digits fitting INT, else invalid with ``n`` null."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators.parsing import landing_file_audit as _landing_file_audit
 from sluice.operators.parsing import parse_reading_lines
 from sluice.operators.words import word_count
 from sluice.plans.common import table
@@ -30,6 +31,20 @@ SELECT line_id, valid, CASE WHEN valid THEN f[1] END AS id, CASE WHEN valid THEN
        CASE WHEN valid THEN TRY_CAST(f[3] AS INTEGER) END AS vc FROM pv"""
 
 
+def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return _landing_file_audit(table(spark, folder, "reading_lines"))
+
+
+LANDING_FILE_AUDIT_SQL = f"""
+WITH {PARSED_LINES},
+a AS (SELECT file, COUNT(*) AS n_rows, MIN(ingest_time) AS first_arrival, MAX(ingest_time) AS last_arrival
+      FROM reading_lines GROUP BY file),
+l AS (SELECT file, COUNT(*) AS n_lines, COUNT(*) FILTER (valid) AS n_valid
+      FROM (SELECT DISTINCT file, line_id FROM reading_lines) JOIN pv USING (line_id) GROUP BY file)
+SELECT file, n_lines, n_valid, n_lines - n_valid AS n_rejected, n_rows - n_lines AS n_copies, first_arrival, last_arrival
+FROM l JOIN a USING (file)"""
+
+
 def broker_source_decode(spark: SparkSession, folder: str, topic: str = "sensor-readings") -> DataFrame:
     return decode_values(table(spark, folder, "broker_records"), topic)
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import lateness, ranking, routing, running, sessions, windows
+from sluice.operators import lateness, levels, ranking, routing, running, sessions, windows
 from sluice.operators.layout import partition_by_key as _partition_by_key
 from sluice.operators.layout import partition_even as _partition_even
 from sluice.operators.layout import partition_random as _partition_random
 from sluice.plans.common import DISTINCT_READINGS, table
 from sluice.session import fresh_dir
 from sluice.sources.sinks import read_labelled, write_labelled
+from sluice.streaming.jobs import batch_folder_writer
 
 
 def _r(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,6 +266,31 @@ SELECT id, make_timestamp(MIN(s)) AS session_start, make_timestamp(MAX(e)) AS se
 FROM y GROUP BY id, sid"""
 
 
+# ---- high and unusual levels ---------------------------------------------------
+
+def high_level_episodes(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    return levels.high_level_episodes(_r(spark, folder), limit)
+
+
+HIGH_LEVEL_EPISODES_SQL = f"""
+WITH {DISTINCT_READINGS},
+e AS (SELECT *, SUM((vc <= 10)::INT) OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS lows
+      FROM r WHERE vc IS NOT NULL)
+SELECT id, arg_min(seq, (ts, seq)) AS first_seq, arg_max(seq, (ts, seq)) AS last_seq, MIN(ts) AS start_ts,
+       MAX(ts) AS end_ts, COUNT(*) AS n, MAX(vc) AS peak
+FROM e WHERE vc > 10 GROUP BY id, lows"""
+
+
+def level_anomalies(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    return levels.level_anomalies(_r(spark, folder), limit)
+
+
+LEVEL_ANOMALIES_SQL = f"""
+WITH {DISTINCT_READINGS},
+u AS (SELECT id, quantile_disc(vc, 0.5) AS usual FROM r WHERE vc IS NOT NULL GROUP BY id)
+SELECT seq, id, ts, vc, usual FROM r JOIN u USING (id) WHERE abs(vc::BIGINT - usual::BIGINT) > 10"""
+
+
 # ---- arrival-order watermarks -----------------------------------------------
 
 _MARKS = """m AS (SELECT *, MAX(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior,
@@ -336,6 +362,31 @@ SELECT l.id, to_timestamp(l.ws), to_timestamp(l.ws + 10),
 FROM l LEFT JOIN o ON l.id = o.id AND l.ws = o.ws"""
 
 
+def late_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows whose published sum misses late readings, with the corrected sum.
+
+    The sums of all windows are published as batch 0 of a table, the corrected ones as
+    batch 1. ``streaming.jobs.latest_per_key`` reads the table: a correction replaces its
+    window's sum or adds it, leaves the others, and changes nothing when repeated."""
+    base = fresh_dir(spark, "window-corrections")
+    judged = lateness.window_corrections(_r(spark, folder))
+    judged.write.parquet(f"{base}/judged")
+    judged = spark.read.schema(judged.schema).parquet(f"{base}/judged")
+    late, window, store = judged.where("n_late > 0"), ["id", "window_start", "window_end"], batch_folder_writer(f"{base}/sums")
+    store(judged.where("published is not null").select(*window, F.col("published").alias("total")), 0)
+    store(late.select(*window, F.col("corrected").alias("total")), 1)
+    return late
+
+
+LATE_WINDOW_CORRECTIONS_SQL = f"""
+WITH {DISTINCT_READINGS}, {_MARKS},
+c AS (SELECT *, COALESCE(prior - 3 >= ws + 10, false) AS late FROM m WHERE vc IS NOT NULL)
+SELECT id, to_timestamp(ws) AS window_start, to_timestamp(ws + 10) AS window_end,
+       (SUM(vc::BIGINT) FILTER (NOT late))::BIGINT AS published, COUNT(*) FILTER (late) AS n_late,
+       SUM(vc::BIGINT)::BIGINT AS corrected
+FROM c GROUP BY id, ws HAVING COUNT(*) FILTER (late) > 0"""
+
+
 def event_deadlines(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.event_deadlines(_r(spark, folder), 5, 3)
 

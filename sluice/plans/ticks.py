@@ -53,6 +53,18 @@ FROM (SELECT DISTINCT * FROM left_ticks) l JOIN (SELECT DISTINCT * FROM right_ti
   ON l.key = r.key AND r.ts BETWEEN l.ts - 2 AND l.ts + 2"""
 
 
+def request_answers(spark: SparkSession, folder: str, timeout_s: int = 5) -> DataFrame:
+    return joins.request_answers(*_sides(spark, folder), timeout_s)
+
+
+REQUEST_ANSWERS_SQL = """
+SELECT l.seq AS left_seq, l.ref, l.key, arg_min(r.seq, (r.ts, r.seq)) AS right_seq, MIN(r.ts) - l.ts AS wait_s,
+       COUNT(r.seq) > 0 AS answered
+FROM (SELECT DISTINCT * FROM left_ticks) l LEFT JOIN (SELECT DISTINCT * FROM right_ticks) r
+  ON l.ref = r.ref AND r.ts BETWEEN l.ts AND l.ts + 5
+GROUP BY l.seq, l.ref, l.key, l.ts"""
+
+
 def interval_join_with_late(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs and late rows, stored with late left and late right rows each
     under their own label, in one pass; returns what the outputs hold."""
