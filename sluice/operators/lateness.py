@@ -47,11 +47,13 @@ def arrival_marks(readings: DataFrame, n_buckets: int | None = None) -> DataFram
                           dedupe_on=["seq"], n_buckets=n_buckets)
 
 
-def lateness_audit(readings: DataFrame, delay_s: int = 3, n_buckets: int | None = None) -> DataFrame:
+def lateness_audit(readings: DataFrame, delay_s: int = 3, n_buckets: int | None = None,
+                   earlier: int | None = None) -> DataFrame:
     """``seq, id, ts, cutoff_ms, is_late`` for every reading: the watermark in
-    milliseconds it met on arrival and whether its own time was behind it."""
+    milliseconds it met on arrival and whether its own time was behind it.
+    ``earlier`` is the largest event time that arrived before all of them, if any."""
     m = arrival_marks(readings, n_buckets)
-    cutoff = F.col("prior_max_ts") * 1000 - F.lit(delay_s * 1000) - 1
+    cutoff = F.greatest(F.col("prior_max_ts"), F.lit(earlier).cast("long")) * 1000 - F.lit(delay_s * 1000) - 1
     return m.select("seq", "id", "ts", cutoff.alias("cutoff_ms"),
                     F.coalesce(F.col("ts") * 1000 <= cutoff, F.lit(False)).alias("is_late"))
 

@@ -11,21 +11,17 @@ from __future__ import annotations
 
 import uuid
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sluice.functions.parsing import parse_reading_fields
-from sluice.operators import words
-from sluice.plans.common import table
+from sluice.operators.lateness import lateness_audit
 from sluice.plans.lines import PARSED_LINES
 from sluice.session import configure, fresh_dir
-from sluice.sources.broker import is_text, keyed_records, text_of, topic_batch_writer, unkeyed_records
+from sluice.sources.broker import is_text, keyed_records, text_of, topic_batch_writer, topic_stream, unkeyed_records
 from sluice.sources.generators import random_word_line
-from sluice.sources.sinks import jdbc_append
+from sluice.sources.sinks import hourly_text_writer, jdbc_append, read_hourly_text
 from sluice.sources.tables import stream_table
 from sluice.streaming import jobs as J
 from sluice.streaming import traces
@@ -36,6 +32,14 @@ def _stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger:
     return stream_table(spark, folder, name, max_files_per_trigger)
 
 
+def _records(spark: SparkSession, folder: str, topic: str, servers: str | None, max_files: int | None) -> DataFrame:
+    """One topic's records, from a broker or, without ``servers``, from its stored copy."""
+    if not servers:
+        return J.broker_readings(_stream(spark, folder, "broker_records", max_files), topic)
+    configure(spark)
+    return J.broker_readings(topic_stream(spark, servers, topic), topic)
+
+
 def _append(spark: SparkSession, output: str | None, df: DataFrame, label: str, **options) -> DataFrame:
     base = output or fresh_dir(spark, label)
     J.await_done(J.start_append(df, f"{base}/out", f"{base}/checkpoint", **options))
@@ -150,41 +154,35 @@ def streaming_window_top_n(spark: SparkSession, folder: str,
     return _append(spark, output, J.window_top_n_stream(_stream(spark, folder, "readings", max_files_per_trigger), 2), "top-n-stream")
 
 
-LATENESS_TAGS = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()), T.StructField("ts", T.LongType()),
-    T.StructField("watermark_ms", T.LongType()), T.StructField("is_late", T.BooleanType())])
-
-
-def _tag_lateness(key, chunks, state):
-    wm = int(state.getCurrentWatermarkMs())
-    for pdf in chunks:
-        yield pd.DataFrame({"seq": pdf["seq"], "id": pdf["id"], "ts": pdf["ts"],
-                            "watermark_ms": wm, "is_late": pdf["ts"].astype("int64") * 1000 < wm})
-
-
 def streaming_lateness_audit(spark: SparkSession, folder: str,
         max_files_per_trigger: int | None = None, output: str | None = None, delay_s: int = 3) -> DataFrame:
-    """Every reading tagged with the watermark its micro-batch met and whether
-    it was behind it; late readings are also stored under their own label.
-    The watermark advances between micro-batches, so this is more lenient than
-    the per-reading batch audit."""
-    r = (_stream(spark, folder, "readings", max_files_per_trigger).withColumn("event_time", F.timestamp_seconds("ts"))
-         .withWatermark("event_time", f"{delay_s} seconds"))
-    # Tagging keeps no per-sensor state, so rows are spread by a hash of seq
-    # rather than grouped by sensor, and a busy sensor does not load one task.
-    spread = F.pmod(F.xxhash64("seq"), F.lit(64))
-    tagged = r.withColumn("_spread", spread).groupBy("_spread").applyInPandasWithState(
-        _tag_lateness, LATENESS_TAGS, "seen INT", "append", GroupStateTimeout.NoTimeout)
+    """Every reading tagged with the watermark it met and whether it was behind it; late
+    readings are also stored on their own, in ``<output>/late``.
+
+    Readings arrive by micro-batch and, within one, in ``seq`` order. Each micro-batch
+    leaves its largest event time behind for the next ones, so the tags don't depend on
+    where the stream is cut."""
     base = output or fresh_dir(spark, "lateness-stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = batch.withColumn("label", F.explode(
-            F.when(F.col("is_late"), F.array(F.lit("all"), F.lit("late"))).otherwise(F.array(F.lit("all")))))
-        labelled.write.mode("overwrite").partitionBy("label").parquet(f"{base}/out/batch_id={batch_id}")
+        def store(df: DataFrame, name: str) -> None:
+            df.write.mode("overwrite").parquet(f"{base}/{name}/batch_id={batch_id}")
+
+        earlier = None
+        if batch_id:
+            marks = spark.read.schema("ts long, batch_id long").parquet(f"{base}/marks")
+            earlier = marks.where(F.col("batch_id") < batch_id).agg(F.max("ts")).first()[0]
+        store(lateness_audit(batch, delay_s, earlier=earlier), "out")
+        tagged = spark.read.schema(LATENESS_TAGS).parquet(f"{base}/out/batch_id={batch_id}")
+        store(tagged.where("is_late"), "late")
+        store(tagged.agg(F.max("ts").alias("ts")), "marks")
+
+    readings = J.distinct_readings_stream(_stream(spark, folder, "readings", max_files_per_trigger))
+    J.await_done(J.start_batches(readings, handle, f"{base}/checkpoint"))
+    return spark.read.schema(f"{LATENESS_TAGS}, batch_id long").parquet(f"{base}/out").drop("batch_id")
+
 
-    J.await_done(J.start_batches(tagged, handle, f"{base}/checkpoint"))
-    out = spark.read.option("basePath", f"{base}/out").parquet(f"{base}/out")
-    return out.where(F.col("label") == "all").select("seq", "id", "ts", "watermark_ms", "is_late")
+LATENESS_TAGS = "seq long, id string, ts long, cutoff_ms long, is_late boolean"
 
 
 # ---- joins -----------------------------------------------------------------------------
@@ -208,19 +206,21 @@ def streaming_word_count(spark: SparkSession, folder: str,
     return _updates(spark, output, J.word_count_stream(_stream(spark, folder, "text_lines", max_files_per_trigger)), "word-count", ["word"])
 
 
-def broker_word_count(spark: SparkSession, folder: str,
-        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
-    records = J.broker_readings(_stream(spark, folder, "broker_records", max_files_per_trigger), "word-lines")
+def broker_word_count(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                      output: str | None = None, servers: str | None = None, topic: str = "word-lines") -> DataFrame:
+    records = _records(spark, folder, topic, servers, max_files_per_trigger)
     lines = records.where(F.col("value").isNotNull()).select(text_of(F.col("value")).alias("value"))
     return _updates(spark, output, J.word_count_stream(lines), "broker-words", ["word"])
 
 
-def random_word_stream_count(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
-    """Running word counts over generated lines, one line per text line id of
-    the input folder, so the amount of generated text follows the input."""
-    ids = table(spark, folder, "text_lines").select("line_id")
-    lines = ids.select("line_id", random_word_line(F.col("line_id"), seed).alias("value"))
-    return words.running_word_count(lines)
+def random_word_stream_count(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                             output: str | None = None, seed: int = 7) -> DataFrame:
+    """Word totals over a stream of random lines, one for each text line that lands, so the
+    load follows the input. ``streaming.jobs.random_word_count_stream`` makes its lines at a
+    fixed rate instead and never ends."""
+    ids = _stream(spark, folder, "text_lines", max_files_per_trigger).select("line_id")
+    lines = ids.select(random_word_line(F.col("line_id"), seed).alias("value"))
+    return _updates(spark, output, J.word_count_stream(lines), "random-words", ["word"])
 
 
 # ---- ingest ---------------------------------------------------------------------------
@@ -240,8 +240,9 @@ BROKER_READINGS = ("partition int, offset long, timestamp timestamp, key string,
                    "sent_key binary, value binary, batch_id long")
 
 
-def broker_readings_ingest(spark: SparkSession, folder: str,
-        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
+def broker_readings_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                           output: str | None = None, servers: str | None = None,
+                           topic: str = "sensor-readings") -> DataFrame:
     """Sensor records parsed into readings, producer retries dropped, bad
     values quarantined with their partition, offset and reason.
 
@@ -249,7 +250,7 @@ def broker_readings_ingest(spark: SparkSession, folder: str,
     micro-batch is compared with all readings stored by earlier ones, so a retry is
     recognised however late it comes."""
     base = output or fresh_dir(spark, "broker-ingest")
-    records = J.broker_readings(_stream(spark, folder, "broker_records", max_files_per_trigger))
+    records = _records(spark, folder, topic, servers, max_files_per_trigger)
     same = ["partition", "sent_key", "value"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -278,9 +279,10 @@ def broker_readings_ingest(spark: SparkSession, folder: str,
         "partition", "offset", "timestamp", "key", "id", "ts", "vc")
 
 
-def broker_source_decode(spark: SparkSession, folder: str,
-        max_files_per_trigger: int | None = None, output: str | None = None, topic: str = "sensor-readings") -> DataFrame:
-    records = J.broker_readings(_stream(spark, folder, "broker_records", max_files_per_trigger), topic)
+def broker_source_decode(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                         output: str | None = None, servers: str | None = None,
+                         topic: str = "sensor-readings") -> DataFrame:
+    records = _records(spark, folder, topic, servers, max_files_per_trigger)
     decoded = records.select("partition", "offset", "timestamp", text_of(F.col("value")).alias("value_text"))
     return _append(spark, output, decoded, "broker-decode")
 
@@ -328,25 +330,14 @@ def _newest_version(spark: SparkSession, table: str, below: int | None = None) -
     return versions.where(F.col("version") == newest).drop("version")
 
 
-HOURLY_FOLDER = "yyyy-MM-dd HH"
-
-
-def reading_lines_to_hourly_files(spark: SparkSession, folder: str,
-        max_files_per_trigger: int | None = None, output: str | None = None, rows_per_file: int = 40000) -> DataFrame:
-    """Landing lines written unchanged as UTF-8 text under one folder per hour
-    of arrival (UTC); files roll at about ``rows_per_file`` lines and are
-    committed exactly once by the file sink. Returns what the folders hold."""
-    lines = J.distinct_lines(_stream(spark, folder, "reading_lines", max_files_per_trigger))
-    out = lines.select("value", F.date_format("ingest_time", HOURLY_FOLDER).alias("bucket"))
+def reading_lines_to_hourly_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                                  output: str | None = None, file_bytes: int = 1 << 20) -> DataFrame:
+    """Landing lines written unchanged as UTF-8 text to ``<output>/files``, one folder per
+    hour of arrival (UTC), in files of about ``file_bytes``. Returns what the folders hold."""
     base = output or fresh_dir(spark, "hourly-files")
-    w = (out.writeStream.format("text").partitionBy("bucket").option("path", f"{base}/files")
-            .option("checkpointLocation", f"{base}/checkpoint").option("lineSep", "\n")
-            .option("maxRecordsPerFile", rows_per_file).trigger(availableNow=True))
-    with J.state_partitions(spark):
-        q = w.start()
-    J.await_done(q)
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("bucket", T.StringType())])
-    return spark.read.schema(schema).option("lineSep", "\n").text(f"{base}/files").select("bucket", "value")
+    lines = J.distinct_lines(_stream(spark, folder, "reading_lines", max_files_per_trigger))
+    J.await_done(J.start_batches(lines, hourly_text_writer(f"{base}/files", f"{base}/staging", file_bytes), f"{base}/checkpoint"))
+    return read_hourly_text(spark, f"{base}/files")
 
 
 def _sink_lines(spark: SparkSession, folder: str, label: str, keyed: bool, servers: str | None,
@@ -385,11 +376,12 @@ def keyed_broker_sink(spark: SparkSession, folder: str,
 
 def readings_database_append(spark: SparkSession, folder: str,
         max_files_per_trigger: int | None = None, output: str | None = None, url: str | None = None,
-                             table_name: str = "READINGS") -> DataFrame:
+                             table_name: str = "READINGS", available_now: bool = True) -> DataFrame:
     """Valid landing lines appended by position to a three-column table in
     batches of 100 rows; invalid lines go to a reject folder. Without ``url``
     an in-memory database private to this process is used. Delivery is at
-    least once: a retried task may write its batch again."""
+    least once: a retried task may write its batch again. With
+    ``available_now=False`` the job goes on for ever and appends every 3 s."""
     db = url or f"jdbc:derby:memory:sluice{uuid.uuid4().hex[:8]};create=true"
     base = output or fresh_dir(spark, "db-append")
     lines = J.distinct_lines(_stream(spark, folder, "reading_lines", max_files_per_trigger))
@@ -405,7 +397,7 @@ def readings_database_append(spark: SparkSession, folder: str,
         finally:
             parsed.unpersist()
 
-    J.await_done(J.start_batches(lines, handle, f"{base}/checkpoint", available_now=True))
+    J.await_done(J.start_batches(lines, handle, f"{base}/checkpoint", available_now=available_now, every="3 seconds"))
     return spark.read.jdbc(db, table_name).select(
         F.col("ID").cast("string").alias("id"), F.col("TS").cast("long").alias("ts"), F.col("VC").cast("int").alias("vc"))
 

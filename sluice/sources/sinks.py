@@ -7,6 +7,8 @@ another run's files."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,47 @@ def read_labelled(spark: SparkSession, path: str, label: str | None = None,
     return df if label is None else df.where(F.col(label_col) == label)
 
 
+def hourly_text_writer(path: str, staging: str, file_bytes: int = 1 << 20,
+                       prefix: str = "lines") -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler that writes lines (``value``) to ``<path>/<yyyy-MM-dd HH>/`` by
+    the hour of their ``ingest_time``, in files ``<prefix>-<batch>-<number>.log``.
+
+    Spark first writes the whole micro-batch to a staging folder. Then its files are
+    renamed into place. A micro-batch repeated after a failure finds the finished staging
+    folder and goes on with the files that are still there, so each is committed once."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, staged = batch.sparkSession, f"{staging}/batch_id={batch_id}"
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path
+        fs = hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hadoop_path(f"{staged}/_SUCCESS")):
+            rows = batch.select("value", F.date_format("ingest_time", "yyyy-MM-dd HH").alias("hour"), F.xxhash64("line_id").alias("_spread"))
+            rows.persist()
+            try:
+                files = rows.groupBy("hour").agg(F.ceil(F.sum(F.octet_length("value") + 1) / file_bytes).alias("_files"))
+                (rows.join(files, "hour").withColumn("file", F.pmod("_spread", "_files"))
+                     .repartition("hour", "file").sortWithinPartitions("hour", "file").select("value", "hour", "file")
+                     .write.mode("overwrite").partitionBy("hour", "file").option("lineSep", "\n").text(staged))
+            finally:
+                rows.unpersist()
+        for folder in fs.globStatus(hadoop_path(f"{staged}/hour=*")):
+            hour = unquote(folder.getPath().getName().removeprefix("hour="))
+            fs.mkdirs(hadoop_path(f"{path}/{hour}"))
+            for part in fs.globStatus(hadoop_path(folder.getPath(), "file=*/part-*")):
+                number = part.getPath().getParent().getName().removeprefix("file=")
+                target = hadoop_path(f"{path}/{hour}/{prefix}-{batch_id}-{number}.log")
+                if not fs.rename(part.getPath(), target):
+                    raise OSError(f"cannot rename {part.getPath()} to {target}")
+    return handle
+
+
+def read_hourly_text(spark: SparkSession, path: str) -> DataFrame:
+    """``bucket, value``: the folder and text of each line in hourly text folders."""
+    name = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
+    return (spark.read.schema("value string").option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+            .select(F.replace(name, F.lit("%20"), F.lit(" ")).alias("bucket"), "value"))
+
+
 def jdbc_append(df: DataFrame, url: str, table: str, batch_rows: int = 100,
                 properties: dict | None = None, retries: int = 3) -> None:
     """Append rows by position to a relational table, ``batch_rows`` per

@@ -31,6 +31,7 @@ def _pairs():
         ("streams.streaming_word_count", streams.streaming_word_count, text.BATCH_WORD_COUNT_SQL),
         ("streams.broker_word_count", streams.broker_word_count, lines.BROKER_WORD_COUNT_SQL),
         ("streams.broker_source_decode", streams.broker_source_decode, lines.BROKER_SOURCE_DECODE_SQL),
+        ("streams.streaming_lateness_audit", streams.streaming_lateness_audit, readings.LATENESS_AUDIT_SQL),
         ("readings.window_top_n", readings.window_top_n, readings.WINDOW_TOP_TWO_LEVELS_SQL),
     ]
     return out

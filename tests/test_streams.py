@@ -207,3 +207,62 @@ def test_ingest_accounts_for_every_line_once_across_restarts(spark, data_dir, sc
     distinct = read_table(spark, f"{data_dir}/sf0.001", "reading_lines").select("line_id").distinct().count()
     assert len(ids) == len(set(ids)) == distinct
     assert bad.where("reason IS NULL").count() == 0
+
+
+def test_lateness_tags_equal_batch_however_the_stream_is_cut(spark, data_dir, scratch):
+    from sluice.operators.lateness import lateness_audit
+    from sluice.plans import streams
+    landing, out = os.path.join(scratch, "tags"), os.path.join(scratch, "tags-out")
+    files = _land(f"{data_dir}/sf0.001/readings.parquet", os.path.join(scratch, "tags-all"), "readings", 4)
+    os.makedirs(landing)
+    for half in (files[:2], files[2:]):
+        for f in half:
+            os.link(f, os.path.join(landing, os.path.basename(f)))
+        got = streams.streaming_lateness_audit(spark, landing, 1, out)
+    expected = lateness_audit(read_table(spark, f"{data_dir}/sf0.001", "readings"))
+    assert spark_rows(got) == spark_rows(expected)
+    assert spark.read.parquet(f"{out}/late").count() == expected.where("is_late").count() > 0
+
+
+def test_hourly_files_are_named_rolled_and_committed_once(spark, data_dir, scratch):
+    from sluice.plans import streams
+    from sluice.sources.sinks import hourly_text_writer, read_hourly_text
+    landing, out = os.path.join(scratch, "hours"), os.path.join(scratch, "hours-out")
+    files = _land(f"{data_dir}/sf0.001/reading_lines.parquet", os.path.join(scratch, "hours-all"), "reading_lines", 2)
+    os.makedirs(landing)
+    for f in files:
+        os.link(f, os.path.join(landing, os.path.basename(f)))
+        got = streams.reading_lines_to_hourly_files(spark, landing, 1, out, file_bytes=2000)
+    lines = read_table(spark, f"{data_dir}/sf0.001", "reading_lines").dropDuplicates(["line_id"])
+    expected = spark_rows(lines.select(F.date_format("ingest_time", "yyyy-MM-dd HH"), "value"))
+    assert spark_rows(got) == expected
+    hours = os.listdir(f"{out}/files")
+    names = [n for h in hours for n in os.listdir(f"{out}/files/{h}") if not n.startswith(".")]
+    assert set(hours) == {h for h, _ in expected} and len(names) > 2 * len(hours)
+    assert all(n.startswith("lines-") and n.endswith(".log") for n in names)
+    # A micro-batch that comes again after its files were moved adds nothing.
+    hourly_text_writer(f"{out}/files", f"{out}/staging")(lines, 0)
+    assert spark_rows(read_hourly_text(spark, f"{out}/files")) == expected
+
+
+def test_streamed_totals_and_reports_by_their_rows(spark, scratch):
+    from sluice.operators.windows import tumbling_report
+    from sluice.plans import streams
+    from tests.rows import readings
+    rows = [(i + 1, "s1" if i % 3 else "s2", 5 + 3 * i, i) for i in range(12)]
+    far = [(100, "s1", 1000, 9), (100, "s1", 1000, 9)]
+    landing = os.path.join(scratch, "reports")
+    _land_rows(spark, [rows[:5], rows[5:], far], landing, scratch, lambda r: readings(spark, r))
+    totals = {r.id: r.total for r in streams.streaming_running_total_updates(spark, landing, 1).collect()}
+    assert totals == {"s1": sum(v for _, s, _, v in rows if s == "s1") + 9, "s2": sum(v for _, s, _, v in rows if s == "s2")}
+    expected = tumbling_report(readings(spark, rows))
+    got = streams.streaming_tumbling_report(spark, landing, 1).where("window_end < timestamp_seconds(1000)")
+    assert spark_rows(got.select(*expected.columns)) == spark_rows(expected)
+
+
+def test_random_word_counts_follow_the_lines_that_land(spark, data_dir):
+    from sluice.plans import streams
+    folder = f"{data_dir}/sf0.001"
+    got = streams.random_word_stream_count(spark, folder)
+    assert got.agg(F.sum("n")).first()[0] == 4 * read_table(spark, folder, "text_lines").count()
+    assert got.where("not word rlike '^[a-z]{2}$'").isEmpty()
