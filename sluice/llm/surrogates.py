@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 FOUND = "text string, entities array<struct<kind:string,start:int,length:int,surrogate:string>>"
 DIGITS = "0123456789"
+#: Longer values are permuted in parts of this many characters, so the work grows with their length.
+PART = 64
 ALPHABETS = [
     "aeiouy", "bcdfghjklmnpqrstvwxz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñß",
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
@@ -57,6 +59,9 @@ def replaced_by_format(value: str, kind: str, key: bytes, fixed: frozenset[int]
     """Another string with the same kind of character in each place. Characters outside
     the alphabets and at ``fixed`` places stay. No string maps to itself unless its format
     has no other, and different strings of a format map to different ones."""
+    if len(value) > PART:
+        return "".join(replaced_by_format(value[i:i + PART], f"{kind} {i}", key, frozenset(at - i for at in fixed))
+                       for i in range(0, len(value), PART))
     places = []
     for i, char in enumerate(value):
         low = char.lower()
@@ -86,6 +91,18 @@ def check_digit(digits: str) -> int:
     return -sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def replaced_hex(value: str, key: bytes) -> str:
+    """Another hexadecimal number of the same length, in capitals if ``value`` is."""
+    parts = []
+    for i in range(0, len(value), PART):
+        part = value[i:i + PART]
+        size, own = 16 ** len(part), hashlib.blake2b(b"hex%d %d" % (i, len(part)), key=key, digest_size=32).digest()
+        number = shuffled((shuffled(int(part, 16), size, own) + 1) % size, size, own, back=True)
+        parts.append(f"{number:0{len(part)}x}")
+    new = "".join(parts)
+    return new.upper() if value.isupper() else new
+
+
 def surrogate(value: str, kind: str, key: bytes) -> str:
     """The replacement of an entity.
 
@@ -116,29 +133,25 @@ def surrogate(value: str, kind: str, key: bytes) -> str:
         digits = iter(replaced_by_format(re.sub(r"\D", "", value[kept:]), kind, key))
         return value[:kept] + "".join(next(digits) if c.isdigit() else c for c in value[kept:])
     if kind == "hex":
-        size = 16 ** len(value)
-        own = hashlib.blake2b(b"hex%d" % len(value), key=key, digest_size=32).digest()
-        number = shuffled((shuffled(int(value, 16), size, own) + 1) % size, size, own, back=True)
-        new = f"{number:0{len(value)}x}"
-        return new.upper() if value.isupper() else new
+        return replaced_hex(value, key)
     if kind == "name":
         return " ".join(replaced_by_format(part, kind, key, frozenset([len(part) - 1])) for part in value.split(" "))
     if re.fullmatch("[0-9a-fA-F]{8,}", value):
-        return surrogate(value, "hex", key)
+        return replaced_hex(value, key)
     return replaced_by_format(value, kind, key)
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int, str]]]:
     """The text with its entities replaced, and ``kind, start, length, surrogate`` of each,
-    by code point in the original text."""
+    by code point in the original text. One entity may be written in several cases."""
     parts, found, end = [], [], 0
-    originals: dict[str, str] = {}
+    originals: dict[tuple[str, str], str] = {}
     for match in ENTITY.finditer(text):
         kind = match.lastgroup
         start, stop = match.span(kind)
         value = match[kind]
         new = surrogate(value, kind, key)
-        if originals.setdefault(new, value) != value:
+        if originals.setdefault((kind, new), value.casefold()) != value.casefold():
             raise ValueError(f"two entities of kind {kind} share a surrogate")
         parts += [text[end:start], new]
         found.append((kind, start, stop - start, new))
