@@ -78,35 +78,37 @@ def request_answers(requests: DataFrame, answers: DataFrame, timeout_s: int = 5)
         (F.col("_best.right_ts") - F.col("ts")).alias("wait_s"), F.col("_best").isNotNull().alias("answered"))
 
 
-def interval_join_with_late(left: DataFrame, right: DataFrame, lower_s: int = -2, upper_s: int = 2,
-                            left_delay_s: int = 2, right_delay_s: int = 3,
-                            n_buckets: int | None = None) -> DataFrame:
-    """``kind, left_seq, right_seq, key``: the interval join in arrival order,
-    with rows that arrive behind the joint watermark sent to a late output.
-
-    Both sides are merged by ``ingest_time``, left before right, then ``seq``.
-    Each side's watermark is its largest ``ts`` so far minus its delay; once
-    both sides have a row, a row older than the smaller watermark is late
-    (kind ``left_late`` or ``right_late``) and joins nothing. On-time rows
-    pair as in :func:`interval_join` (kind ``pair``)."""
+def with_joint_lateness(left: DataFrame, right: DataFrame, left_delay_s: int = 2, right_delay_s: int = 3,
+                        n_buckets: int | None = None) -> DataFrame:
+    """``side, seq, key, ts, late``: the distinct rows of both sides (0: left, 1: right), and
+    whether each arrived behind the joint watermark.
+
+    Both sides are merged by ``ingest_time``, left before right, then ``seq``. Each side's
+    watermark is its largest ``ts`` so far minus its delay. Once both sides have a row, a
+    row older than the smaller watermark is late."""
     cols = ["seq", "key", "ts", "ingest_time"]
-    both = (left.select(*cols, F.lit(0).alias("_side"))
-                .unionByName(right.select(*cols, F.lit(1).alias("_side"))))
+    both = left.select(F.lit(0).alias("side"), *cols).unionByName(right.select(F.lit(1).alias("side"), *cols))
     marked = with_prior_max(
-        both,
-        {"_lmax": F.when(F.col("_side") == 0, F.col("ts")), "_rmax": F.when(F.col("_side") == 1, F.col("ts"))},
-        F.unix_micros("ingest_time"), ["ingest_time", "_side", "seq"],
-        dedupe_on=["_side", "seq"], n_buckets=n_buckets)
+        both, {"_lmax": F.when(F.col("side") == 0, F.col("ts")), "_rmax": F.when(F.col("side") == 1, F.col("ts"))},
+        F.unix_micros("ingest_time"), ["ingest_time", "side", "seq"], dedupe_on=["side", "seq"], n_buckets=n_buckets)
     mark = F.least(F.col("_lmax") - left_delay_s, F.col("_rmax") - right_delay_s)
     late = F.col("_lmax").isNotNull() & F.col("_rmax").isNotNull() & (F.col("ts") < mark)
-    tagged = marked.withColumn("_late", late)
-    on_time = tagged.where(~F.col("_late"))
-    pairs = interval_pairs(on_time.where(F.col("_side") == 0), on_time.where(F.col("_side") == 1),
-                           lower_s, upper_s)
-    late_rows = tagged.where(F.col("_late")).select(
-        F.when(F.col("_side") == 0, "left_late").otherwise("right_late").alias("kind"),
-        F.when(F.col("_side") == 0, F.col("seq")).alias("left_seq"),
-        F.when(F.col("_side") == 1, F.col("seq")).alias("right_seq"), "key")
+    return marked.select("side", "seq", "key", "ts", late.alias("late"))
+
+
+def interval_join_with_late(marked: DataFrame, lower_s: int = -2, upper_s: int = 2) -> DataFrame:
+    """``kind, left_seq, right_seq, key``: the interval join in arrival order, from the rows
+    of :func:`with_joint_lateness`.
+
+    Late rows (kind ``left_late`` or ``right_late``) join nothing; the others pair as in
+    :func:`interval_join` (kind ``pair``). ``marked`` is read three times, so it is best
+    stored first."""
+    on_time = marked.where("not late")
+    pairs = interval_pairs(on_time.where("side = 0"), on_time.where("side = 1"), lower_s, upper_s)
+    late_rows = marked.where("late").select(
+        F.when(F.col("side") == 0, "left_late").otherwise("right_late").alias("kind"),
+        F.when(F.col("side") == 0, F.col("seq")).alias("left_seq"),
+        F.when(F.col("side") == 1, F.col("seq")).alias("right_seq"), "key")
     return pairs.select(F.lit("pair").alias("kind"), "left_seq", "right_seq", "key").unionByName(late_rows)
 
 

@@ -35,15 +35,18 @@ def levelled_readings(readings: DataFrame, keys: list[str], n_buckets: int | Non
 
 
 def with_running_count_and_sum(r: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``_n`` and ``_sum``: the key's reading count and level sum through this reading."""
+    """Add ``_n``, ``_sum`` and ``_first_ts``: the key's reading count and level sum through
+    this reading, and the event time of its first one."""
     frame = running(keys, ORDER)
     local = (r.withColumn("_ln", F.count(F.lit(1)).over(frame))
               .withColumn("_lsum", F.sum(F.col("vc").cast("long")).over(frame)))
     summary = r.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_bn"),
-                                           F.sum(F.col("vc").cast("long")).alias("_bsum"))
+                                           F.sum(F.col("vc").cast("long")).alias("_bsum"),
+                                           F.min_by("ts", "seq").alias("_bts"))
     carry = summary.select(*keys, BUCKET,
                            F.sum("_bn").over(earlier_buckets(keys)).alias("_cn"),
-                           F.sum("_bsum").over(earlier_buckets(keys)).alias("_csum"))
+                           F.sum("_bsum").over(earlier_buckets(keys)).alias("_csum"),
+                           F.first("_bts").over(through_bucket(keys)).alias("_first_ts"))
     out = attach_carry(local, carry, keys)
     return (out.withColumn("_n", F.coalesce(F.col("_cn"), F.lit(0)) + F.col("_ln"))
                .withColumn("_sum", F.coalesce(F.col("_csum"), F.lit(0)) + F.col("_lsum")))
@@ -71,12 +74,8 @@ def running_reduce(readings: DataFrame, n_buckets: int | None = None) -> DataFra
 def running_field_sum(readings: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """``seq, id, ts, vc_sum``: the running level sum, with ``ts`` kept from the
     sensor's first reading."""
-    keys = ["id"]
-    r = with_running_count_and_sum(levelled_readings(readings, keys, n_buckets), keys)
-    first_ts = (r.groupBy(*keys, BUCKET).agg(F.min_by("ts", "seq").alias("_bts"))
-                 .select(*keys, BUCKET, F.first("_bts").over(through_bucket(keys)).alias("_first_ts")))
-    return (attach_carry(r, first_ts, keys)
-            .select("seq", "id", F.col("_first_ts").alias("ts"), F.col("_sum").alias("vc_sum")))
+    r = with_running_count_and_sum(levelled_readings(readings, ["id"], n_buckets), ["id"])
+    return r.select("seq", "id", F.col("_first_ts").alias("ts"), F.col("_sum").alias("vc_sum"))
 
 
 def running_histogram(readings: DataFrame, n_buckets: int | None = None) -> DataFrame:
@@ -153,31 +152,11 @@ def running_top_k(readings: DataFrame, k: int = 3, n_buckets: int | None = None,
     return out.select("id", "seq", top.alias("top"))
 
 
-def with_arrival_index(readings: DataFrame, n_buckets: int | None = None, bounds: Bounds = None) -> DataFrame:
-    """Readings with ``k``, the 1-based position of each reading among its sensor's readings."""
-    r = with_running_count_and_sum(levelled_readings(readings, ["id"], n_buckets, bounds), ["id"])
-    return r.select("id", "seq", "vc", F.col("_n").alias("k"))
-
-
-def _window_contents(rows: DataFrame) -> DataFrame:
-    """Group rows tagged with ``window_no`` into arrival-ordered ``seqs`` and ``vcs``."""
-    g = rows.groupBy("id", "window_no").agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        F.max("k").alias("_last_k"),
-        F.array_sort(F.collect_list(F.struct("k", "seq", "vc"))).alias("_rows"))
-    return g.select("id", "window_no", "_cnt", "_last_k",
-                    F.transform("_rows", lambda x: x["seq"]).alias("seqs"),
-                    F.transform("_rows", lambda x: x["vc"]).alias("vcs"))
-
-
 def count_window_tumbling(readings: DataFrame, size: int = 5, n_buckets: int | None = None) -> DataFrame:
     """``id, window_no, n, seqs, vcs`` for each complete group of ``size``
-    consecutive readings of a sensor; an incomplete last group never fires."""
-    idx = with_arrival_index(readings, n_buckets)
-    rows = idx.withColumn("window_no", F.floor((F.col("k") - 1) / F.lit(size)).cast("long"))
-    g = _window_contents(rows)
-    return (g.where(F.col("_cnt") == size)
-             .select("id", "window_no", F.col("_cnt").cast("int").alias("n"), "seqs", "vcs"))
+    consecutive readings of a sensor, numbered from 0; an incomplete last group never fires."""
+    full = count_window_sliding(readings, size, size, n_buckets)
+    return full.withColumn("window_no", F.col("window_no") - 1)
 
 
 def count_window_sliding(readings: DataFrame, size: int = 5, slide: int = 2,
@@ -185,12 +164,19 @@ def count_window_sliding(readings: DataFrame, size: int = 5, slide: int = 2,
     """``id, window_no, n, seqs, vcs``: at every ``slide``-th reading of a
     sensor, its last ``size`` readings or fewer.
 
-    Each reading is copied into the at most ``ceil(size / slide)`` windows that
-    hold it, so a window's rows meet in one group of at most ``size`` rows."""
-    idx = with_arrival_index(readings, n_buckets, bounds)
-    first = F.floor((F.col("k") + F.lit(slide - 1)) / F.lit(slide)).cast("long")
-    last = F.floor((F.col("k") + F.lit(size - 1)) / F.lit(slide)).cast("long")
-    rows = idx.withColumn("window_no", F.explode(F.sequence(first, last)))
-    g = _window_contents(rows)
-    return (g.where(F.col("_last_k") == F.col("window_no") * slide)
-             .select("id", "window_no", F.col("_cnt").cast("int").alias("n"), "seqs", "vcs"))
+    Each bucket carries its last readings over to the next ones. Every bucket of a sensor
+    has a reading, so the ``size`` buckets before one hold all that its windows reach."""
+    keys = ["id"]
+    r = levelled_readings(readings, keys, n_buckets, bounds)
+    last = F.collect_list(F.struct("seq", "vc")).over(keyed_window(keys, ORDER).rowsBetween(1 - size, 0))
+    local = r.withColumn("_ln", F.count(F.lit(1)).over(running(keys, ORDER))).withColumn("_last", last)
+    summary = local.groupBy(*keys, BUCKET).agg(F.max("_ln").alias("_bn"), F.max_by("_last", "seq").alias("_blast"))
+    before = F.flatten(F.collect_list("_blast").over(earlier_buckets(keys).rowsBetween(-size, -1)))
+    carry = summary.select(*keys, BUCKET, F.sum("_bn").over(earlier_buckets(keys)).alias("_cn"),
+                           F.reverse(F.slice(F.reverse(before), 1, size)).alias("_clast"))
+    k = F.coalesce("_cn", F.lit(0)) + F.col("_ln")
+    out = attach_carry(local, carry, keys).withColumn("_k", k).where(F.col("_k") % slide == 0)
+    n, reached = F.least(F.col("_k"), F.lit(size)).cast("int"), F.concat("_clast", "_last")
+    out = out.select("id", (F.col("_k") / slide).cast("long").alias("window_no"), n.alias("n"),
+                     F.slice(reached, F.size(reached) - n + 1, n).alias("_rows"))
+    return out.select("id", "window_no", "n", F.col("_rows.seq").alias("seqs"), F.col("_rows.vc").alias("vcs"))

@@ -68,10 +68,12 @@ GROUP BY l.seq, l.ref, l.key, l.ts"""
 def interval_join_with_late(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs and late rows, stored with late left and late right rows each
     under their own label, in one pass; returns what the outputs hold."""
-    out = joins.interval_join_with_late(*_sides(spark, folder))
-    path = fresh_dir(spark, "interval-late")
-    write_labelled(out, "kind", path)
-    return read_labelled(spark, path, schema=out.schema).select("kind", "left_seq", "right_seq", "key")
+    base = fresh_dir(spark, "interval-late")
+    marked = joins.with_joint_lateness(*_sides(spark, folder))
+    marked.write.parquet(f"{base}/marked")
+    out = joins.interval_join_with_late(spark.read.schema(marked.schema).parquet(f"{base}/marked"))
+    write_labelled(out, "kind", f"{base}/out")
+    return read_labelled(spark, f"{base}/out", schema=out.schema).select("kind", "left_seq", "right_seq", "key")
 
 
 INTERVAL_JOIN_WITH_LATE_SQL = """

@@ -125,7 +125,7 @@ def test_interval_join_with_late_matches_simulation(spark, arrivals, n_buckets):
         return
     ldf, rdf = ticks(spark, left, right)
     got = set()
-    for r in J.interval_join_with_late(ldf, rdf, n_buckets=n_buckets).collect():
+    for r in J.interval_join_with_late(J.with_joint_lateness(ldf, rdf, n_buckets=n_buckets)).collect():
         if r.kind == "pair":
             got.add(("pair", r.left_seq, r.right_seq))
         else:

@@ -61,6 +61,6 @@ def test_interval_join_with_late(spark):
     # arrivals L10 R11 L7 R6 L9, one key
     left, right = ticks(spark, [(1, "a", 10, 1), (2, "a", 7, 3), (3, "a", 9, 5)],
                         [(1, "a", 11, 0, 2), (2, "a", 6, 0, 4)])
-    got = sorted((r.kind, r.left_seq, r.right_seq) for r in J.interval_join_with_late(left, right, n_buckets=2)
+    got = sorted((r.kind, r.left_seq, r.right_seq) for r in J.interval_join_with_late(J.with_joint_lateness(left, right, n_buckets=2))
                  .collect())
     assert got == [("left_late", 2, None), ("pair", 1, 1), ("pair", 3, 1), ("right_late", None, 2)]
