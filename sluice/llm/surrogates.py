@@ -27,9 +27,11 @@ ALPHABETS = [
 #: Titles before a name.
 TITLES = ["Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Господин", "Госпожа", "Κύριος", "Κυρία"]
 NAME = r"[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+"
+#: A hexadecimal number that can't be taken for a decimal one.
+HEX = re.compile("(?=[0-9]*[a-fA-F])[0-9a-fA-F]+")
 ENTITY = re.compile("|".join([
     r"(?<![\w.+-])(?P<email>[\w.+-]++@(?:[\w-]++\.)++[^\W\d_]{2,})",
-    r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)",
+    r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]))(?![\w]|\.\d)",
     r"(?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?![\w]|\.\d)",
     r"(?<![\w.(+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4})(?![\w]|[.-]\d)",
     r"""(?i:\b(?:api[_-]?key|access[_-]?key|token|secret|password)["']?\s*[=:]\s*["']?)(?P<secret>[^\s"',;]{8,})""",
@@ -55,6 +57,15 @@ def shuffled(value: int, size: int, key: bytes, back: bool = False) -> int:
             return value
 
 
+def alphabet_of(char: str) -> str | None:
+    """The characters that may stand in for ``char``: the digits of its script, or letters of its kind."""
+    if char.isdecimal():
+        zero = ord(char) - int(char)
+        return DIGITS if char in DIGITS else "".join(map(chr, range(zero, zero + 10)))
+    low = char.lower()
+    return next((a for a in ALPHABETS if low in a), None)
+
+
 def replaced_by_format(value: str, kind: str, key: bytes, fixed: frozenset[int] = frozenset()) -> str:
     """Another string with the same kind of character in each place. Characters outside
     the alphabets and at ``fixed`` places stay. No string maps to itself unless its format
@@ -64,10 +75,9 @@ def replaced_by_format(value: str, kind: str, key: bytes, fixed: frozenset[int]
                        for i in range(0, len(value), PART))
     places = []
     for i, char in enumerate(value):
-        low = char.lower()
-        alphabet = next((a for a in [DIGITS, *ALPHABETS] if low in a), None)
-        if alphabet and i not in fixed:
-            places.append((i, low, alphabet))
+        alphabet = None if i in fixed else alphabet_of(char)
+        if alphabet:
+            places.append((i, char.lower(), alphabet))
     size, number = 1, 0
     for _, low, alphabet in places:
         size, number = size * len(alphabet), number * len(alphabet) + alphabet.index(low)
@@ -103,6 +113,16 @@ def replaced_hex(value: str, key: bytes) -> str:
     return new.upper() if value.isupper() else new
 
 
+def replaced_secret(value: str, key: bytes) -> str:
+    """Another secret. Hexadecimal ones stay so and others never become so: steps are
+    repeated until the kind is right again, which keeps different secrets different."""
+    is_hex = bool(HEX.fullmatch(value))
+    while True:
+        value = replaced_hex(value, key) if is_hex else replaced_by_format(value, "secret", key)
+        if bool(HEX.fullmatch(value)) == is_hex:
+            return value
+
+
 def surrogate(value: str, kind: str, key: bytes) -> str:
     """The replacement of an entity.
 
@@ -125,7 +145,7 @@ def surrogate(value: str, kind: str, key: bytes) -> str:
         digits = re.sub(r"\D", "", value)
         off = (int(digits[-1]) - check_digit(digits[:-1])) % 10
         new = replaced_by_format(digits[:-1], kind, key)
-        new = iter(new + str((check_digit(new) + off) % 10))
+        new = iter(new + alphabet_of(digits[-1])[(check_digit(new) + off) % 10])
         return "".join(next(new) if c.isdigit() else c for c in value)
     if kind == "phone":
         code = re.match(r"\+\d+", value)
@@ -136,9 +156,7 @@ def surrogate(value: str, kind: str, key: bytes) -> str:
         return replaced_hex(value, key)
     if kind == "name":
         return " ".join(replaced_by_format(part, kind, key, frozenset([len(part) - 1])) for part in value.split(" "))
-    if re.fullmatch("[0-9a-fA-F]{8,}", value):
-        return replaced_hex(value, key)
-    return replaced_by_format(value, kind, key)
+    return replaced_secret(value, key)
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int, str]]]:
