@@ -40,13 +40,15 @@ def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
     """Add ``shard`` and ``slot``, a gapless number from 0 within the shard.
 
     Rows with the same key share a shard, however many they are; their slots are
-    still counted in many tasks."""
-    return numbered(rows.withColumn("shard", shard_of(F.col(key), shards)), "shard", "slot")
+    still counted in many tasks. Columns that had these two names are replaced."""
+    placed = numbered(rows.select(F.struct("*").alias("row"), shard_of(F.col(key), shards).alias("shard")), "shard", "slot")
+    kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
+    return placed.select(*kept, "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, key: str, shards: int, files_per_shard: int = 8) -> None:
     """Write one folder of Parquet files per shard, ``shard=0`` and on."""
     spread = F.pmod(F.xxhash64(*docs.columns), F.lit(files_per_shard))
-    (docs.withColumn("shard", shard_of(F.col(key), shards)).withColumn("_file", spread)
-     .repartition(shards * files_per_shard, "shard", "_file").drop("_file")
+    (docs.withColumn("shard", shard_of(F.col(key), shards))
+     .repartition(shards * files_per_shard, "shard", spread)
      .write.partitionBy("shard").parquet(path))
