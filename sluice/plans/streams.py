@@ -21,7 +21,7 @@ from sluice.plans.lines import PARSED_LINES
 from sluice.session import configure, fresh_dir
 from sluice.sources.broker import is_text, keyed_records, text_of, topic_batch_writer, topic_stream, unkeyed_records
 from sluice.sources.generators import random_word_line
-from sluice.sources.sinks import hourly_text_writer, jdbc_append, read_hourly_text
+from sluice.sources.sinks import hourly_text_writer, jdbc_append, read_hourly_text, store_batch, write_once
 from sluice.sources.tables import stream_table
 from sluice.streaming import jobs as J
 from sluice.streaming import traces
@@ -166,7 +166,7 @@ def streaming_lateness_audit(spark: SparkSession, folder: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def store(df: DataFrame, name: str) -> None:
-            df.write.mode("overwrite").parquet(f"{base}/{name}/batch_id={batch_id}")
+            store_batch(df, f"{base}/{name}", batch_id)
 
         earlier = None
         if batch_id:
@@ -268,9 +268,8 @@ def broker_readings_ingest(spark: SparkSession, folder: str, max_files_per_trigg
                 old = spark.read.schema(BROKER_READINGS).parquet(f"{base}/readings").where(F.col("batch_id") < batch_id)
                 old = old.select(*[F.col(c).alias(f"_{c}") for c in same])
                 valid = valid.join(old, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same], "left_anti")
-            valid.write.mode("overwrite").parquet(f"{base}/readings/batch_id={batch_id}")
-            (parsed.where("reason is not null").select("partition", "offset", "reason")
-             .write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}"))
+            store_batch(valid, f"{base}/readings", batch_id)
+            store_batch(parsed.where("reason is not null").select("partition", "offset", "reason"), f"{base}/quarantine", batch_id)
         finally:
             parsed.unpersist()
 
@@ -295,7 +294,7 @@ def latest_reading_upsert(spark: SparkSession, folder: str,
     Batch ``n`` writes version ``n`` of the table as its own partition: the
     newest earlier version merged with the batch, keeping per id the greater
     reading. The merge is order-free and idempotent, and a replayed batch
-    overwrites only its own version, so a failure at any point leaves every
+    keeps the version it had stored, so a failure at any point leaves every
     committed version whole."""
     base = output or fresh_dir(spark, "latest-upsert")
     table = f"{base}/table"
@@ -309,8 +308,7 @@ def latest_reading_upsert(spark: SparkSession, folder: str,
         incoming = latest(batch.select("id", "seq", "ts", "vc"))
         previous = _newest_version(spark, table, below=batch_id)
         merged = incoming if previous is None else latest(previous.unionByName(incoming))
-        (merged.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(table))
+        write_once(spark, f"{table}/version={batch_id}", merged.write.parquet)
 
     J.await_done(J.start_batches(readings, handle, f"{base}/checkpoint"))
     return _newest_version(spark, table).select("id", "seq", "ts", "vc")
@@ -325,7 +323,7 @@ def _newest_version(spark: SparkSession, table: str, below: int | None = None) -
     if below is not None:
         versions = versions.where(F.col("version") < below)
     newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
+    if newest is None and below is not None:
         return None
     return versions.where(F.col("version") == newest).drop("version")
 
@@ -350,7 +348,7 @@ def _sink_lines(spark: SparkSession, folder: str, label: str, keyed: bool, serve
         if keyed:
             batch.persist()
             records, rejects = keyed_records(batch)
-            rejects.write.mode("overwrite").parquet(f"{base}/rejects/batch_id={batch_id}")
+            store_batch(rejects, f"{base}/rejects", batch_id)
         else:
             records = unkeyed_records(batch)
         send(records, batch_id)
@@ -392,8 +390,7 @@ def readings_database_append(spark: SparkSession, folder: str,
         parsed.persist()
         try:
             jdbc_append(parsed.where("valid").select("id", "ts", "vc"), db, table_name, 100)
-            (parsed.where(~F.col("valid")).select("line_id", "value", "reason")
-                   .write.mode("overwrite").parquet(f"{base}/rejects/batch_id={batch_id}"))
+            store_batch(parsed.where(~F.col("valid")).select("line_id", "value", "reason"), f"{base}/rejects", batch_id)
         finally:
             parsed.unpersist()
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.sources.sinks import store_batch
+
 
 def text_of(value: Column) -> Column:
     """A record's bytes as text. Bytes that are not UTF-8 become replacement
@@ -81,5 +83,5 @@ def topic_batch_writer(topic: str, servers: str | None = None, path: str | None
         if servers:
             write_topic(batch, servers, topic)
         else:
-            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            store_batch(batch, path, batch_id)
     return handle

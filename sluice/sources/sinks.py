@@ -7,6 +7,7 @@ another run's files."""
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from urllib.parse import unquote
 
@@ -16,10 +17,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill the folder ``path``, unless it is there already.
+
+    ``write`` gets a hidden folder beside it, which is renamed when complete. So a
+    micro-batch that is repeated after a failure keeps what it had stored, readers
+    never see half of a folder, and nothing is ever deleted."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = hadoop_path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        return
+    hidden = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    write(hidden)
+    if not fs.rename(hadoop_path(hidden), target):
+        raise OSError(f"cannot rename {hidden} to {path}")
+
+
+def store_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store what a micro-batch gives in ``<path>/batch_id=<id>``, once."""
+    write_once(df.sparkSession, f"{path}/batch_id={batch_id}", df.write.parquet)
+
+
 def write_labelled(df: DataFrame, label_col: str, path: str) -> None:
     """Store each label's rows under ``<path>/<label_col>=<label>`` in one pass
-    over the input, instead of one job per output."""
-    df.write.mode("overwrite").partitionBy(label_col).parquet(path)
+    over the input, instead of one job per output. ``path`` must be new."""
+    df.write.partitionBy(label_col).parquet(path)
 
 
 def read_labelled(spark: SparkSession, path: str, label: str | None = None,
@@ -46,16 +69,19 @@ def hourly_text_writer(path: str, staging: str, file_bytes: int = 1 << 20,
         jvm = spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path
         fs = hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hadoop_path(f"{staged}/_SUCCESS")):
+
+        def stage(folder: str) -> None:
             rows = batch.select("value", F.date_format("ingest_time", "yyyy-MM-dd HH").alias("hour"), F.xxhash64("line_id").alias("_spread"))
             rows.persist()
             try:
                 files = rows.groupBy("hour").agg(F.ceil(F.sum(F.octet_length("value") + 1) / file_bytes).alias("_files"))
                 (rows.join(files, "hour").withColumn("file", F.pmod("_spread", "_files"))
                      .repartition("hour", "file").sortWithinPartitions("hour", "file").select("value", "hour", "file")
-                     .write.mode("overwrite").partitionBy("hour", "file").option("lineSep", "\n").text(staged))
+                     .write.partitionBy("hour", "file").option("lineSep", "\n").text(folder))
             finally:
                 rows.unpersist()
+
+        write_once(spark, staged, stage)
         for folder in fs.globStatus(hadoop_path(f"{staged}/hour=*")):
             hour = unquote(folder.getPath().getName().removeprefix("hour="))
             fs.mkdirs(hadoop_path(f"{path}/{hour}"))

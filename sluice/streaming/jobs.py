@@ -4,7 +4,7 @@ sink and a checkpoint folder given by the caller.
 Sinks are idempotent per micro-batch: append-mode results go to Spark's file
 sink, whose manifest commits each batch exactly once; update-mode and
 multi-output results go through ``foreachBatch`` into a folder per batch id,
-so a batch replayed after a restart overwrites its own files instead of
+so a batch replayed after a restart keeps what it had stored instead of
 adding copies."""
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.parsing import parse_reading_fields
 from sluice.functions.text import line_tokens
+from sluice.sources.sinks import store_batch
 from sluice.streaming import processors as P
 
 
@@ -62,7 +63,7 @@ def start_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], check
 def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch handler that stores each batch under ``<path>/batch_id=<id>``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        store_batch(batch, path, batch_id)
     return handle
 
 
@@ -218,10 +219,8 @@ def quarantine_writer(valid_path: str, quarantine_path: str) -> Callable[[DataFr
             "line_id", "ingest_time", "value", *[f[c].alias(c) for c in ("valid", "reason", "id", "ts", "vc")])
         parsed.persist()
         try:
-            (parsed.where("valid").select("line_id", "id", "ts", "vc", "ingest_time")
-                   .write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}"))
-            (parsed.where(~F.col("valid")).select("line_id", "value", "reason")
-                   .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
+            store_batch(parsed.where("valid").select("line_id", "id", "ts", "vc", "ingest_time"), valid_path, batch_id)
+            store_batch(parsed.where(~F.col("valid")).select("line_id", "value", "reason"), quarantine_path, batch_id)
         finally:
             parsed.unpersist()
     return handle

@@ -10,7 +10,7 @@ Readings should arrive in ``seq`` order. Where some come behind their sensor's l
 one, the sensor's stored readings are traced again and replace what was written
 before. The result is therefore the same however the input is cut into files and
 micro-batches. Every micro-batch writes folders of its own and reads only earlier
-ones, so one that is repeated after a failure replaces itself."""
+ones, so one that is repeated after a failure goes on from what it had stored."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators import running
+from sluice.sources.sinks import store_batch
 
 READING = "id string, seq long, ts long, vc long"
 STATE = f"{READING}, last_seq long, earlier long"
@@ -82,7 +83,7 @@ def trace_writer(trace: Trace, base: str) -> Callable[[DataFrame, int], None]:
         spark = batch.sparkSession
 
         def store(df: DataFrame, name: str) -> None:
-            df.write.mode("overwrite").parquet(f"{base}/{name}/batch_id={batch_id}")
+            store_batch(df, f"{base}/{name}", batch_id)
 
         rows = batch.where("vc is not null").select("id", "seq", "ts", F.col("vc").cast("long").alias("vc"))
         bounds = rows.agg(F.min("seq"), F.max("seq")).first()

@@ -266,3 +266,11 @@ def test_random_word_counts_follow_the_lines_that_land(spark, data_dir):
     got = streams.random_word_stream_count(spark, folder)
     assert got.agg(F.sum("n")).first()[0] == 4 * read_table(spark, folder, "text_lines").count()
     assert got.where("not word rlike '^[a-z]{2}$'").isEmpty()
+
+
+def test_a_repeated_batch_keeps_what_it_had_stored(spark, scratch):
+    write = J.batch_folder_writer(f"{scratch}/out")
+    write(spark.range(3), 0)
+    write(spark.range(5), 0)
+    write(spark.range(2), 1)
+    assert spark.read.parquet(f"{scratch}/out").groupBy("batch_id").count().orderBy("batch_id").collect() == [(0, 3), (1, 2)]
