@@ -25,18 +25,54 @@ ALPHABETS = [
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
 ]
 #: Titles before a name.
-TITLES = ["Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Господин", "Госпожа", "Κύριος", "Κυρία"]
-NAME = r"[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+"
+TITLES = [
+    "Mr", "Mrs", "Ms", "Miss", "Dr", "Doctor", "Prof", "Professor", "Herr", "Herrn", "Frau", "Monsieur", "Madame", "Mme", "Mademoiselle", "Mlle",
+    "Señor", "Señora", "Signor", "Signora", "Господин", "Госпожа", "Κύριος", "Κυρία",
+]
+#: Words inside a name that stay as they are in lower case, and name nobody alone.
+PARTICLES = "al bin da de del della den der di dos du el ibn la las le los van von y zu zur".split()
+#: Words that begin a sentence or follow a name, but don't go on with it.
+NO_NAMES = (
+    "A An And As At But By For From He Her His I If In Is It Not Of On Or She That The Then They This To Was We When Who With You "
+    "Aber Am Auch Das Die Ein Eine Er Es Ich Im Ist Mit Sie Und Wir Elle En Et Il Ils Les Mais Un Une Vous Con Ella Que Una "
+    "А В И Мы На Не Но Он Она Они С У Я Η Και Ο Οι Το").split()
+LETTER = r"[^\W\d_]"
+WORDS = re.compile(f"{LETTER}+")
+CAPITAL = rf"[^\W\d_{''.join(filter(str.islower, map(chr, range(0x2000))))}]"
+#: One word of a name, with inner hyphens and apostrophes but without a possessive s.
+NAME = rf"{CAPITAL}(?:(?:-|['’](?!s\b))?{LETTER})*+"
+BLANK = r"[^\S\r\n]"
+#: What joins the words of a name: blanks, particles, and full stops after initials.
+JOINT = rf"(?:(?<=\b\w)\.{BLANK}*|{BLANK}+)(?:(?:{'|'.join(PARTICLES)}){BLANK}+)*"
+#: A digit of a phone number with what may stand around it.
+DIAL = r"(?:[ ./\u00a0\u202f-]?\(?\d\)?)"
+PHONE = "|".join([
+    # With a country code. Digits that follow are left alone where the number's length or a long last group tells its end.
+    rf"(?:\+|00(?=[ 1-9])) ?(?:[17]\)?{DIAL}{{10}}|3[34]\)?{DIAL}{{9}}|\d{{10,15}}|\d{{1,3}}\)? \(?\d{{2,5}}\)?[ ./-]\d{{7,8}}|\d{{1,3}}\)?[ ]?\(0\){DIAL}{{6,11}}|\d\)?{DIAL}{{8,12}})(?!\d)",
+    r"(?:" + "|".join([
+        r"(?:\(\d{2,5}\)[ .-]?|\d{2,4}[ .-])(?:\d{3}[ .-]\d\d[ .-]\d\d|\d{3,4}[ .-]\d{3,4})",
+        r"\(\d{3}\)[ .-]?\d{7}",
+        rf"(?:\(0\d{{1,4}}\)|0[1-9]\d{{1,3}})[ ./-]\d{{7,8}}",
+        r"0[1-9]\d{7,10}",
+        rf"(?:\(0\d{{1,4}}\)|0[1-9]\d){DIAL}{{6,9}}",
+        r"0[1-9](?P<gap>[ .\u00a0\u202f-])\d\d(?:(?P=gap)\d\d){3}",
+        r"[2-9]\d\d[ .-]?[2-9]\d{6}",
+    ]) + r")(?!\w|[.:-]\d)",
+])
+#: What stays of a phone number: its country code or the zero that stands for it.
+DIAL_CODE = re.compile(
+    r"(?:\+|00) ?(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})(?:\)?[ ]?\(0\))?|\(?0")
 #: A hexadecimal number that can't be taken for a decimal one.
 HEX = re.compile("(?=[0-9]*[a-fA-F])[0-9a-fA-F]+")
+#: Digits that start with a zero are a card number only in groups of four, else a phone number.
 ENTITY = re.compile("|".join([
     r"(?<![\w.+-])(?P<email>[\w.+-]++@(?:[\w-]++\.)++[^\W\d_]{2,})",
     r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]))(?![\w]|\.\d)",
-    r"(?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?![\w]|\.\d)",
-    r"(?<![\w.(+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4})(?![\w]|[.-]\d)",
+    r"(?<![\w.])(?P<card>(?!00[1-9]\d{8,12}(?!\d)|0(?!\d{3}(?:[ -]?\d{4}){2}))\d(?:[ -]?\d){12,18})(?![\w]|\.\d)",
+    rf"(?=[+(\d])(?<![\w+])(?<!\d[.,])(?P<phone>{PHONE})",
     r"""(?i:\b(?:api[_-]?key|access[_-]?key|token|secret|password)["']?\s*[=:]\s*["']?)(?P<secret>[^\s"',;]{8,})""",
     r"(?<!\w)(?P<hex>(?=[0-9a-fA-F]*\d)[0-9a-fA-F]{32,})(?!\w)",
-    rf"\b(?:{'|'.join(TITLES)})\.? (?P<name>{NAME}(?: {NAME})?)",
+    rf"\b(?:(?:{'|'.join(TITLES)})(?:\.\s*|\s+)){{1,4}}+(?P<name>(?:(?:{'|'.join(PARTICLES)}){BLANK}+)*{NAME}(?:{JOINT}(?!(?:{'|'.join(NO_NAMES)})\b){NAME})*)",
 ]))
 
 
@@ -123,6 +159,32 @@ def replaced_secret(value: str, key: bytes) -> str:
             return value
 
 
+def replaced_phone(value: str, key: bytes) -> str:
+    """Another phone number of the same country. Only the digits after the country code
+    count, so a number gets the same ones however it is grouped, with or without the code."""
+    plain = re.sub(r"\d", lambda digit: str(int(digit[0])), value)
+    code = DIAL_CODE.match(plain)
+    kept = code.end() if code else 0
+    digits = re.sub(r"\D", "", value[kept:])
+    new = replaced_by_format(digits, "phone", key)
+    # A leading zero may be a code, so none comes or goes.
+    while (int(new[0]) == 0) != (int(digits[0]) == 0):
+        new = replaced_by_format(new, "phone", key)
+    left = iter(new)
+    return value[:kept] + "".join(next(left) if c.isdecimal() else c for c in value[kept:])
+
+
+def replaced_name(value: str, key: bytes) -> str:
+    """Another name, word by word, so that each word alone gets the same surrogate."""
+    def word(match: re.Match) -> str:
+        part = match[0]
+        if part in PARTICLES or len(part) == 1 and value[match.end():match.end() + 1] in ("'", "’"):
+            return part
+        return replaced_by_format(part, "name", key, frozenset([len(part) - 1] if len(part) > 1 else []))
+
+    return WORDS.sub(word, value)
+
+
 def surrogate(value: str, kind: str, key: bytes) -> str:
     """The replacement of an entity.
 
@@ -148,26 +210,42 @@ def surrogate(value: str, kind: str, key: bytes) -> str:
         new = iter(new + alphabet_of(digits[-1])[(check_digit(new) + off) % 10])
         return "".join(next(new) if c.isdigit() else c for c in value)
     if kind == "phone":
-        code = re.match(r"\+\d+", value)
-        kept = code.end() if code else 0
-        digits = iter(replaced_by_format(re.sub(r"\D", "", value[kept:]), kind, key))
-        return value[:kept] + "".join(next(digits) if c.isdigit() else c for c in value[kept:])
+        return replaced_phone(value, key)
     if kind == "hex":
         return replaced_hex(value, key)
     if kind == "name":
-        return " ".join(replaced_by_format(part, kind, key, frozenset([len(part) - 1])) for part in value.split(" "))
+        return replaced_name(value, key)
     return replaced_secret(value, key)
 
 
+def entities_in(text: str) -> list[tuple[str, int, int]]:
+    """``kind, start, stop`` of each entity in order. Words of a name that follows a title
+    are found wherever else they stand in the text, before it too."""
+    found = [(m.lastgroup, *m.span(m.lastgroup)) for m in ENTITY.finditer(text)]
+    words = {w for kind, start, stop in found if kind == "name" for w in WORDS.findall(text[start:stop])}
+    names = {w.casefold() for w in words if len(w) > 1 and not w[0].islower() and w not in NO_NAMES} - set(PARTICLES)
+    if not names:
+        return found
+    every, end = [], 0
+    for entity in [*found, ("", len(text), len(text))]:
+        for match in WORDS.finditer(text, end, entity[1]):
+            word = match[0].casefold()
+            # The s of a genitive or plural is not part of the name.
+            more = word not in names and word.endswith("s") and word[:-1] in names
+            if (more or word in names) and not match[0][0].islower():
+                every.append(("name", match.start(), match.end() - more))
+        every.append(entity)
+        end = entity[2]
+    return every[:-1]
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int, str]]]:
     """The text with its entities replaced, and ``kind, start, length, surrogate`` of each,
     by code point in the original text. One entity may be written in several cases."""
     parts, found, end = [], [], 0
     originals: dict[tuple[str, str], str] = {}
-    for match in ENTITY.finditer(text):
-        kind = match.lastgroup
-        start, stop = match.span(kind)
-        value = match[kind]
+    for kind, start, stop in entities_in(text):
+        value = text[start:stop]
         new = surrogate(value, kind, key)
         if originals.setdefault((kind, new), value.casefold()) != value.casefold():
             raise ValueError(f"two entities of kind {kind} share a surrogate")
