@@ -2,7 +2,7 @@
 
 Navigation, licence and template lines recur in many documents of a source. Lines
 are compared by the hash of their normalized form, counted once per distinct text,
-removed where they exceed the source's limit, and a document that has too little
+removed where they exceed a fixed limit, and a document that has too little
 left is rejected."""
 
 from __future__ import annotations
@@ -66,18 +66,15 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def frequent_lines(rows: DataFrame, least: int, share: float) -> DataFrame:
-    """``source, line`` of the lines that are in more than ``least`` distinct texts of the
-    source and in more than ``share`` of them. ``rows``: ``source, text_hash, lines``."""
-    texts = stored(rows.groupBy("source", "text_hash").agg(F.any_value("lines").alias("lines")), "line-texts")
-    lines = texts.select("source", F.explode(F.array_distinct("lines.hash")).alias("line")).groupBy("source", "line").count()
-    limits = texts.groupBy(F.col("source").alias("_source")).agg((F.count(F.lit(1)) * share).alias("limit"))
-    return (lines.where(F.col("count") > least)
-            .join(limits, F.col("source").eqNullSafe(F.col("_source"))).where("count > limit").select("source", "line"))
+def frequent_lines(rows: DataFrame, most: int) -> DataFrame:
+    """``source, line`` of the lines that are in more than ``most`` distinct texts of the
+    source, however large it is. ``rows``: ``source, text_hash, lines``."""
+    texts = rows.groupBy("source", "text_hash").agg(F.any_value("lines").alias("lines"))
+    lines = texts.select("source", F.explode(F.array_distinct("lines.hash")).alias("line"))
+    return lines.groupBy("source", "line").count().where(F.col("count") > most).select("source", "line")
 
 
-def judge_documents(docs: DataFrame, least: int = 10, share: float = 0.001, words_left: int = 20,
-                    share_left: float = 0.2) -> DataFrame:
+def judge_documents(docs: DataFrame, most: int = 10, words_left: int = 20, share_left: float = 0.2) -> DataFrame:
     """One row per document: ``doc_id``, its measures, ``base_failed``, ``removed`` (hashes of
     its lines above the limit), ``words_left`` and ``kept``.
 
@@ -90,7 +87,7 @@ def judge_documents(docs: DataFrame, least: int = 10, share: float = 0.001, word
     rows = stored(docs.select(
         "doc_id", "source", F.monotonically_increasing_id().alias("row"), F.xxhash64(text).alias("text_hash"),
         lines.alias("lines"), *[value.cast("long").alias(name) for name, value in measures(text).items()]), "line-rows")
-    often = stored(frequent_lines(rows, least, share), "frequent-lines").withColumnRenamed("source", "_source")
+    often = stored(frequent_lines(rows, most), "frequent-lines").withColumnRenamed("source", "_source")
     each = rows.select("row", "source", F.explode("lines").alias("line")).select("row", "source", "line.*")
     removed = (each.join(often, F.col("source").eqNullSafe(F.col("_source")) & (F.col("hash") == F.col("line")))
                .groupBy("row").agg(F.collect_set("hash").alias("removed"), F.sum("words").alias("removed_words")))
