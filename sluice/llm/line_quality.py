@@ -3,7 +3,8 @@
 Navigation, licence and template lines recur in many documents of a source. Lines
 are compared by the hash of their normalized form, counted once per distinct text,
 removed where they exceed a fixed limit, and a document that has too little
-left is rejected."""
+left is rejected. Exact copies count once because a clean text that was copied
+often would otherwise be rejected with all its copies."""
 
 from __future__ import annotations
 
