@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import line_quality, mixing, packing, shards, simhash, surrogates, url_rules
+from sluice.llm import filter_audit, line_quality, mixing, packing, shards, simhash, surrogates, url_rules, vector_search
 from sluice.llm.common import read
 from sluice.llm.digest_index import DigestIndex
 from sluice.llm.language import LanguageModel
+from sluice.llm.periodic_runs import periodic_runs
 from sluice.llm.severity import SeverityModel
 from sluice.session import fresh_dir
 
@@ -109,3 +110,32 @@ def private_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text with personal data and secrets replaced, and where they stood."""
     docs = read(spark, folder, "documents")
     return docs.select("doc_id", surrogates.replaced(F.col("text"), SURROGATE_KEY).alias("found")).select("doc_id", "found.*")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of word-for-word repetitions, its longest one, and digests of
+    all of them and of the text without them."""
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), -r.start, -r.period)))
+    longest = longest.alias("longest")
+    lines = F.transform("runs", lambda r: F.concat(r.start, F.lit(","), r.length, F.lit(","), r.period, F.lit("\n")))
+    out = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest,
+                       F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    length, start, period = (F.col("longest").getField(name) for name in ("length", "col2", "col3"))
+    return out.select("doc_id", "n_runs", (-start).alias("start"), length.alias("length"), (-period).alias("period"),
+                      F.floor(1000 * length / -period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes at each place in each order, by source."""
+    failed = filter_audit.failed_filters(read(spark, folder, "documents"))
+    return filter_audit.audit_orders(failed, read(spark, folder, "labels"))
+
+
+def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 best matches of every 50th vector among all others, in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    vectors = read(spark, folder, "embeddings").where(finite).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    return vector_search.top_matches(vectors.where("id % 50 = 0"), vectors, 5).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
