@@ -2,9 +2,9 @@
 
 Each word of the corpus has one column number. Words are numbered in two steps. First
 each shard of documents numbers its own words, where the texts lie. Then the shards' word
-lists, each word once a shard, meet in a global dictionary, and each shard's numbers are
-exchanged for global ones. So no single word, however frequent, makes a hot group, no
-dictionary has to fit in memory, and texts never move."""
+lists, each word once a shard, are parted by hash, ranked within their part, and each shard's
+numbers are exchanged for global ones. So no single word, however frequent, makes a hot group,
+no dictionary has to fit in memory, and texts never move."""
 
 from __future__ import annotations
 
@@ -14,13 +14,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.llm.common import numbered, stored
+from sluice.llm.common import stored
+from sluice.session import shuffle_partitions
 
-SHARD_ENTRIES = 1_000_000
+SHARD_ENTRIES = 2_000_000
 
 
 def local_shards(docs: DataFrame, text: str) -> DataFrame:
@@ -29,21 +30,29 @@ def local_shards(docs: DataFrame, text: str) -> DataFrame:
     labels = [c for c in docs.columns if c != text]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, starts, terms, counts, words = [], [0], [], [], {}
+
+        def shard() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([
+                pa.ListArray.from_arrays([0, len(starts) - 1], pa.concat_arrays(rows)), pa.array([starts], pa.list_(pa.int64())),
+                pa.array([np.concatenate(terms).tobytes()]), pa.array([np.concatenate(counts).tobytes()]),
+                pa.array([[w.decode() for w in words]], pa.list_(pa.string()))],
+                ["rows", "starts", "terms", "counts", "words"])
+
         for batch in batches:
-            rows = pa.StructArray.from_arrays([batch[c] for c in labels], labels)
-            first, starts, terms, counts, words = 0, [0], [], [], {}
+            held, first = pa.StructArray.from_arrays([batch[c] for c in labels], labels), 0
             for i, value in enumerate(batch[text].cast(pa.binary()), 1):
                 found = Counter((value.as_py() or b"").split())
                 terms.append(np.fromiter((words.setdefault(w, len(words)) for w in found), np.uint32, len(found)))
                 counts.append(np.fromiter(found.values(), np.uint32, len(found)))
                 starts.append(starts[-1] + len(found))
-                if starts[-1] >= SHARD_ENTRIES or i == len(batch):
-                    yield pa.RecordBatch.from_arrays([
-                        pa.ListArray.from_arrays([0, i - first], rows[first:i]), pa.array([starts], pa.list_(pa.int64())),
-                        pa.array([np.concatenate(terms).tobytes()]), pa.array([np.concatenate(counts).tobytes()]),
-                        pa.array([[w.decode() for w in words]], pa.list_(pa.string()))],
-                        ["rows", "starts", "terms", "counts", "words"])
-                    first, starts, terms, counts, words = i, [0], [], [], {}
+                if starts[-1] >= SHARD_ENTRIES:
+                    rows.append(held[first:i])
+                    yield shard()
+                    first, rows, starts, terms, counts, words = i, [], [0], [], [], {}
+            rows.append(held[first:])
+        if len(starts) > 1:
+            yield shard()
 
     schema = T.StructType([
         T.StructField("rows", T.ArrayType(docs.select(*labels).schema)), T.StructField("starts", T.ArrayType(T.LongType())),
@@ -56,17 +65,19 @@ class TermMatrix:
     """The matrix of ``docs``, whose column ``text`` has the texts and whose other columns label
     the rows. Words are what ASCII white space parts; a null text has none.
 
-    ``dictionary`` is ``word, column``, numbered from 0 without gaps. ``shards`` is a stored table of
-    ``rows`` (labels), ``starts`` (row i's entries go from ``starts[i]`` up to ``starts[i + 1]``),
-    ``columns`` (little-endian unsigned 64-bit numbers) and ``counts`` (32-bit)."""
+    ``dictionary`` is ``word, column``. ``shards`` is a stored table of ``rows`` (labels), ``starts`` (row i's
+    entries go from ``starts[i]`` up to ``starts[i + 1]``), ``columns`` (little-endian unsigned 64-bit
+    numbers) and ``counts`` (32-bit). Column numbers are unique; as parts differ in size, a few stay unused."""
 
     def __init__(self, docs: DataFrame, text: str = "text"):
+        parts = shuffle_partitions(docs.sparkSession)
         local = stored(local_shards(docs, text).withColumn("shard", F.monotonically_increasing_id()), "term-shards")
         uses = local.select("shard", F.posexplode("words").alias("term", "word"))
-        words = uses.select("word").distinct().withColumn("all", F.lit(0))
-        self.dictionary = stored(numbered(words, "all", "column").select("word", "column"), "term-dictionary")
-        columns = uses.join(self.dictionary, "word").groupBy("shard").agg(
-            F.array_sort(F.collect_list(F.struct("term", "column"))).alias("words"))
+        uses = uses.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts)))
+        rank = F.dense_rank().over(Window.partitionBy("part").orderBy("word"))
+        uses = uses.withColumn("column", (rank.cast("long") - 1) * parts + F.col("part"))
+        self.dictionary = uses.select("word", "column").distinct()
+        columns = uses.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("term", "column"))).alias("words"))
         self.shards = stored(local.drop("words").join(columns, "shard", "left").select(
             "rows", "starts", _exchanged("terms", "words.column").alias("columns"), "counts"), "term-matrix")
 
