@@ -14,14 +14,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.llm.common import stored
 from sluice.session import shuffle_partitions
 
-SHARD_ENTRIES = 2_000_000
+SHARD_ENTRIES = 8_000_000
 
 
 def local_shards(docs: DataFrame, text: str) -> DataFrame:
@@ -65,21 +65,35 @@ class TermMatrix:
     """The matrix of ``docs``, whose column ``text`` has the texts and whose other columns label
     the rows. Words are what ASCII white space parts; a null text has none.
 
-    ``dictionary`` is ``word, column``. ``shards`` is a stored table of ``rows`` (labels), ``starts`` (row i's
-    entries go from ``starts[i]`` up to ``starts[i + 1]``), ``columns`` (little-endian unsigned 64-bit
-    numbers) and ``counts`` (32-bit). Column numbers are unique; as parts differ in size, a few stay unused."""
+    ``shards`` is a stored table of ``shard``, ``rows`` (labels), ``starts`` (row i's entries go from ``starts[i]`` up
+    to ``starts[i + 1]``), ``terms`` and ``counts`` (little-endian unsigned 32-bit), and ``words``. A term is a
+    place in the shard's ``words``, and in its ``columns`` in the stored table ``columns``, which has the global
+    numbers. These are unique; as parts of the dictionary differ in size, a few stay unused."""
 
     def __init__(self, docs: DataFrame, text: str = "text"):
         parts = shuffle_partitions(docs.sparkSession)
-        local = stored(local_shards(docs, text).withColumn("shard", F.monotonically_increasing_id()), "term-shards")
-        uses = local.select("shard", F.posexplode("words").alias("term", "word"))
+        self.shards = stored(local_shards(docs, text).withColumn("shard", F.monotonically_increasing_id()), "term-shards")
+        uses = self.shards.select("shard", F.posexplode("words").alias("term", "word"))
         uses = uses.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts)))
         rank = F.dense_rank().over(Window.partitionBy("part").orderBy("word"))
         uses = uses.withColumn("column", (rank.cast("long") - 1) * parts + F.col("part"))
-        self.dictionary = uses.select("word", "column").distinct()
-        columns = uses.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("term", "column"))).alias("words"))
-        self.shards = stored(local.drop("words").join(columns, "shard", "left").select(
-            "rows", "starts", _exchanged("terms", "words.column").alias("columns"), "counts"), "term-matrix")
+        pairs = F.array_sort(F.collect_list(F.struct("term", "column")))
+        self.columns = stored(uses.groupBy("shard").agg(pairs.alias("pairs")).select("shard", F.col("pairs.column").alias("columns")), "term-columns")
+
+    def dictionary(self) -> DataFrame:
+        """``word, column`` for each word of the corpus."""
+        pairs = F.explode(F.arrays_zip("words", "columns")).alias("pair")
+        return self.shards.select("shard", "words").join(self.columns, "shard").select(pairs).select(
+            F.col("pair.words").alias("word"), F.col("pair.columns").alias("column")).distinct()
+
+    def encoded(self) -> DataFrame:
+        """``rows, starts, columns, counts``: the shards with global numbers (unsigned 64-bit) in place of their own."""
+        def exchange(terms: pd.Series, columns: pd.Series) -> pd.Series:
+            return pd.Series([b"" if c is None else c[np.frombuffer(t, np.uint32)].astype(np.uint64).tobytes()
+                              for t, c in zip(terms, columns)])
+
+        return self.shards.drop("words").join(self.columns, "shard", "left").select(
+            "rows", "starts", F.pandas_udf(exchange, "binary")("terms", "columns").alias("columns"), "counts")
 
     def row_sums(self) -> DataFrame:
         """The rows' labels with ``n_words``, a row's sum, and ``n_distinct``, its number of nonzero entries."""
@@ -90,12 +104,3 @@ class TermMatrix:
         held = F.zip_with(F.slice("starts", 2, F.size("rows")), F.slice("starts", 1, F.size("rows")), lambda end, start: end - start)
         rows = F.arrays_zip("rows", F.pandas_udf(sums, "array<long>")("starts", "counts").alias("n_words"), held.alias("n_distinct"))
         return self.shards.select(F.explode(rows).alias("row")).select("row.rows.*", "row.n_words", "row.n_distinct")
-
-
-def _exchanged(terms: str, columns: str) -> Column:
-    """Global column numbers in place of a shard's own word numbers."""
-    def exchange(terms: pd.Series, columns: pd.Series) -> pd.Series:
-        return pd.Series([b"" if c is None else c[np.frombuffer(t, np.uint32)].astype(np.uint64).tobytes()
-                          for t, c in zip(terms, columns)])
-
-    return F.pandas_udf(exchange, "binary")(terms, columns)
