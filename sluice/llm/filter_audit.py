@@ -32,6 +32,7 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     rows = stored(TermMatrix(labelled).row_sums().select(
         "doc_id", "source", "digest", _bits(words < 50, 100 * distinct < 65 * words, F.col("c"), F.col("d")).alias("fails")), "filter-flags")
     first = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = stored(first, "filter-copies")  # Lets the planner split a text with very many copies.
     copy = F.coalesce((F.col("doc_id") > F.col("first")) | (F.col("doc_id").isNull() & F.col("first").isNotNull()), F.lit(False))
     return rows.join(first, "digest", "left").select("doc_id", "source", (F.col("fails") + 16 * copy.cast("int")).alias("fails"))
 
