@@ -12,6 +12,6 @@ from pyspark.sql import functions as F
 
 def line_tokens(value: Column) -> Column:
     """Array of the line's tokens, empty ones included."""
-    stripped = F.regexp_replace(value, r" +\z", "")
+    stripped = F.rtrim(value)
     return (F.when((stripped == "") & (value != ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))

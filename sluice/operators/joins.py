@@ -35,10 +35,11 @@ def window_join(left: DataFrame, right: DataFrame, size_s: int = 5) -> DataFrame
                     "left_seq", "right_seq", "left_ts", "right_ts")
 
 
-def interval_pairs(left: DataFrame, right: DataFrame, lower_s: int = -2, upper_s: int = 2) -> DataFrame:
+def interval_pairs(left: DataFrame, right: DataFrame, lower_s: int = -2, upper_s: int = 2,
+                   carried: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of one key with ``left.ts + lower <= right.ts <= left.ts + upper``.
 
-    Both inputs carry ``key, seq, ts``. Time is cut into buckets as wide as the
+    Both inputs carry ``key, seq, ts``; ``carried`` names more columns of the right one. Time is cut into buckets as wide as the
     interval; a left row is copied to the (at most two) buckets its interval
     touches and each right row sits in one, so every pair meets exactly once
     in an equi-join on (key, bucket) and a hot key spreads over its buckets."""
@@ -48,10 +49,10 @@ def interval_pairs(left: DataFrame, right: DataFrame, lower_s: int = -2, upper_s
     l = left.select("key", F.col("seq").alias("left_seq"), F.col("ts").alias("left_ts"),
                     F.explode(F.sequence(first, last)).alias("_b"))
     r = right.select("key", F.col("seq").alias("right_seq"), F.col("ts").alias("right_ts"),
-                     F.floor(F.col("ts") / width).cast("long").alias("_b"))
+                     F.floor(F.col("ts") / width).cast("long").alias("_b"), *carried)
     j = l.join(r, ["key", "_b"], "inner").where(
         (F.col("right_ts") >= F.col("left_ts") + lower_s) & (F.col("right_ts") <= F.col("left_ts") + upper_s))
-    return j.select("key", "left_seq", "right_seq", "left_ts", "right_ts")
+    return j.select("key", "left_seq", "right_seq", "left_ts", "right_ts", *carried)
 
 
 def interval_join(left: DataFrame, right: DataFrame, lower_s: int = -2, upper_s: int = 2) -> DataFrame:
@@ -78,22 +79,33 @@ def request_answers(requests: DataFrame, answers: DataFrame, timeout_s: int = 5)
         (F.col("_best.right_ts") - F.col("ts")).alias("wait_s"), F.col("_best").isNotNull().alias("answered"))
 
 
-def with_joint_lateness(left: DataFrame, right: DataFrame, left_delay_s: int = 2, right_delay_s: int = 3,
-                        n_buckets: int | None = None) -> DataFrame:
-    """``side, seq, key, ts, late``: the distinct rows of both sides (0: left, 1: right), and
-    whether each arrived behind the joint watermark.
+def merged_ticks(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``side, seq, key, ts, ref, ingest_time`` of both sides (0: left, 1: right)."""
+    cols = ["seq", "key", "ts", "ref", "ingest_time"]
+    return left.select(F.lit(0).alias("side"), *cols).unionByName(right.select(F.lit(1).alias("side"), *cols))
+
+
+def with_joint_mark(both: DataFrame, left_delay_s: int = 2, right_delay_s: int = 3, n_buckets: int | None = None,
+                    earlier: tuple[int | None, int | None] = (None, None)) -> DataFrame:
+    """The distinct rows of :func:`merged_ticks` with the joint watermark ``mark`` that each met.
 
     Both sides are merged by ``ingest_time``, left before right, then ``seq``. Each side's
-    watermark is its largest ``ts`` so far minus its delay. Once both sides have a row, a
-    row older than the smaller watermark is late."""
-    cols = ["seq", "key", "ts", "ingest_time"]
-    both = left.select(F.lit(0).alias("side"), *cols).unionByName(right.select(F.lit(1).alias("side"), *cols))
-    marked = with_prior_max(
-        both, {"_lmax": F.when(F.col("side") == 0, F.col("ts")), "_rmax": F.when(F.col("side") == 1, F.col("ts"))},
-        F.unix_micros("ingest_time"), ["ingest_time", "side", "seq"], dedupe_on=["side", "seq"], n_buckets=n_buckets)
-    mark = F.least(F.col("_lmax") - left_delay_s, F.col("_rmax") - right_delay_s)
-    late = F.col("_lmax").isNotNull() & F.col("_rmax").isNotNull() & (F.col("ts") < mark)
-    return marked.select("side", "seq", "key", "ts", late.alias("late"))
+    watermark is its largest ``ts`` so far minus its delay; the joint one is the smaller, and null
+    until both sides have a row. ``earlier``: the largest ``ts`` of each side before all of these rows."""
+    largest = [F.when(F.col("side") == side, F.col("ts")) for side in (0, 1)]
+    marked = with_prior_max(both, {"_lmax": largest[0], "_rmax": largest[1]}, F.unix_micros("ingest_time"),
+                            ["ingest_time", "side", "seq"], dedupe_on=["side", "seq"], n_buckets=n_buckets)
+    lmax, rmax = (F.greatest(c, F.lit(e).cast("long")) for c, e in zip(("_lmax", "_rmax"), earlier))
+    mark = F.when(lmax.isNotNull() & rmax.isNotNull(), F.least(lmax - left_delay_s, rmax - right_delay_s))
+    return marked.withColumn("mark", mark).drop("_lmax", "_rmax")
+
+
+def with_joint_lateness(left: DataFrame, right: DataFrame, left_delay_s: int = 2, right_delay_s: int = 3,
+                        n_buckets: int | None = None) -> DataFrame:
+    """``side, seq, key, ts, late``: the distinct rows of both sides, and whether each is older
+    than the joint watermark that it met."""
+    marked = with_joint_mark(merged_ticks(left, right), left_delay_s, right_delay_s, n_buckets)
+    return marked.select("side", "seq", "key", "ts", F.coalesce(F.col("ts") < F.col("mark"), F.lit(False)).alias("late"))
 
 
 def interval_join_with_late(marked: DataFrame, lower_s: int = -2, upper_s: int = 2) -> DataFrame:

@@ -79,10 +79,12 @@ def watermark_window_report(readings: DataFrame, size_s: int = 10, delay_s: int
 
 
 def classify_lateness(readings: DataFrame, size_s: int = 10, delay_s: int = 3, grace_s: int = 2,
-                      n_buckets: int | None = None) -> DataFrame:
+                      n_buckets: int | None = None, earlier: int | None = None) -> DataFrame:
     """Distinct readings tagged ``on_time``, ``late`` (accepted within the
-    grace period) or ``too_late``, with their window bounds in seconds."""
-    m = _windowed(arrival_marks(readings, n_buckets), size_s, delay_s)
+    grace period) or ``too_late``, with their window bounds in seconds.
+    ``earlier`` is the largest event time that arrived before all of them, if any."""
+    m = arrival_marks(readings, n_buckets)
+    m = _windowed(m.withColumn("prior_max_ts", F.greatest("prior_max_ts", F.lit(earlier).cast("long"))), size_s, delay_s)
     mark = F.col("_mark")
     cls = (F.when(mark.isNull() | (mark < F.col("_wend")), F.lit("on_time"))
             .when(mark < F.col("_wend") + grace_s, F.lit("late"))
@@ -108,26 +110,26 @@ def window_revisions(readings: DataFrame, size_s: int = 10, delay_s: int = 3, gr
     each late reading accepted within the grace period. All on-time readings of
     a window arrive before its first late one, because the watermark never
     goes back."""
-    c = classify_lateness(readings, size_s, delay_s, grace_s, n_buckets)
-    on_time = (c.where(F.col("lateness") == "on_time")
-                .groupBy("id", "_wstart")
-                .agg(F.count(F.lit(1)).alias("_n0"), F.sort_array(F.collect_list("seq")).alias("_seqs0")))
+    fired = window_firings(classify_lateness(readings, size_s, delay_s, grace_s, n_buckets))
+    return fired.select("id", F.timestamp_seconds("_wstart").alias("window_start"),
+                        F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"), "revision", "n", "seqs")
+
+
+def window_firings(classified: DataFrame) -> DataFrame:
+    """``id, _wstart, revision, n, seqs, late_seq`` for each firing of the windows in the result of
+    :func:`classify_lateness`. ``late_seq`` is the late reading that caused it, null for a first firing."""
+    on_time = (classified.where(F.col("lateness") == "on_time").groupBy("id", "_wstart")
+               .agg(F.count(F.lit(1)).alias("_n0"), F.sort_array(F.collect_list("seq")).alias("_seqs0")))
     w = Window.partitionBy("id", "_wstart").orderBy("seq")
-    late = (c.where(F.col("lateness") == "late")
-             .withColumn("_k", F.row_number().over(w))
-             .withColumn("_cum", F.collect_list("seq").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    revised = (late.join(on_time, ["id", "_wstart"], "left")
-                   .select("id", "_wstart",
-                           (F.col("_k") - 1 + F.when(F.col("_n0").isNotNull(), 1).otherwise(0)).alias("revision"),
-                           (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("_k")).alias("n"),
-                           F.array_sort(F.concat(F.coalesce(F.col("_seqs0"), F.array().cast("array<bigint>")),
-                                                 F.col("_cum"))).alias("seqs")))
-    first = on_time.select("id", "_wstart", F.lit(0).alias("revision"), F.col("_n0").alias("n"),
-                           F.col("_seqs0").alias("seqs"))
-    out = first.unionByName(revised)
-    return out.select("id", F.timestamp_seconds("_wstart").alias("window_start"),
-                      F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"),
-                      F.col("revision").cast("int").alias("revision"), F.col("n").cast("long").alias("n"), "seqs")
+    late = (classified.where(F.col("lateness") == "late")
+            .withColumn("_k", F.row_number().over(w))
+            .withColumn("_cum", F.collect_list("seq").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    every = F.concat(F.coalesce("_seqs0", F.array().cast("array<bigint>")), "_cum")
+    revised = late.join(on_time, ["id", "_wstart"], "left").select(
+        "id", "_wstart", (F.col("_k") - F.col("_n0").isNull().cast("int")).alias("revision"),
+        (F.coalesce("_n0", F.lit(0)) + F.col("_k")).alias("n"), F.array_sort(every).alias("seqs"), F.col("seq").alias("late_seq"))
+    return on_time.select("id", "_wstart", F.lit(0).alias("revision"), F.col("_n0").alias("n"), F.col("_seqs0").alias("seqs"),
+                          F.lit(None).cast("long").alias("late_seq")).unionByName(revised)
 
 
 def window_corrections(readings: DataFrame, size_s: int = 10, delay_s: int = 3,

@@ -15,9 +15,10 @@ from sluice.operators.prefix import (BUCKET, add_order_buckets, attach_carry, cl
 
 
 def merge_intervals(df: DataFrame, key: str, start: Column, end: Column,
-                    dedupe_on: str | None = "seq", n_buckets: int | None = None) -> DataFrame:
-    """``<key>, session_start, session_end, n`` for the merged intervals of each key."""
-    r = df.select(key, *( [dedupe_on] if dedupe_on else []),
+                    dedupe_on: str | None = "seq", n_buckets: int | None = None, count: Column | None = None) -> DataFrame:
+    """``<key>, session_start, session_end, n`` for the merged intervals of each key. ``n`` is
+    the sum of ``count``, the number of rows that one stands for (default: 1)."""
+    r = df.select(key, *( [dedupe_on] if dedupe_on else []), (F.lit(1) if count is None else count).cast("long").alias("_n"),
                   F.unix_micros(start).alias("_s"), F.unix_micros(end).alias("_e"))
     b = clustered(add_order_buckets(r, F.col("_s"), n_buckets), [key])
     if dedupe_on:
@@ -39,7 +40,7 @@ def merge_intervals(df: DataFrame, key: str, start: Column, end: Column,
     start_carry = starts.select(key, BUCKET, F.max("_bstart").over(earlier_buckets(keys)).alias("_cstart"))
     y = attach_carry(x.drop("_cend"), start_carry, keys)
     y = y.withColumn("_session", F.coalesce(F.col("_lstart"), F.col("_cstart")))
-    g = y.groupBy(key, "_session").agg(F.max("_e").alias("_end"), F.count(F.lit(1)).alias("n"))
+    g = y.groupBy(key, "_session").agg(F.max("_e").alias("_end"), F.sum("_n").alias("n"))
     return g.select(key, F.timestamp_micros("_session").alias("session_start"),
                     F.timestamp_micros("_end").alias("session_end"), "n")
 

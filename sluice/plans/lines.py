@@ -12,8 +12,10 @@ from sluice.plans.common import table
 from sluice.sources.broker import decode_values
 
 
-def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_reading_lines(table(spark, folder, "reading_lines")).select("line_id", "valid", "id", "ts", "vc")
+def parse_readings(spark: SparkSession, folder: str, on_error: str = "mark") -> DataFrame:
+    """Landing lines as readings, each marked valid or not. With ``on_error="fail"`` the job
+    fails on an invalid line instead."""
+    return parse_reading_lines(table(spark, folder, "reading_lines"), on_error).select("line_id", "valid", "id", "ts", "vc")
 
 
 # DuckDB: the reading-line rule over distinct lines.

@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import parse_reading_fields
@@ -21,7 +21,7 @@ from sluice.plans.lines import PARSED_LINES
 from sluice.session import configure, fresh_dir
 from sluice.sources.broker import is_text, keyed_records, text_of, topic_batch_writer, topic_stream, unkeyed_records
 from sluice.sources.generators import random_word_line
-from sluice.sources.sinks import hourly_text_writer, jdbc_append, read_hourly_text, store_batch, write_once
+from sluice.sources.sinks import hourly_text_writer, jdbc_append, make_folder, read_hourly_text, store_batch, write_once
 from sluice.sources.tables import stream_table
 from sluice.streaming import jobs as J
 from sluice.streaming import traces
@@ -35,9 +35,9 @@ def _stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger:
 def _records(spark: SparkSession, folder: str, topic: str, servers: str | None, max_files: int | None) -> DataFrame:
     """One topic's records, from a broker or, without ``servers``, from its stored copy."""
     if not servers:
-        return J.broker_readings(_stream(spark, folder, "broker_records", max_files), topic)
+        return _stream(spark, folder, "broker_records", max_files).where(F.col("topic") == topic)
     configure(spark)
-    return J.broker_readings(topic_stream(spark, servers, topic), topic)
+    return topic_stream(spark, servers, topic)
 
 
 def _append(spark: SparkSession, output: str | None, df: DataFrame, label: str, **options) -> DataFrame:
@@ -122,14 +122,6 @@ def streaming_event_deadlines(spark: SparkSession, folder: str,
     return _append(spark, output, J.event_deadline_stream(_stream(spark, folder, "readings", max_files_per_trigger)), "deadlines-stream")
 
 
-def streaming_window_revisions(spark: SparkSession, folder: str,
-        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
-    """Each update of a sensor's window while it is open, grace included; the
-    last update per window is its final contents."""
-    return _updates(spark, output, J.window_revisions_stream(_stream(spark, folder, "readings", max_files_per_trigger)), "revisions-stream",
-                    ["id", "window_start"])
-
-
 # ---- windows and aggregates -------------------------------------------------------
 
 def streaming_window_sum(spark: SparkSession, folder: str,
@@ -208,7 +200,7 @@ def streaming_word_count(spark: SparkSession, folder: str,
 
 def broker_word_count(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                       output: str | None = None, servers: str | None = None, topic: str = "word-lines") -> DataFrame:
-    records = _records(spark, folder, topic, servers, max_files_per_trigger)
+    records = J.topic_records(_records(spark, folder, topic, servers, max_files_per_trigger), topic)
     lines = records.where(F.col("value").isNotNull()).select(text_of(F.col("value")).alias("value"))
     return _updates(spark, output, J.word_count_stream(lines), "broker-words", ["word"])
 
@@ -236,8 +228,14 @@ def readings_ingest_with_quarantine(spark: SparkSession, folder: str,
     return spark.read.parquet(f"{base}/readings").select("line_id", "id", "ts", "vc", "ingest_time")
 
 
-BROKER_READINGS = ("partition int, offset long, timestamp timestamp, key string, id string, ts long, vc int, "
-                   "sent_key binary, value binary, batch_id long")
+def _reading_fields() -> dict[str, Column]:
+    """What a record's value says, or why it says nothing."""
+    f = parse_reading_fields(text_of(F.col("value")))
+    reason = F.when(F.col("value").isNull(), F.lit("null value")).when(~is_text(F.col("value")), F.lit("not UTF-8"))
+    return {"id": f["id"], "ts": f["ts"], "vc": f["vc"], "reason": reason.otherwise(f["reason"])}
+
+
+BROKER_READINGS = "partition int, key binary, value binary, offset long, timestamp timestamp, id string, ts long, vc int"
 
 
 def broker_readings_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
@@ -246,42 +244,32 @@ def broker_readings_ingest(spark: SparkSession, folder: str, max_files_per_trigg
     """Sensor records parsed into readings, producer retries dropped, bad
     values quarantined with their partition, offset and reason.
 
-    Of records with the same partition, key and value the smallest offset stays. Each
-    micro-batch is compared with all readings stored by earlier ones, so a retry is
-    recognised however late it comes."""
+    Of records with the same partition, key and value the smallest offset stays, however
+    late it comes. Streaming state remembers it, so no micro-batch reads earlier ones."""
     base = output or fresh_dir(spark, "broker-ingest")
     records = _records(spark, folder, topic, servers, max_files_per_trigger)
-    same = ["partition", "sent_key", "value"]
+    first = J.first_sent(records, _reading_fields()["reason"].isNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        f = parse_reading_fields(text_of(F.col("value")))
-        reason = (F.when(F.col("value").isNull(), F.lit("null value"))
-                  .when(~is_text(F.col("value")), F.lit("not UTF-8")).otherwise(f["reason"]))
-        parsed = batch.select("partition", "offset", "timestamp", text_of(F.col("key")).alias("key"),
-                              *[f[c].alias(c) for c in ("id", "ts", "vc")], F.col("key").alias("sent_key"), "value",
-                              reason.alias("reason"))
+        parsed = batch.select("*", *[c.alias(name) for name, c in _reading_fields().items()])
         parsed.persist()
         try:
-            rest = [c for c in parsed.columns if c not in (*same, "reason", "offset")]
-            valid = parsed.where("reason is null").groupBy(*same).agg(F.min(F.struct("offset", *rest)).alias("r")).select(*same, "r.*")
-            if batch_id:
-                old = spark.read.schema(BROKER_READINGS).parquet(f"{base}/readings").where(F.col("batch_id") < batch_id)
-                old = old.select(*[F.col(c).alias(f"_{c}") for c in same])
-                valid = valid.join(old, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same], "left_anti")
-            store_batch(valid, f"{base}/readings", batch_id)
+            store_batch(parsed.where("reason is null").drop("reason"), f"{base}/readings", batch_id)
             store_batch(parsed.where("reason is not null").select("partition", "offset", "reason"), f"{base}/quarantine", batch_id)
         finally:
             parsed.unpersist()
 
-    J.await_done(J.start_batches(records, handle, f"{base}/checkpoint"))
-    return spark.read.schema(BROKER_READINGS).parquet(f"{base}/readings").select(
-        "partition", "offset", "timestamp", "key", "id", "ts", "vc")
+    J.await_done(J.start_batches(first, handle, f"{base}/checkpoint", output_mode="update"))
+    stored = spark.read.schema(BROKER_READINGS).parquet(f"{base}/readings")
+    rest = F.min(F.struct("offset", "timestamp", "id", "ts", "vc")).alias("r")
+    return stored.groupBy("partition", "key", "value").agg(rest).select(
+        "partition", "r.offset", "r.timestamp", text_of(F.col("key")).alias("key"), "r.id", "r.ts", "r.vc")
 
 
 def broker_source_decode(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                          output: str | None = None, servers: str | None = None,
                          topic: str = "sensor-readings") -> DataFrame:
-    records = _records(spark, folder, topic, servers, max_files_per_trigger)
+    records = J.topic_records(_records(spark, folder, topic, servers, max_files_per_trigger), topic)
     decoded = records.select("partition", "offset", "timestamp", text_of(F.col("value")).alias("value_text"))
     return _append(spark, output, decoded, "broker-decode")
 
@@ -318,7 +306,9 @@ def _newest_version(spark: SparkSession, table: str, below: int | None = None) -
     """Rows of the newest committed version of a versioned table (below ``below``)."""
     try:
         versions = spark.read.parquet(table)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if below is not None:
         versions = versions.where(F.col("version") < below)
@@ -334,6 +324,7 @@ def reading_lines_to_hourly_files(spark: SparkSession, folder: str, max_files_pe
     hour of arrival (UTC), in files of about ``file_bytes``. Returns what the folders hold."""
     base = output or fresh_dir(spark, "hourly-files")
     lines = J.distinct_lines(_stream(spark, folder, "reading_lines", max_files_per_trigger))
+    make_folder(spark, f"{base}/files")
     J.await_done(J.start_batches(lines, hourly_text_writer(f"{base}/files", f"{base}/staging", file_bytes), f"{base}/checkpoint"))
     return read_hourly_text(spark, f"{base}/files")
 

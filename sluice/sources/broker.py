@@ -47,21 +47,20 @@ def topic_stream(spark: SparkSession, servers: str, topic: str, group_prefix: st
 
 def unkeyed_records(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
     """``line_id, key, value``: each line as a record value with no key, with a
-    stable row id that consumers deduplicate on."""
-    return lines.dropDuplicates([id_col]).select(
+    stable row id that consumers deduplicate on. ``lines`` has no copies."""
+    return lines.select(
         id_col, F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"))
 
 
 def keyed_records(lines: DataFrame, id_col: str = "line_id") -> tuple[DataFrame, DataFrame]:
     """``(records, rejects)``: records keyed by the text before the first
     comma (the whole line when it has none), valued by the whole line. Lines
-    made only of commas have no key and go to the rejects."""
-    l = lines.dropDuplicates([id_col])
+    made only of commas have no key and go to the rejects. ``lines`` has no copies."""
     commas_only = F.col("value").rlike(r"\A,+\z")
-    records = l.where(~commas_only).select(
+    records = lines.where(~commas_only).select(
         id_col, F.encode(F.substring_index("value", ",", 1), "UTF-8").alias("key"),
         F.encode("value", "UTF-8").alias("value"))
-    rejects = l.where(commas_only).select(id_col, "value")
+    rejects = lines.where(commas_only).select(id_col, "value")
     return records, rejects
 
 

@@ -93,6 +93,12 @@ def hourly_text_writer(path: str, staging: str, file_bytes: int = 1 << 20,
     return handle
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path``, unless it is there already."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def read_hourly_text(spark: SparkSession, path: str) -> DataFrame:
     """``bucket, value``: the folder and text of each line in hourly text folders."""
     name = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
@@ -106,7 +112,8 @@ def jdbc_append(df: DataFrame, url: str, table: str, batch_rows: int = 100,
     statement batch. A missing table is made with the names of ``df``.
 
     A failed append is tried again up to ``retries`` times, and Spark repeats
-    failed tasks, so rows may be written twice: delivery is at least once."""
+    failed tasks, so rows may be written twice: delivery is at least once, as is logged."""
+    logging.getLogger("sluice").warning("appending to %s: each row arrives at least once", table)
     try:
         df = df.toDF(*df.sparkSession.read.jdbc(url, table, properties=properties or {}).columns)
     except Py4JJavaError as e:

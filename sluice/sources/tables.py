@@ -81,14 +81,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+# Sources skip files this much older than the newest one; landing files count whatever their date.
+ANY_AGE = {"maxFileAge": "100000d"}
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of the files of one table in a landing folder.
 
     The table is ``<name>.parquet``, a file or a folder of part files, or any
     number of files ``<name>-<number>.parquet``. Files that land later join the
-    stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    stream, whatever their modification time."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(f"{folder}/{name}{{.parquet,-[0-9]*.parquet}}")
@@ -104,7 +108,7 @@ def read_lines_only(spark: SparkSession, folder: str, name: str = "text_lines")
 
 def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Text files landing in a folder, one row per line, as a stream."""
-    reader = spark.readStream.schema(LINE_ONLY).option("lineSep", "\n")
+    reader = spark.readStream.schema(LINE_ONLY).option("lineSep", "\n").options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.text(path)

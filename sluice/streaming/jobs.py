@@ -13,7 +13,7 @@ import logging
 from contextlib import contextmanager
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -135,21 +135,6 @@ def tumbling_report_stream(readings: DataFrame, size_s: int = 10, delay_s: int =
                     F.size("seqs").cast("long").alias("n"), "seqs")
 
 
-def window_revisions_stream(readings: DataFrame, size_s: int = 10, delay_s: int = 3,
-                            grace_s: int = 2) -> DataFrame:
-    """Per sensor and event-time window, the window's readings so far,
-    re-emitted in update mode whenever a reading joins it, until the
-    watermark passes the window end by the grace period; later readings are
-    dropped. Unlike the batch form this also emits partial results before the
-    watermark reaches the window end."""
-    r = (readings.withColumn("event_time", F.timestamp_seconds("ts"))
-                 .withWatermark("event_time", f"{delay_s + grace_s} seconds"))
-    g = r.groupBy("id", F.window("event_time", f"{size_s} seconds").alias("w")).agg(
-        F.array_sort(F.collect_set("seq")).alias("seqs"))
-    return g.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    F.size("seqs").cast("long").alias("n"), "seqs")
-
-
 def window_top_n_stream(readings: DataFrame, n_top: int = 2, size_s: int = 10, slide_s: int = 5,
                         delay_s: int = 3) -> DataFrame:
     """Top levels per sliding window in two chained aggregations: counts per
@@ -211,11 +196,11 @@ def word_count_stream(lines: DataFrame) -> DataFrame:
 # ---- ingest -------------------------------------------------------------------------------
 
 def quarantine_writer(valid_path: str, quarantine_path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler: parse landing lines, store valid readings and
-    quarantined lines (with a reason) in folders per batch id."""
+    """foreachBatch handler: parse landing lines (without copies), store valid readings
+    and quarantined lines (with a reason) in folders per batch id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         f = parse_reading_fields(F.col("value"))
-        parsed = batch.dropDuplicates(["line_id"]).select(
+        parsed = batch.select(
             "line_id", "ingest_time", "value", *[f[c].alias(c) for c in ("valid", "reason", "id", "ts", "vc")])
         parsed.persist()
         try:
@@ -231,11 +216,20 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["line_id"])
 
 
-def broker_readings(records: DataFrame, topic: str = "sensor-readings") -> DataFrame:
+def topic_records(records: DataFrame, topic: str) -> DataFrame:
     """Records of one topic, copies of a (partition, offset) dropped."""
     return records.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"])
 
 
+def first_sent(records: DataFrame, valid: Column) -> DataFrame:
+    """``partition, key, value, offset, timestamp``: of ``valid`` records with the same partition, key and value
+    the one with the smallest offset, and every other record once. A record is sent on again when one with
+    a smaller offset comes later."""
+    own = F.when(valid, F.lit(None)).otherwise(F.col("offset"))
+    first = records.groupBy("partition", "key", "value", own.alias("own")).agg(F.min(F.struct("offset", "timestamp")).alias("first"))
+    return first.select("partition", "key", "value", "first.*")
+
+
 def random_word_count_stream(spark: SparkSession, rows_per_second: int = 100, seed: int = 7) -> DataFrame:
     """Running word totals over generated lines of four two-letter words."""
     from sluice.sources.generators import random_word_stream

@@ -180,13 +180,15 @@ def test_producer_retries_dropped_across_micro_batches(spark, scratch):
         return spark.createDataFrame([("sensor-readings", p, o, t + dt.timedelta(seconds=o), k, v)
                                       for p, o, k, v in rows], BROKER_RECORDS)
 
-    first = [(0, 1, b"s1", b"s1,1,2"), (0, 2, None, b"s2,1,3"), (0, 3, None, b"s1,x,1"), (1, 1, b"s1", b"s1,1,2")]
-    later = [(0, 5, b"s1", b"s1,1,2"), (0, 6, None, b"s2,1,3"), (0, 7, None, None), (0, 3, None, b"s1,x,1")]
+    first = [(0, 1, b"s1", b"s1,1,2"), (0, 2, None, b"s2,1,3"), (0, 3, None, b"s1,x,1"), (1, 1, b"s1", b"s1,1,2"),
+             (2, 9, b"s1", b"s1,1,2")]
+    later = [(0, 5, b"s1", b"s1,1,2"), (0, 6, None, b"s2,1,3"), (0, 7, None, None), (0, 3, None, b"s1,x,1"),
+             (2, 2, b"s1", b"s1,1,2")]
     landing = os.path.join(scratch, "broker")
     _land_rows(spark, [first, later], landing, scratch, recs, "broker_records")
     got = sorted((r.partition, r.offset, r.key, r.id, r.ts, r.vc)
                  for r in streams.broker_readings_ingest(spark, landing, max_files_per_trigger=1).collect())
-    assert got == [(0, 1, "s1", "s1", 1, 2), (0, 2, None, "s2", 1, 3), (1, 1, "s1", "s1", 1, 2)]
+    assert got == [(0, 1, "s1", "s1", 1, 2), (0, 2, None, "s2", 1, 3), (1, 1, "s1", "s1", 1, 2), (2, 2, "s1", "s1", 1, 2)]
 
 
 def test_ingest_accounts_for_every_line_once_across_restarts(spark, data_dir, scratch):
