@@ -100,3 +100,20 @@ def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
     if not keys:
         return df.repartitionById(shuffle_partitions(df.sparkSession), F.col(BUCKET))
     return df.repartition(*[F.col(k) for k in keys], F.col(BUCKET))
+
+
+def with_last(df: DataFrame, keys: list[str], value: Column, bucket_by: Column, order: list[str], name: str,
+              inclusive: bool = False, dedupe_on: list[str] | None = None, n_buckets: int | None = None) -> DataFrame:
+    """Add, as column ``name``, the last ``value`` that isn't null among the key's rows before each row in
+    ``order`` (or up to and including it). ``bucket_by`` never decreases along ``order``, and
+    ``dedupe_on`` names columns that identify copies of a row, which are removed."""
+    rows = clustered(add_order_buckets(df, bucket_by, n_buckets), keys)
+    if dedupe_on:
+        rows = rows.dropDuplicates([*keys, BUCKET, *dedupe_on])
+    rows = rows.withColumn("_value", value)
+    local = rows.withColumn("_near", F.last("_value", ignorenulls=True).over(running(keys, order, inclusive)))
+    place = F.when(F.col("_value").isNotNull(), F.struct(*order))
+    carry = rows.groupBy(*keys, BUCKET).agg(F.max_by("_value", place).alias("_bucket_last")).select(
+        *keys, BUCKET, F.last("_bucket_last", ignorenulls=True).over(earlier_buckets(keys)).alias("_far"))
+    out = attach_carry(local, carry, keys)
+    return out.withColumn(name, F.coalesce("_near", "_far")).drop("_value", "_near", "_far", BUCKET)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators import lateness, levels, ranking, routing, running, sessions, windows
+from sluice.operators import folds, lateness, levels, lookups, ranking, routing, running, sessions, windows
 from sluice.operators.layout import partition_by_key as _partition_by_key
 from sluice.operators.layout import partition_even as _partition_even
 from sluice.operators.layout import partition_random as _partition_random
@@ -497,3 +497,36 @@ def partition_random(spark: SparkSession, folder: str, p: int = 8, seed: int = 4
 
 def partition_even(spark: SparkSession, folder: str, p: int = 8) -> DataFrame:
     return _partition_even(_r(spark, folder), p)
+
+
+def slow_rise_alerts(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """How far each sensor's level has climbed without falling, and whether that is more than ``limit``.
+
+    ``operators.folds`` has the running fold behind it, which takes any reducer, key, order and value."""
+    r = _r(spark, folder).where(F.col("vc").isNotNull()).select("seq", "id", "vc")
+    rise = F.col("climb.last") - F.col("climb.base")
+    return folds.running_fold(r, ["id"], "seq", folds.climb("vc"), "climb").select(
+        "seq", "id", "vc", rise.alias("rise"), (rise > limit).alias("alert"))
+
+
+SLOW_RISE_ALERTS_SQL = f"""
+WITH {DISTINCT_READINGS},
+f AS (SELECT seq, id, vc, vc < LAG(vc) OVER (PARTITION BY id ORDER BY seq) AS fell FROM r WHERE vc IS NOT NULL),
+c AS (SELECT *, COUNT(*) FILTER (fell) OVER (PARTITION BY id ORDER BY seq) AS no FROM f),
+s AS (SELECT seq, id, vc, vc::BIGINT - FIRST_VALUE(vc) OVER (PARTITION BY id, no ORDER BY seq)::BIGINT AS rise FROM c)
+SELECT *, rise > 10 AS alert FROM s"""
+
+
+def hourly_mean_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's mean level per hour, weighted by how long each level held."""
+    return lookups.time_weighted_means(_r(spark, folder), 3600)
+
+
+HOURLY_MEAN_LEVEL_SQL = f"""
+WITH {DISTINCT_READINGS},
+l AS (SELECT id, ts, vc, ts // 3600 AS h, LEAD(ts) OVER (PARTITION BY id ORDER BY ts, seq) AS next FROM r WHERE vc IS NOT NULL),
+p AS (SELECT id, h, 1 AS n, CASE WHEN next IS NULL THEN 0 ELSE least(next, (h + 1) * 3600) - ts END AS s, vc FROM l
+      UNION ALL SELECT id, next // 3600, 0, next % 3600, vc FROM l WHERE next // 3600 > h)
+SELECT id, to_timestamp(h * 3600) AS hour_start, SUM(n)::BIGINT AS n, SUM(s)::BIGINT AS covered_s,
+       CASE WHEN SUM(s) > 0 THEN SUM(s::HUGEINT * vc)::DOUBLE / SUM(s) END AS mean_level
+FROM p GROUP BY id, h"""

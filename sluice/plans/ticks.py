@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.operators import joins
+from sluice.operators import joins, lookups
 from sluice.plans.common import table
 from sluice.session import fresh_dir
 from sluice.sources.sinks import read_labelled, write_labelled
@@ -89,3 +89,15 @@ FROM t a JOIN t b ON a.key = b.key AND a.side = 0 AND b.side = 1 AND NOT a.late
 UNION ALL
 SELECT CASE WHEN side = 0 THEN 'left_late' ELSE 'right_late' END, CASE WHEN side = 0 THEN seq END,
        CASE WHEN side = 1 THEN seq END, key FROM t WHERE late"""
+
+
+def latest_value_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each left tick with the value last known for its key at its time."""
+    return lookups.latest_value_lookup(*_sides(spark, folder))
+
+
+LATEST_VALUE_LOOKUP_SQL = """
+SELECT l.seq AS left_seq, l.key, r.seq AS right_seq, r.val, l.ts - r.ts AS age_s
+FROM (SELECT DISTINCT seq, key, ts FROM left_ticks) l LEFT JOIN LATERAL (
+  SELECT seq, val, ts FROM right_ticks r WHERE r.key = l.key AND r.ts <= l.ts AND val IS NOT NULL
+  ORDER BY ts DESC, seq DESC LIMIT 1) r ON true"""
