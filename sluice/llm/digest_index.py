@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm.common import BLANKS, stored
 from sluice.session import shuffle_partitions
+from sluice.sources.sinks import write_once
 
 
 def normalized(text: Column) -> Column:
@@ -35,14 +36,16 @@ def preference() -> list[Column]:
 class DigestIndex:
     """The index in folder ``path``, made when the folder has none.
 
-    ``buckets`` must stay the same for the life of an index; it defaults to the
-    session's shuffle partitions. Each batch has a name. A batch that is given
+    A new index gets ``buckets`` buckets, by default the session's shuffle partitions. The number is
+    stored beside the folder, in ``<path>.buckets``, and an index keeps it for life. Each batch has a name. A batch that is given
     again after a failure under the same name gets the same answer, because its
     own digests don't count as known."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets or shuffle_partitions(spark)
+        count = spark.range(1).select(F.lit(buckets or shuffle_partitions(spark)).alias("buckets"))
+        write_once(spark, f"{path}.buckets", count.write.parquet)
+        self.buckets = spark.read.schema("buckets int").parquet(f"{path}.buckets").first()[0]
         self.table = "digest_index_" + hashlib.md5(path.encode()).hexdigest()
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT, batch STRING) "
                   f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "

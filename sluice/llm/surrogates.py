@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -67,7 +69,8 @@ HEX = re.compile("(?=[0-9]*[a-fA-F])[0-9a-fA-F]+")
 #: Digits that start with a zero are a card number only in groups of four, else a phone number.
 ENTITY = re.compile("|".join([
     r"(?<![\w.+-])(?P<email>[\w.+-]++@(?:[\w-]++\.)++[^\W\d_]{2,})",
-    r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]))(?![\w]|\.\d)",
+    # Parts with a leading zero are no address: two ways to write one value would need the same surrogate.
+    r"(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]))(?![\w]|\.\d)",
     r"(?<![\w.])(?P<card>(?!00[1-9]\d{8,12}(?!\d)|0(?!\d{3}(?:[ -]?\d{4}){2}))\d(?:[ -]?\d){12,18})(?![\w]|\.\d)",
     rf"(?=[+(\d])(?<![\w+])(?<!\d[.,])(?P<phone>{PHONE})",
     r"""(?i:\b(?:api[_-]?key|access[_-]?key|token|secret|password)["']?\s*[=:]\s*["']?)(?P<secret>[^\s"',;]{8,})""",
@@ -93,13 +96,23 @@ def shuffled(value: int, size: int, key: bytes, back: bool = False) -> int:
             return value
 
 
+@lru_cache(1 << 12)
+def neighbours(low: str) -> str | None:
+    """The letters of a script without an alphabet of its own that may stand in for each other: those of one
+    kind that lie in the same 64 characters of Unicode, where cases convert one to one."""
+    first, kind = ord(low) & ~63, unicodedata.category(low)
+    letters = "".join(c for c in map(chr, range(first, first + 64)) if unicodedata.category(c) == kind
+                      and c.lower() == c == c.upper().lower() and not any(c in a for a in ALPHABETS))
+    return letters if low in letters else None
+
+
 def alphabet_of(char: str) -> str | None:
     """The characters that may stand in for ``char``: the digits of its script, or letters of its kind."""
     if char.isdecimal():
         zero = ord(char) - int(char)
         return DIGITS if char in DIGITS else "".join(map(chr, range(zero, zero + 10)))
     low = char.lower()
-    return next((a for a in ALPHABETS if low in a), None)
+    return next((a for a in ALPHABETS if low in a), None) or (neighbours(low) if len(low) == 1 and low.isalpha() else None)
 
 
 def replaced_by_format(value: str, kind: str, key: bytes, fixed: frozenset[int] = frozenset()) -> str:
@@ -247,8 +260,11 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, i
     for kind, start, stop in entities_in(text):
         value = text[start:stop]
         new = surrogate(value, kind, key)
-        if originals.setdefault((kind, new), value.casefold()) != value.casefold():
-            raise ValueError(f"two entities of kind {kind} share a surrogate")
+        # Should two entities ever share a surrogate, the later one takes the next that is free.
+        while originals.setdefault((kind, new), value.casefold()) != value.casefold():
+            new, last = surrogate(new, kind, key), new
+            if new == last:
+                break
         parts += [text[end:start], new]
         found.append((kind, start, stop - start, new))
         end = stop
