@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ END = 0
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 CACHED_WORDS = 150_000
 CACHED_PARTS = 600_000
+ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 # Precomposed Latin letters, then punctuation without the apostrophe: the tokenizer always parts the two.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -41,6 +43,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.codes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        # How the model sees accented letters: each as its bytes, which have letters of their own.
+        self.accented = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in ACCENTED}
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -48,12 +52,10 @@ class WordEncoder:
         return b"".join([self.codes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
     def part(self, part: str) -> bytes:
+        """Ids of lower-case plain letters, or of punctuation."""
         ids = self.parts.get(part)
         if ids is None:
-            if part.isascii():
-                ids = b"".join([self.codes[t.id] for t in self.tokenizer.model.tokenize(part)])
-            else:
-                ids = self.whole(part)
+            ids = b"".join([self.codes[t.id] for t in self.tokenizer.model.tokenize(part.translate(self.accented))])
             self.parts[part] = ids
         return ids
 
@@ -65,33 +67,21 @@ class WordEncoder:
         return ids
 
     def __call__(self, text: str) -> bytes:
+        # Frequent words come early, so the first ones seen stay.
         if len(self.words) > CACHED_WORDS:
-            self.words = {}
+            self.words = dict(islice(self.words.items(), CACHED_WORDS // 3))
         if len(self.parts) > CACHED_PARTS:
-            self.parts = {}
+            self.parts = dict(islice(self.parts.items(), CACHED_PARTS // 3))
         known = self.words.get
         return b"".join([known(w) or self.word(w) for w in text.encode().split()])
 
 
-def encoder_of(tokenizer_file: str) -> WordEncoder:
-    """The encoder of this worker process, with the words it has seen in earlier tasks.
-
-    This package's code travels with each task and its globals end with it, so the
-    encoder is kept in the tokenizer library's module, which stays loaded."""
-    import tokenizers
-
-    encoders = vars(tokenizers).setdefault("_word_encoders", {})
-    if tokenizer_file not in encoders:
-        encoders[tokenizer_file] = WordEncoder(tokenizer_file)
-    return encoders[tokenizer_file]
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
     """``doc_id, piece, start, length, ids`` of each document: its token ids and an end
     token, cut into pieces of ``capacity`` where there are more. A null text has the
     end token only."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = encoder_of(tokenizer_file)
+        encoder = WordEncoder(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
