@@ -22,6 +22,24 @@ def history_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return l.join(r, "ref", "inner").select("ref", "left_seq", "right_seq", "left_name", "right_name", "val")
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str, per_task: int = 1_000_000) -> DataFrame:
+    """The inner join on ``key`` for a ``left`` side in which a few keys may hold most rows.
+
+    Keys with more than ``per_task`` rows are found first; there are at most the number of rows divided by it.
+    Their rows are spread over as many buckets as they need, and only their partners on the right are copied
+    to each of these. Other rows aren't copied. A row's bucket follows from its values, so that a repeated task
+    gives the same; rows that are equal in all columns stay together."""
+    busy = left.groupBy(F.col(key).alias("_busy")).count().where(F.col("count") > per_task).select(
+        "_busy", F.ceil(F.col("count") / per_task).cast("int").alias("_buckets"))
+
+    def with_buckets(df: DataFrame) -> DataFrame:
+        return df.join(busy, F.col(key) == F.col("_busy"), "left").withColumn("_buckets", F.coalesce("_buckets", F.lit(1))).drop("_busy")
+
+    spread = with_buckets(left).withColumn("_bucket", F.pmod(F.xxhash64(*left.columns), F.col("_buckets")).cast("int")).drop("_buckets")
+    copied = with_buckets(right).withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))).drop("_buckets")
+    return spread.join(copied, [key, "_bucket"]).drop("_bucket")
+
+
 def window_join(left: DataFrame, right: DataFrame, size_s: int = 5) -> DataFrame:
     """``key, window_start, left_seq, right_seq, left_ts, right_ts``: ticks of
     one key that fall in the same tumbling event-time window. The window is

@@ -161,19 +161,22 @@ def event_deadlines(readings: DataFrame, after_s: int = 5, delay_s: int = 3,
     from a bounded per-range summary."""
     m = with_prior_max(readings, {"_runmax": F.col("ts")}, F.col("seq"), ["seq"],
                        dedupe_on=["seq"], n_buckets=n_buckets, inclusive=True)
-    timers = (m.groupBy("id", (F.col("ts") + after_s).alias("_deadline"))
-               .agg(F.min("seq").alias("_setter"))
-               .select("id", "_deadline", "_setter",
-                       (F.col("_deadline") * 1000 + delay_s * 1000 + 1).alias("_v"),
-                       F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_rseq")))
-    records = (m.where(F.col("_runmax") == F.col("ts"))
-                .groupBy((F.col("_runmax") * 1000).alias("_v"))
-                .agg(F.min("seq").alias("_rseq"))
-                .select(F.lit(None).cast("string").alias("id"), F.lit(None).cast("long").alias("_deadline"),
-                        F.lit(None).cast("long").alias("_setter"), "_v", F.lit(1).alias("_kind"), "_rseq"))
-    lo, hi = readings.agg(F.min("ts"), F.max("ts")).first()
-    bounds = (int(lo or 0) * 1000, (int(hi or 0) + after_s + delay_s + 1) * 1000)
-    both = clustered(add_order_buckets(timers.unionByName(records), F.col("_v"), n_buckets, bounds=bounds), [])
+    timers = m.groupBy("id", (F.col("ts") + after_s).alias("deadline")).agg(F.min("seq").alias("setter"))
+    records = m.where(F.col("_runmax") == F.col("ts")).groupBy("ts").agg(F.min("seq").alias("seq"))
+    return fired_timers(timers, records, delay_s, n_buckets).where("fired_after_seq is not null").select(
+        "id", F.timestamp_seconds("deadline").alias("deadline"), "fired_after_seq")
+
+
+def fired_timers(timers: DataFrame, records: DataFrame, delay_s: int = 3, n_buckets: int | None = None) -> DataFrame:
+    """``id, deadline, setter, fired_after_seq``: each timer (a ``deadline`` in seconds, set by reading ``setter``) with the
+    reading after which it fires, null if it hasn't yet. ``records`` (``ts, seq``) are readings, of which those
+    behind an earlier one may be left out."""
+    timers = timers.select("id", "deadline", "setter", (F.col("deadline") * 1000 + delay_s * 1000 + 1).alias("_v"),
+                           F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_rseq"))
+    records = records.select(F.lit(None).cast("string").alias("id"), F.lit(None).cast("long").alias("deadline"),
+                             F.lit(None).cast("long").alias("setter"), (F.col("ts") * 1000).alias("_v"),
+                             F.lit(1).alias("_kind"), F.col("seq").alias("_rseq"))
+    both = clustered(add_order_buckets(timers.unionByName(records), F.col("_v"), n_buckets), [])
     # Scanning values downwards, the first record at or above a timer's
     # threshold is the smallest record seq seen so far; a running frame keeps
     # this linear (a frame to the end of the partition would be quadratic).
@@ -183,11 +186,9 @@ def event_deadlines(readings: DataFrame, after_s: int = 5, delay_s: int = 3,
     summary = both.groupBy(BUCKET).agg(F.min("_rseq").alias("_bmin"))
     later = Window.orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(BUCKET, F.min("_bmin").over(later).alias("_later"))
-    fired = (attach_carry(local.where(F.col("_kind") == 0), carry, [])
-             .withColumn("_first", F.coalesce(F.col("_local"), F.col("_later"))))
-    return (fired.where(F.col("_first").isNotNull())
-                 .select("id", F.timestamp_seconds("_deadline").alias("deadline"),
-                         F.greatest(F.col("_setter"), F.col("_first")).alias("fired_after_seq")))
+    first = F.least("_local", "_later")
+    return attach_carry(local.where(F.col("_kind") == 0), carry, []).select(
+        "id", "deadline", "setter", F.when(first.isNotNull(), F.greatest("setter", first)).alias("fired_after_seq"))
 
 
 def ingest_deadlines(readings: DataFrame, after_s: int = 5) -> DataFrame:

@@ -44,7 +44,7 @@ def add_order_buckets(df: DataFrame, order: Column, n_buckets: int | None = None
         inside = F.least(F.greatest(order.cast("long"), F.lit(lo)), F.lit(hi))
         return df.withColumn(name, F.floor((inside - F.lit(lo)) / F.lit(width)).cast("int"))
     share = [i / n for i in range(1, n)] or [0.5]
-    cuts = df.agg(F.percentile_approx(order.cast("double"), share, max(10_000, 20 * n))).first()[0] or []
+    cuts = df.agg(F.percentile_approx(order.cast("double"), share, max(1000, 8 * n))).first()[0] or []
     cuts = sorted(set(cuts)) if n > 1 else []
     if not cuts:
         return df.withColumn(name, F.lit(0))

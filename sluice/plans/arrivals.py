@@ -18,8 +18,8 @@ from sluice.streaming import arrivals as A
 from sluice.streaming import jobs as J
 
 
-def _run(spark: SparkSession, rows: DataFrame, handle: Callable[[DataFrame, int], None], base: str) -> None:
-    J.await_done(J.start_batches(rows, handle, f"{base}/checkpoint"))
+def _run(spark: SparkSession, rows: DataFrame, handle: Callable[[DataFrame, int], None], base: str, **options) -> None:
+    J.await_done(J.start_batches(rows, handle, f"{base}/checkpoint", **options))
 
 
 def _readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -37,6 +37,17 @@ def streaming_window_revisions(spark: SparkSession, folder: str, max_files_per_t
         "id", F.timestamp_seconds("_wstart").alias("window_start"), F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"), "revision", "n", "seqs")
 
 
+def streaming_event_deadlines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                              output: str | None = None, after_s: int = 5, delay_s: int = 3) -> DataFrame:
+    """Each sensor's timers ``after_s`` past its readings' times, with the reading after which they fired."""
+    configure(spark)
+    base = output or fresh_dir(spark, "deadlines")
+    arrivals = A.first_arrivals(stream_table(spark, folder, "readings", max_files_per_trigger))
+    _run(spark, arrivals, A.deadlines_writer(base, after_s, delay_s), base, output_mode="update")
+    return A.read_batches(spark, f"{base}/out", "id string, deadline long, fired_after_seq long").withColumn(
+        "deadline", F.timestamp_seconds("deadline"))
+
+
 def streaming_session_report(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                              output: str | None = None, gap: Column | int = 5) -> DataFrame:
     """Each sensor's sessions by arrival, once it has been silent for ``gap`` seconds: a number, or a column with

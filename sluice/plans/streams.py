@@ -116,12 +116,6 @@ def streaming_histogram_snapshot(spark: SparkSession, folder: str,
     return _updates(spark, output, J.histogram_stream(_stream(spark, folder, "readings", max_files_per_trigger)), "histogram", ["id", "vc"])
 
 
-def streaming_event_deadlines(spark: SparkSession, folder: str,
-        max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
-    """Event-time timers on the readings stream, fired by the watermark."""
-    return _append(spark, output, J.event_deadline_stream(_stream(spark, folder, "readings", max_files_per_trigger)), "deadlines-stream")
-
-
 # ---- windows and aggregates -------------------------------------------------------
 
 def streaming_window_sum(spark: SparkSession, folder: str,

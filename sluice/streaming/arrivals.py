@@ -1,4 +1,4 @@
-"""Streams judged in arrival order: window revisions, sessions, silent feeds, late ticks, unanswered requests.
+"""Streams judged in arrival order: window revisions, timers, sessions, silent feeds, late ticks, unanswered requests.
 
 What such a job says about a row depends on all rows before it: on the largest event time so
 far, or on the clock. Each micro-batch runs the batch operator over its own rows and over what
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.joins import interval_pairs, with_joint_mark
-from sluice.operators.lateness import classify_lateness, window_firings
+from sluice.operators.lateness import classify_lateness, fired_timers, window_firings
 from sluice.operators.sessions import merge_intervals
 from sluice.sources.sinks import store_batch
 
@@ -82,6 +82,37 @@ def revisions_writer(base: str, size_s: int = 10, delay_s: int = 3, grace_s: int
     return handle
 
 
+# ---- timers -----------------------------------------------------------------------------------
+
+TIMER = "id string, deadline long, setter long"
+
+
+def first_arrivals(readings: DataFrame) -> DataFrame:
+    """``id, ts, seq`` of each sensor's first reading of a second. In update mode a repeated second comes again,
+    with its old ``seq``."""
+    return readings.groupBy("id", "ts").agg(F.min("seq").alias("seq"))
+
+
+def deadlines_writer(base: str, after_s: int = 5, delay_s: int = 3) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler for :func:`first_arrivals`: each sensor's timers, ``after_s`` past its readings' times, go to
+    ``<base>/out`` when the largest event time so far is more than ``delay_s`` past them. Only timers
+    that haven't fired are kept."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tables = Tables(batch.sparkSession, base, batch_id)
+        latest, seen = tables.last("marks", "ts long, seq long").first() or (None, None)
+        new = tables.keep(batch.where(F.coalesce(F.col("seq") > F.lit(seen).cast("long"), F.lit(True))), "arrived")
+        marks = new.select("ts", "seq").unionByName(tables.last("marks", "ts long, seq long"))
+        tables.keep(marks.agg(F.max("ts").alias("ts"), F.max("seq").alias("seq")), "marks")
+        # What was reached before lets a timer fire at once, which is after the reading that sets it.
+        before = tables.spark.createDataFrame([(latest, -1)] if latest is not None else [], "ts long, seq long")
+        timers = tables.last("timers", TIMER).unionByName(
+            new.select("id", (F.col("ts") + after_s).alias("deadline"), F.col("seq").alias("setter")))
+        judged = tables.keep(fired_timers(timers, new.select("ts", "seq").unionByName(before), delay_s), "judged")
+        tables.keep(judged.where("fired_after_seq is not null").select("id", "deadline", "fired_after_seq"), "out")
+        tables.keep(judged.where("fired_after_seq is null").select("id", "deadline", "setter"), "timers")
+    return handle
+
+
 # ---- sessions and silent feeds -------------------------------------------------------------
 
 SESSION = "id string, session_start timestamp, session_end timestamp, n long"

@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.functions.parsing import parse_reading_fields
 from sluice.functions.text import line_tokens
 from sluice.sources.sinks import store_batch
-from sluice.streaming import processors as P
 
 
 @contextmanager
@@ -103,16 +102,6 @@ def histogram_stream(readings: DataFrame) -> DataFrame:
     return r.groupBy("id", "vc").agg(F.count(F.lit(1)).alias("n"))
 
 
-def event_deadline_stream(readings: DataFrame, after_s: int = 5, delay_s: int = 3) -> DataFrame:
-    """Per-sensor event-time timers ``after_s`` past each reading, fired by the
-    watermark (largest event time minus ``delay_s``). Readings behind the
-    watermark are dropped before they can set a timer."""
-    r = (readings.withColumn("event_time", F.timestamp_seconds("ts"))
-                 .withWatermark("event_time", f"{delay_s} seconds"))
-    return r.groupBy("id").transformWithStateInPandas(
-        P.EventDeadlines(after_s), P.DEADLINE_OUT, "Append", "EventTime")
-
-
 # ---- windows -------------------------------------------------------------------------
 
 def window_sum_stream(readings: DataFrame, size_s: int = 10) -> DataFrame:

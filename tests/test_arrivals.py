@@ -6,10 +6,11 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from sluice.plans import arrivals, ticks
+from sluice.plans import arrivals, readings, ticks
 from tests.compare import diff, duck
 
 JOBS = {
+    "deadlines": (arrivals.streaming_event_deadlines, readings.EVENT_DEADLINES_SQL),
     "window_revisions": (arrivals.streaming_window_revisions, arrivals.STREAMING_WINDOW_REVISIONS_SQL),
     "sessions": (arrivals.streaming_session_report, arrivals.STREAMING_SESSION_REPORT_SQL),
     "silence": (arrivals.feed_silence_alarms, arrivals.FEED_SILENCE_ALARMS_SQL),

@@ -91,28 +91,6 @@ def test_history_join_stream_emits_each_pair_once(spark, data_dir):
     assert spark_rows(got) == spark_rows(expected)
 
 
-def test_event_time_timer_fires_one_ms_after_deadline(spark, scratch):
-    from tests.rows import readings
-    landing = os.path.join(scratch, "timers")
-    os.makedirs(landing)
-    # Deadline 6 (set by ts 1): ts 9 leaves a watermark of 6000 ms, which is
-    # not past 6 s + 1 ms; ts 10 leaves 7000 ms, and the batch run for the new
-    # watermark fires the timer. Event times start at 1 s, because a row at
-    # exactly the initial watermark of 0 counts as late.
-    batches = [[(1, "a", 1, 1)], [(2, "b", 9, 1)], [(3, "b", 10, 1)]]
-    out, ckpt = f"{scratch}/fired", f"{scratch}/fired-ckpt"
-    fired = []
-    for i, rows in enumerate(batches):
-        if rows:
-            os.link(_write_one(spark, readings(spark, rows), scratch, i),
-                    os.path.join(landing, f"readings-{i:04d}.parquet"))
-        q = J.start_append(J.event_deadline_stream(stream_table(spark, landing, "readings")), out, ckpt)
-        J.await_done(q)
-        fired.append(sorted((r.id, int(r.deadline.timestamp())) for r in spark.read.parquet(out).collect())
-                     if os.path.isdir(out) else [])
-    assert fired[1] == [] and fired[2] == [("a", 6)]
-
-
 def _write_one(spark, df, scratch, i):
     path = os.path.join(scratch, f"one-{i}")
     df.coalesce(1).write.parquet(path)

@@ -2,6 +2,7 @@
 
 from sluice.operators import joins as J
 from sluice.operators import ranking, sessions, windows
+from tests.compare import spark_rows
 from tests.rows import readings, ticks
 
 
@@ -64,3 +65,12 @@ def test_interval_join_with_late(spark):
     got = sorted((r.kind, r.left_seq, r.right_seq) for r in J.interval_join_with_late(J.with_joint_lateness(left, right, n_buckets=2))
                  .collect())
     assert got == [("left_late", 2, None), ("pair", 1, 1), ("pair", 3, 1), ("right_late", None, 2)]
+
+
+def test_salted_join_copies_partners_of_busy_keys_only(spark):
+    left = spark.createDataFrame([("busy" if i % 3 else f"k{i}", i) for i in range(100)] + [(None, 7)], "key string, a long")
+    right = spark.createDataFrame([("busy", 1), ("busy", 2), ("k3", 3), ("k3", 3), ("other", 4), (None, 5)], "key string, b long")
+    for per_task in (10, 1000):
+        got = J.salted_join(left, right, "key", per_task)
+        assert got.columns == ["key", "a", "b"]
+        assert spark_rows(got) == spark_rows(left.join(right, "key"))
