@@ -27,13 +27,22 @@ from sluice.session import shuffle_partitions
 BUCKET = "_bucket"
 
 
+def random_values(df: DataFrame, value: Column, size: int) -> DataFrame:
+    """At most ``size`` random ones of the values that aren't null, as ``value``, however many rows there are.
+
+    Each row draws one of ``size`` lots, and of each lot one row stays. Tasks settle this among their own rows
+    first, and lots are spread over tasks, so no task sees more than a share of what the others found."""
+    drawn = df.select(value.alias("value"), (F.rand(7) * size).alias("draw")).where(F.col("value").isNotNull())
+    return drawn.groupBy(F.floor("draw").alias("lot")).agg(F.min_by("value", "draw").alias("value")).select("value")
+
+
 def add_order_buckets(df: DataFrame, order: Column, n_buckets: int | None = None,
                       name: str = BUCKET, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add a bucket number that is monotone in ``order`` (a numeric column).
 
     There are ``n_buckets`` of them, 0 and on (default: the shuffle partition
-    count). They are cut at quantiles of ``order``, so that a stray value or a
-    burst doesn't put most rows in one; only the cuts come back to the driver.
+    count). They are cut at quantiles of a random sample of ``order``, so that a stray
+    value or a burst doesn't put most rows in one; only the cuts come back to the driver.
     With ``bounds``, which should hold most values, they have equal widths between
     the two, and what lies outside joins the first or last one. Either way the
     order is kept and cuts only steer the balance."""
@@ -44,7 +53,8 @@ def add_order_buckets(df: DataFrame, order: Column, n_buckets: int | None = None
         inside = F.least(F.greatest(order.cast("long"), F.lit(lo)), F.lit(hi))
         return df.withColumn(name, F.floor((inside - F.lit(lo)) / F.lit(width)).cast("int"))
     share = [i / n for i in range(1, n)] or [0.5]
-    cuts = df.agg(F.percentile_approx(order.cast("double"), share, max(1000, 8 * n))).first()[0] or []
+    size = max(1000, 8 * n)
+    cuts = random_values(df, order.cast("double"), size).agg(F.percentile_approx("value", share, size)).first()[0] or []
     cuts = sorted(set(cuts)) if n > 1 else []
     if not cuts:
         return df.withColumn(name, F.lit(0))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.folds import largest_values, running_fold
 from sluice.operators.prefix import (BUCKET, add_order_buckets, attach_carry, clustered,
                                      earlier_buckets, keyed_window, running, through_bucket)
 
@@ -115,17 +116,25 @@ def _strict_least(a: Column, b: Column) -> Column:
     return F.when(a.isNotNull() & b.isNotNull(), F.least(a, b))
 
 
+# Each rank costs a window of its own, and merging them costs the square of their number.
+MOST_RANKS = 5
+
+
 def running_top_k(readings: DataFrame, k: int = 3, n_buckets: int | None = None,
                   bounds: Bounds = None) -> DataFrame:
     """``id, seq, top``: the sensor's ``k`` largest levels so far, descending,
     duplicates kept.
 
-    The j-th largest of a prefix is ``max over m of least(v_m, (j-1)-th largest
+    Above ``MOST_RANKS`` they are folded as one bounded list per row. Up to there no list is kept:
+    the j-th largest of a prefix is ``max over m of least(v_m, (j-1)-th largest
     before m)``, so each rank is one more running ``max`` window over the
-    previous rank, with no list kept per row. Buckets are merged the same way:
+    previous rank. Buckets are merged the same way:
     the j-th largest of two multisets A and B is ``max over i of
     least(A_i, B_(j-i))``."""
     keys = ["id"]
+    if k > MOST_RANKS:
+        levels = readings.where(F.col("vc").isNotNull()).select("id", "seq", "vc")
+        return running_fold(levels, keys, "seq", largest_values("vc", k), "top", n_buckets).select("id", "seq", "top")
     r = levelled_readings(readings, keys, n_buckets, bounds)
     frame = running(keys, ORDER)
     w = keyed_window(keys, ORDER)

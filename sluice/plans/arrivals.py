@@ -5,6 +5,7 @@ earlier call, and ``max_files_per_trigger`` cuts the input into smaller micro-ba
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,23 @@ def streaming_event_deadlines(spark: SparkSession, folder: str, max_files_per_tr
         "deadline", F.timestamp_seconds("deadline"))
 
 
+def streaming_ingest_deadlines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                               output: str | None = None, after_s: int = 5) -> DataFrame:
+    """Each sensor's timers ``after_s`` seconds of the clock past its readings' arrival.
+
+    When all landed readings are read, the last timers are still to come. Heartbeats alone then drive the stream
+    until they have fired. Timers of readings dated in the future are left to a later call."""
+    configure(spark)
+    base = output or fresh_dir(spark, "clock-timers")
+    arrivals = stream_table(spark, folder, "readings", max_files_per_trigger).dropDuplicates(["id", "ingest_time"])
+    for _ in range(after_s + 1):
+        _run(spark, A.with_heartbeats(arrivals), A.clock_timers_writer(base, after_s), base)
+        if A.after_last(spark, base, "clock").last("waiting", A.CLOCK_TIMER).isEmpty():
+            break
+        time.sleep(1)
+    return A.read_batches(spark, f"{base}/out", A.CLOCK_TIMER)
+
+
 def streaming_session_report(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                              output: str | None = None, gap: Column | int = 5) -> DataFrame:
     """Each sensor's sessions by arrival, once it has been silent for ``gap`` seconds: a number, or a column with
@@ -59,10 +77,14 @@ def streaming_session_report(spark: SparkSession, folder: str, max_files_per_tri
 
 
 def feed_silence_alarms(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                        output: str | None = None, timeout_s: int = 5) -> DataFrame:
-    """An alarm for each time that a feed was silent for over ``timeout_s`` seconds, and when it came back."""
+                        output: str | None = None, timeout_s: int = 5, heartbeats: bool = False) -> DataFrame:
+    """An alarm for each time that a feed was silent for over ``timeout_s`` seconds, and when it came back.
+
+    Time is that of the latest reading of any feed. With ``heartbeats`` it is the clock's, so there is an alarm also
+    when all feeds are silent. An ``output`` folder must keep to one of the two."""
     base = output or fresh_dir(spark, "silence")
-    _run(spark, _readings(spark, folder, max_files_per_trigger), A.silence_writer(base, timeout_s), base)
+    rows = _readings(spark, folder, max_files_per_trigger)
+    _run(spark, A.with_heartbeats(rows) if heartbeats else rows, A.silence_writer(base, timeout_s), base)
     return A.read_batches(spark, f"{base}/out", A.ALARMS)
 
 

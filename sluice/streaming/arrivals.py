@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.joins import interval_pairs, with_joint_mark
-from sluice.operators.lateness import classify_lateness, fired_timers, window_firings
+from sluice.operators.lateness import classify_lateness, fired_timers, ingest_deadlines, window_firings
 from sluice.operators.sessions import merge_intervals
 from sluice.sources.sinks import store_batch
 
@@ -50,6 +50,19 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def after_last(spark: SparkSession, base: str, name: str) -> Tables:
+    """The tables as the next micro-batch will find them. ``name``: one that every micro-batch keeps."""
+    reached = spark.read.schema("batch_id long").parquet(f"{base}/{name}").agg(F.max("batch_id")).first()[0]
+    return Tables(spark, base, 0 if reached is None else reached + 1)
+
+
+def with_heartbeats(readings: DataFrame) -> DataFrame:
+    """A readings stream and, for every second, a row with nothing but the time in ``ingest_time``. So there are
+    micro-batches, and time passes, also while no reading arrives."""
+    beats = readings.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return readings.unionByName(beats.select(F.col("timestamp").alias("ingest_time")), allowMissingColumns=True)
+
+
 # ---- windows that fire again for late readings ------------------------------------------
 
 FIRINGS = "id string, _wstart long, revision int, n long, seqs array<long>"
@@ -113,6 +126,25 @@ def deadlines_writer(base: str, after_s: int = 5, delay_s: int = 3) -> Callable[
     return handle
 
 
+CLOCK_TIMER = "id string, fire_at timestamp"
+
+
+def clock_timers_writer(base: str, after_s: int = 5) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler for readings with heartbeats, of which a sensor has one per instant: its timers, ``after_s``
+    past each arrival, go to ``<base>/out`` once the clock has reached them. The clock is the latest arrival or
+    heartbeat. Only timers that haven't fired are kept."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tables = Tables(batch.sparkSession, base, batch_id)
+        times = batch.select(F.col("ingest_time").alias("at")).unionByName(tables.last("clock", "at timestamp"))
+        now = tables.keep(times.agg(F.max("at").alias("at")), "clock").first()[0]
+        new = ingest_deadlines(batch.where("seq is not null"), after_s)
+        timers = tables.keep(tables.last("waiting", CLOCK_TIMER).unionByName(new), "timers")
+        due = F.coalesce(F.col("fire_at") <= F.lit(now).cast("timestamp"), F.lit(False))
+        tables.keep(timers.where(due), "out")
+        tables.keep(timers.where(~due), "waiting")
+    return handle
+
+
 # ---- sessions and silent feeds -------------------------------------------------------------
 
 SESSION = "id string, session_start timestamp, session_end timestamp, n long"
@@ -220,8 +252,7 @@ def ticks_writer(job: TickJob, base: str) -> Callable[[DataFrame, int], None]:
 def read_ticks(spark: SparkSession, job: TickJob, base: str) -> DataFrame:
     """All results so far, also those of rows that wait for the other stream, as if the input ended
     here. The latter aren't stored, so the stream can go on."""
-    reached = spark.read.schema("batch_id long").parquet(f"{base}/reached").agg(F.max("batch_id")).first()[0]
-    tables = Tables(spark, base, 0 if reached is None else reached + 1)
+    tables = after_last(spark, base, "reached")
     earlier = tuple(tables.last("largest", "lmax long, rmax long").first() or (None, None))
     marked, step, _ = _judge(job, tables.last("early", TICK), tables.last("waiting", f"{TICK}, mark long"), earlier)
     return read_batches(spark, f"{base}/out", job.out).unionByName(step(marked)[0])

@@ -2,6 +2,7 @@
 the input is cut into files and micro-batches, and when it lands in two halves with a restart between."""
 
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from tests.compare import diff, duck
 
 JOBS = {
     "deadlines": (arrivals.streaming_event_deadlines, readings.EVENT_DEADLINES_SQL),
+    "clock_timers": (arrivals.streaming_ingest_deadlines, readings.INGEST_DEADLINES_SQL),
     "window_revisions": (arrivals.streaming_window_revisions, arrivals.STREAMING_WINDOW_REVISIONS_SQL),
     "sessions": (arrivals.streaming_session_report, arrivals.STREAMING_SESSION_REPORT_SQL),
     "silence": (arrivals.feed_silence_alarms, arrivals.FEED_SILENCE_ALARMS_SQL),
@@ -42,3 +44,15 @@ def test_stream_equals_sql_in_one_piece_and_in_several(spark, data_dir, scratch,
             land(folder, landing, table, parts, range(half * parts // 2, (half + 1) * parts // 2))
         got = job(spark, landing, max_files_per_trigger=1, output=f"{scratch}/out")
     assert diff(got, con, sql) is None
+
+
+def test_silence_of_all_feeds_is_noticed_by_the_clock(spark, data_dir, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    land(f"{data_dir}/sf0.001", landing, "readings", 1, [0])
+    last = duck(f"{data_dir}/sf0.001").execute(
+        "SELECT source, max(ingest_time) + INTERVAL 5 SECOND FROM readings WHERE source IS NOT NULL GROUP BY source").fetchall()
+    arrivals.feed_silence_alarms(spark, landing, output=out, heartbeats=True).count()
+    time.sleep(1)  # no reading arrives, but a second passes
+    alarms = arrivals.feed_silence_alarms(spark, landing, output=out, heartbeats=True).where("event = 'silent'")
+    newest = alarms.groupBy("source").agg({"at": "max"}).collect()
+    assert {tuple(r) for r in newest} == {(source, at.replace(tzinfo=None)) for source, at in last}

@@ -37,8 +37,7 @@ def test_folds_equal_the_built_in_reducers(spark):
     assert spark_rows(total) == spark_rows(running_reduce(r))
     for k in (3, 25):
         top = folds.running_fold(r, ["id"], "seq", folds.largest_values("vc", k), "top", 4).select("id", "seq", "top")
-        if k == 3:
-            assert spark_rows(top) == spark_rows(running_top_k(r, 3))
+        assert spark_rows(top) == spark_rows(running_top_k(r, k))
         for row in top.collect():
             assert row.top == sorted((v for s, i, _, v in ROWS if i == row.id and s <= row.seq), reverse=True)[:k]
 
