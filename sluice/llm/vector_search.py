@@ -9,7 +9,8 @@ of each task are merged by query.
 
 The blocks of vectors stay in one place each, in one of a number of stripes. Blocks of
 queries are copied to every stripe, which costs little as long as queries are few beside
-the vectors. No task holds more than two blocks at a time."""
+the vectors. The number of stripes follows the cluster's cores and not the input, so these
+copies grow no faster than the queries. No task holds more than two blocks at a time."""
 
 from __future__ import annotations
 
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.session import shuffle_partitions
@@ -27,6 +28,11 @@ BLOCKS = "ids binary, width int, weights binary"
 HITS = "query_id long, id long, score double"
 
 
+def stripe_count(spark: SparkSession) -> int:
+    """Stripes enough to keep every core busy."""
+    return min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+
+
 def packed(vectors: DataFrame) -> DataFrame:
     """Blocks of up to ``BLOCK`` rows of ``id, vector``, ordered by id. Vectors shorter than
     the longest of their block are filled up with zeros."""
@@ -74,7 +80,7 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 5, stripes: int
         return df.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<double>").alias("vector")).where(
             F.col("id").isNotNull() & finite)
 
-    n = stripes or shuffle_partitions(vectors.sparkSession)
+    n = stripes or stripe_count(vectors.sparkSession)
     asked = packed(usable(queries).groupBy("id").agg(F.max("vector").alias("vector")).coalesce(n)).select(
         F.col("ids").alias("query_ids"), F.col("width").alias("query_width"), F.col("weights").alias("queries"),
         F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("stripe"))
@@ -88,7 +94,8 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 5, stripes: int
                 postings = []
                 for column in np.frombuffer(weights).reshape(len(ids), width).T:
                     held = np.flatnonzero(column)
-                    postings.append((held if len(held) < len(ids) else slice(None), column[held]))
+                    # Adding up a whole column is faster than picking out most of it; its zeros change nothing.
+                    postings.append((held, column[held]) if 4 * len(held) < len(ids) else (slice(None), column.copy()))
                 found = [(own, *best_of_block(query, own, ids, postings, k))
                          for own, query in zip(query_ids, np.frombuffer(rows).reshape(len(query_ids), query_width))]
                 yield pa.RecordBatch.from_pydict({

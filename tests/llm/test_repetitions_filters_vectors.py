@@ -151,3 +151,17 @@ def test_vector_search_equals_comparing_all(spark, monkeypatch, block):
     few = vectors.where("id < 3")
     assert vector_search.top_matches(few, few, 5).count() == 6
     assert vector_search.top_matches(few.limit(0), vectors).count() == 0 == vector_search.top_matches(few, vectors.limit(0)).count()
+
+
+def test_queries_are_copied_once_per_stripe_however_many_partitions(spark):
+    """More shuffle partitions, as large inputs have, must not mean more copies of each query."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(30)], "id long, vector array<double>")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "5000")
+        assert vector_search.stripe_count(spark) == 4 * spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        found = vector_search.top_matches(vectors.where("id = 0"), vectors, 1, vector_search.stripe_count(spark)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [(r.query_id, r.id, r.score) for r in found] == [(0, 1, 1.0)]
