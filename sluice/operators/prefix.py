@@ -22,18 +22,20 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.session import shuffle_partitions
+from sluice.session import shuffle_partitions, tasks_for
 
 BUCKET = "_bucket"
 
 
 def random_values(df: DataFrame, value: Column, size: int) -> DataFrame:
-    """At most ``size`` random ones of the values that aren't null, as ``value``, however many rows there are.
+    """At most ``size`` random ones of the values that aren't null, as ``value``, however many rows there are. ``rows``
+    says for how many rows each of them stands.
 
     Each row draws one of ``size`` lots, and of each lot one row stays. Tasks settle this among their own rows
     first, and lots are spread over tasks, so no task sees more than a share of what the others found."""
     drawn = df.select(value.alias("value"), (F.rand(7) * size).alias("draw")).where(F.col("value").isNotNull())
-    return drawn.groupBy(F.floor("draw").alias("lot")).agg(F.min_by("value", "draw").alias("value")).select("value")
+    return drawn.groupBy(F.floor("draw").alias("lot")).agg(
+        F.min_by("value", "draw").alias("value"), F.count(F.lit(1)).alias("rows")).select("value", "rows")
 
 
 def add_order_buckets(df: DataFrame, order: Column, n_buckets: int | None = None,
@@ -41,26 +43,30 @@ def add_order_buckets(df: DataFrame, order: Column, n_buckets: int | None = None
     """Add a bucket number that is monotone in ``order`` (a numeric column).
 
     There are ``n_buckets`` of them, 0 and on (default: the shuffle partition
-    count). They are cut at quantiles of a random sample of ``order``, so that a stray
-    value or a burst doesn't put most rows in one; only the cuts come back to the driver.
+    count, or more where there are many rows). They are cut at quantiles of a random sample of ``order``, so that a stray
+    value or a burst doesn't put most rows in one; only the sample comes back to the driver.
     With ``bounds``, which should hold most values, they have equal widths between
     the two, and what lies outside joins the first or last one. Either way the
-    order is kept and cuts only steer the balance."""
+    order is kept and cuts only steer the balance.
+
+    The column's metadata says how many tasks the rows need, for :func:`clustered`."""
     n = int(n_buckets or shuffle_partitions(df.sparkSession))
     if bounds is not None:
         lo, hi = int(bounds[0] or 0), int(bounds[1] or 0)
         width = max(1, -(-(hi - lo + 1) // n))
         inside = F.least(F.greatest(order.cast("long"), F.lit(lo)), F.lit(hi))
-        return df.withColumn(name, F.floor((inside - F.lit(lo)) / F.lit(width)).cast("int"))
-    share = [i / n for i in range(1, n)] or [0.5]
-    size = max(1000, 8 * n)
-    cuts = random_values(df, order.cast("double"), size).agg(F.percentile_approx("value", share, size)).first()[0] or []
-    cuts = sorted(set(cuts)) if n > 1 else []
+        return df.withColumn(name, F.floor((inside - F.lit(lo)) / F.lit(width)).cast("int").alias(name, metadata={"tasks": n}))
+    size = max(10_000, 8 * n)
+    found = random_values(df, order.cast("double"), size).agg(F.sort_array(F.collect_list("value")), F.sum("rows")).first()
+    sample, tasks = found[0], tasks_for(found[1] or 0)
+    n = n if n_buckets else max(n, tasks)
+    cuts = sorted({sample[i * len(sample) // n] for i in range(1, n)}) if sample else []
+    needs = {"tasks": tasks}
     if not cuts:
-        return df.withColumn(name, F.lit(0))
+        return df.withColumn(name, F.lit(0).alias(name, metadata=needs))
     place = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=f"{name}_at", outputCol=f"{name}_in", handleInvalid="keep")
     placed = place.transform(df.withColumn(f"{name}_at", order.cast("double")))
-    return placed.withColumn(name, F.col(f"{name}_in").cast("int")).drop(f"{name}_at", f"{name}_in")
+    return placed.withColumn(name, F.col(f"{name}_in").cast("int").alias(name, metadata=needs)).drop(f"{name}_at", f"{name}_in")
 
 
 def keyed_window(keys: list[str], order: list) -> Window:
@@ -106,10 +112,17 @@ def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-partition by key and bucket once; the windows, the summary
     aggregate and the copy removal all reuse this partitioning. Without a key
     each bucket gets a partition of its own, where hashing would put several
-    in one and leave others empty."""
+    in one and leave others empty.
+
+    The adaptive planner merges partitions until each core has one. Many rows therefore get
+    a fixed number of partitions, so that tasks become more and not larger."""
+    tasks = df.schema[BUCKET].metadata.get("tasks", 0)
     if not keys:
-        return df.repartitionById(shuffle_partitions(df.sparkSession), F.col(BUCKET))
-    return df.repartition(*[F.col(k) for k in keys], F.col(BUCKET))
+        return df.repartitionById(max(tasks, shuffle_partitions(df.sparkSession)), F.col(BUCKET))
+    by = [*[F.col(k) for k in keys], F.col(BUCKET)]
+    if tasks <= df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(*by)
+    return df.repartition(max(tasks, shuffle_partitions(df.sparkSession)), *by)
 
 
 def with_last(df: DataFrame, keys: list[str], value: Column, bucket_by: Column, order: list[str], name: str,

@@ -6,7 +6,9 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from sluice import session
 from sluice.operators import running as R
 from tests.rows import readings
 
@@ -128,3 +130,11 @@ def test_hot_sensor_is_split_across_buckets(spark):
     assert len(sizes) == 16 and max(sizes) <= 2 * 1000 / 16
     assert {x.seq: x.total for x in R.running_total(df, 16).where("id = 's1'").collect()}[2998 // 3 * 3] == sum(
         i % 40 for i in range(3, 3001, 3) if i <= 2998 // 3 * 3)
+
+
+def test_many_rows_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    df = readings(spark, [(i, "s1" if i % 3 == 0 else f"s{i % 50 + 2}", i, i % 40) for i in range(1, 5001)])
+    rows = R.levelled_readings(df, ["id"]).withColumn("task", F.spark_partition_id())
+    sizes = [r["count"] for r in rows.groupBy("task").count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 400
