@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from sluice.operators.joins import merged_ticks
 from sluice.plans.readings import WINDOW_REVISIONS_SQL
-from sluice.session import configure, fresh_dir
-from sluice.sources.tables import stream_table
+from sluice.session import configure, fresh_dir, tasks_for
+from sluice.sources.tables import landed_rows, stream_table
 from sluice.streaming import arrivals as A
 from sluice.streaming import jobs as J
 
@@ -33,7 +33,8 @@ def streaming_window_revisions(spark: SparkSession, folder: str, max_files_per_t
     """Each sensor's window when the largest event time so far is ``delay_s`` past its end, and again for every late
     reading within ``grace_s`` more. Later readings are stored in ``<output>/too_late``."""
     base = output or fresh_dir(spark, "window-revisions")
-    _run(spark, _readings(spark, folder, max_files_per_trigger), A.revisions_writer(base, size_s, delay_s, grace_s), base)
+    _run(spark, _readings(spark, folder, max_files_per_trigger), A.revisions_writer(base, size_s, delay_s, grace_s), base,
+         partitions=tasks_for(landed_rows(spark, folder, "readings")))
     return A.read_batches(spark, f"{base}/out", A.FIRINGS).select(
         "id", F.timestamp_seconds("_wstart").alias("window_start"), F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"), "revision", "n", "seqs")
 

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from sluice.functions.parsing import parse_reading_fields
 from sluice.operators.lateness import lateness_audit
 from sluice.plans.lines import PARSED_LINES
-from sluice.session import configure, fresh_dir
+from sluice.session import configure, fresh_dir, tasks_for
 from sluice.sources.broker import is_text, keyed_records, text_of, topic_batch_writer, topic_stream, unkeyed_records
 from sluice.sources.generators import random_word_line
 from sluice.sources.sinks import hourly_text_writer, jdbc_append, make_folder, read_hourly_text, store_batch, write_once
-from sluice.sources.tables import stream_table
+from sluice.sources.tables import landed_rows, stream_table
 from sluice.streaming import jobs as J
 from sluice.streaming import traces
 
@@ -32,6 +32,12 @@ def _stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger:
     return stream_table(spark, folder, name, max_files_per_trigger)
 
 
+def _tasks(spark: SparkSession, folder: str, name: str = "readings") -> int:
+    """Partitions for a stream that starts with what has landed. A stream keeps their number, and its first
+    micro-batch is the largest."""
+    return tasks_for(landed_rows(spark, folder, name))
+
+
 def _records(spark: SparkSession, folder: str, topic: str, servers: str | None, max_files: int | None) -> DataFrame:
     """One topic's records, from a broker or, without ``servers``, from its stored copy."""
     if not servers:
@@ -46,10 +52,11 @@ def _append(spark: SparkSession, output: str | None, df: DataFrame, label: str,
     return spark.read.schema(df.schema).parquet(f"{base}/out")
 
 
-def _updates(spark: SparkSession, output: str | None, df: DataFrame, label: str, keys: list[str]) -> DataFrame:
+def _updates(spark: SparkSession, output: str | None, df: DataFrame, label: str, keys: list[str],
+             partitions: int | None = None) -> DataFrame:
     base = output or fresh_dir(spark, label)
     J.await_done(J.start_batches(df, J.batch_folder_writer(f"{base}/out"), f"{base}/checkpoint",
-                                 output_mode="update"))
+                                 output_mode="update", partitions=partitions))
     return J.latest_per_key(spark, f"{base}/out", keys)
 
 
@@ -59,7 +66,7 @@ def _trace(spark: SparkSession, output: str | None, folder: str, max_files: int
            label: str) -> DataFrame:
     base = output or fresh_dir(spark, label)
     readings = _stream(spark, folder, "readings", max_files)
-    J.await_done(J.start_batches(readings, traces.trace_writer(trace, base), f"{base}/checkpoint"))
+    J.await_done(J.start_batches(readings, traces.trace_writer(trace, base), f"{base}/checkpoint", partitions=_tasks(spark, folder)))
     return traces.read_trace(spark, trace, base)
 
 
@@ -99,7 +106,8 @@ def sensor_alert_stream_to_broker(spark: SparkSession, folder: str,
         value = F.concat_ws(",", "id", F.col("ts").cast("string"), F.col("vc").cast("string"))
         send(alerts.select("seq", F.encode("id", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value")), batch_id)
 
-    J.await_done(J.start_batches(_stream(spark, folder, "readings", max_files_per_trigger), handle, f"{base}/checkpoint"))
+    J.await_done(J.start_batches(_stream(spark, folder, "readings", max_files_per_trigger), handle, f"{base}/checkpoint",
+                               partitions=_tasks(spark, folder)))
     return spark.read.parquet(f"{base}/topic").select("seq", "key", "value")
 
 
@@ -113,7 +121,7 @@ def readings_dedupe(spark: SparkSession, folder: str,
 def streaming_histogram_snapshot(spark: SparkSession, folder: str,
         max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
     """Final count per sensor and level, kept by a streaming aggregate."""
-    return _updates(spark, output, J.histogram_stream(_stream(spark, folder, "readings", max_files_per_trigger)), "histogram", ["id", "vc"])
+    return _updates(spark, output, J.histogram_stream(_stream(spark, folder, "readings", max_files_per_trigger)), "histogram", ["id", "vc"], _tasks(spark, folder))
 
 
 # ---- windows and aggregates -------------------------------------------------------
@@ -121,13 +129,13 @@ def streaming_histogram_snapshot(spark: SparkSession, folder: str,
 def streaming_window_sum(spark: SparkSession, folder: str,
         max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
     return _updates(spark, output, J.window_sum_stream(_stream(spark, folder, "readings", max_files_per_trigger)), "window-sum",
-                    ["id", "window_start"]).select("id", "window_start", "window_end", "total")
+                    ["id", "window_start"], _tasks(spark, folder)).select("id", "window_start", "window_end", "total")
 
 
 def streaming_running_total_updates(spark: SparkSession, folder: str,
         max_files_per_trigger: int | None = None, output: str | None = None) -> DataFrame:
     """Latest total per sensor from the built-in streaming aggregate."""
-    return _updates(spark, output, J.running_total_updates(_stream(spark, folder, "readings", max_files_per_trigger)), "total-updates", ["id"])
+    return _updates(spark, output, J.running_total_updates(_stream(spark, folder, "readings", max_files_per_trigger)), "total-updates", ["id"], _tasks(spark, folder))
 
 
 def streaming_tumbling_report(spark: SparkSession, folder: str,
@@ -164,7 +172,7 @@ def streaming_lateness_audit(spark: SparkSession, folder: str,
         store(tagged.agg(F.max("ts").alias("ts")), "marks")
 
     readings = J.distinct_readings_stream(_stream(spark, folder, "readings", max_files_per_trigger))
-    J.await_done(J.start_batches(readings, handle, f"{base}/checkpoint"))
+    J.await_done(J.start_batches(readings, handle, f"{base}/checkpoint", partitions=_tasks(spark, folder)))
     return spark.read.schema(f"{LATENESS_TAGS}, batch_id long").parquet(f"{base}/out").drop("batch_id")
 
 

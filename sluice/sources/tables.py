@@ -5,6 +5,7 @@ and a batch read of the same folder agree column for column."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -98,6 +99,16 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(f"{folder}/{name}{{.parquet,-[0-9]*.parquet}}")
 
 
+def landed_rows(spark: SparkSession, folder: str, name: str) -> int:
+    """How many rows of a table have landed so far. Only the files' footers are read."""
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}{{.parquet,-[0-9]*.parquet}}").count()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
+
 LINE_ONLY = T.StructType([T.StructField("value", T.StringType())])
 
 

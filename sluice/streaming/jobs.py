@@ -24,10 +24,10 @@ from sluice.sources.sinks import store_batch
 
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None = None):
-    """Start streams with ``n`` shuffle (and state store) partitions, by
+    """Start streams with ``n`` shuffle (and state store) partitions, at least and by
     default one per core of the cluster. A stream keeps the count it started
     with in its checkpoint, so this only matters for a fresh checkpoint."""
-    n = int(n or spark.sparkContext.defaultParallelism)
+    n = max(int(n or 1), spark.sparkContext.defaultParallelism)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(n))
     try:

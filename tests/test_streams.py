@@ -9,6 +9,7 @@ from sluice.operators import running, words
 from sluice.sources.tables import read_table, stream_table
 from sluice.streaming import jobs as J
 from tests.compare import spark_rows
+from tests.rows import readings
 
 
 def _land(source_file, folder, name, parts):
@@ -254,3 +255,14 @@ def test_a_repeated_batch_keeps_what_it_had_stored(spark, scratch):
     write(spark.range(5), 0)
     write(spark.range(2), 1)
     assert spark.read.parquet(f"{scratch}/out").groupBy("batch_id").count().orderBy("batch_id").collect() == [(0, 3), (1, 2)]
+
+
+def test_streams_start_with_partitions_for_all_that_landed(spark, scratch, monkeypatch):
+    from sluice import session
+    from sluice.plans import streams
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    readings(spark, [(i, f"s{i % 3}", i, i % 40) for i in range(1, 201)]).write.parquet(f"{scratch}/in/readings.parquet")
+    totals = streams.streaming_running_total(spark, f"{scratch}/in", output=f"{scratch}/out")
+    assert totals.count() == 200
+    with open(f"{scratch}/out/checkpoint/offsets/0") as f:
+        assert '"spark.sql.shuffle.partitions":"20"' in f.read()
