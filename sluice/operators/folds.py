@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.prefix import BUCKET, add_order_buckets, attach_carry, clustered, keyed_window
+from sluice.operators.prefix import BUCKET, add_order_buckets, attach_carry, clustered, keyed_window, summarised
 
 
 class Fold(NamedTuple):
@@ -68,13 +68,13 @@ def running_fold(df: DataFrame, keys: list[str], order: str, fold: Fold, name: s
     """Each row with the fold of its key's rows up to and including itself, in column ``name``.
 
     ``order`` is a numeric column; rows of a key that are equal in it are copies and count once."""
-    rows = add_order_buckets(df, F.col(order), n_buckets)
+    rows = add_order_buckets(df, F.col(order), n_buckets, keys)
     sizes = rows.groupBy(*keys, BUCKET).count().groupBy(BUCKET).agg(F.max("count").alias("n"))
     longest, buckets = sizes.agg(F.max("n"), F.count(F.lit(1))).first()
     rows = clustered(rows, keys).dropDuplicates([*keys, BUCKET, order]).withColumn(name, fold.one)
     rows = _scan(rows, name, fold, keyed_window(keys, [order]), longest or 0)
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
-    carry = _scan(rows.groupBy(*keys, BUCKET).agg(F.max_by(name, order).alias("_carry")), "_carry", fold, by_bucket, buckets)
+    carry = _scan(summarised(rows, keys).agg(F.max_by(name, order).alias("_carry")), "_carry", fold, by_bucket, buckets)
     carry = carry.withColumn("_carry", F.lag("_carry").over(by_bucket))
     out = attach_carry(rows, carry, keys)
     return out.withColumn(name, _joined(fold, F.col("_carry"), F.col(name))).drop("_carry", BUCKET)

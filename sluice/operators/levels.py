@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.prefix import BUCKET, add_order_buckets, attach_carry, clustered, earlier_buckets, running
+from sluice.operators.prefix import BUCKET, add_order_buckets, attach_carry, clustered, earlier_buckets, running, summarised
 
 
 def high_level_episodes(readings: DataFrame, limit: int = 10, n_buckets: int | None = None) -> DataFrame:
@@ -17,10 +17,10 @@ def high_level_episodes(readings: DataFrame, limit: int = 10, n_buckets: int | N
     many tasks, and an episode may run through any number of buckets."""
     keys = ["id"]
     r = readings.where(F.col("vc").isNotNull()).select("id", "seq", "ts", "vc")
-    r = clustered(add_order_buckets(r, F.col("ts"), n_buckets), keys).dropDuplicates([*keys, BUCKET, "seq"])
+    r = clustered(add_order_buckets(r, F.col("ts"), n_buckets, keys), keys).dropDuplicates([*keys, BUCKET, "seq"])
     low = F.count_if(F.col("vc") <= limit)
     local = r.withColumn("_low", low.over(running(keys, ["ts", "seq"])))
-    carry = (r.groupBy(*keys, BUCKET).agg(low.alias("_blow"))
+    carry = (summarised(r, keys).agg(low.alias("_blow"))
               .select(*keys, BUCKET, F.sum("_blow").over(earlier_buckets(keys)).alias("_clow")))
     high = attach_carry(local.where(F.col("vc") > limit), carry, keys)
     at = F.struct("ts", "seq")

@@ -16,21 +16,16 @@ from pyspark.sql import functions as F
 
 from sluice.operators.folds import largest_values, running_fold
 from sluice.operators.prefix import (BUCKET, add_order_buckets, attach_carry, clustered,
-                                     earlier_buckets, keyed_window, running, through_bucket)
+                                     earlier_buckets, keyed_window, running, summarised)
 
 ORDER = ["seq"]
 
 
-Bounds = tuple[int, int] | None
-
-
-def levelled_readings(readings: DataFrame, keys: list[str], n_buckets: int | None = None,
-                      bounds: Bounds = None) -> DataFrame:
+def levelled_readings(readings: DataFrame, keys: list[str], n_buckets: int | None = None) -> DataFrame:
     """Readings with a level, bucketed by arrival and clustered by key and bucket,
-    with copies of one reading removed. ``bounds``: the range of ``seq`` that holds
-    most of them, if it is known."""
+    with copies of one reading removed."""
     r = readings.where(F.col("vc").isNotNull())
-    r = add_order_buckets(r, F.col("seq"), n_buckets, bounds=bounds)
+    r = add_order_buckets(r, F.col("seq"), n_buckets, keys)
     r = clustered(r, keys)
     return r.dropDuplicates([*keys, BUCKET, "seq"])
 
@@ -40,22 +35,24 @@ def with_running_count_and_sum(r: DataFrame, keys: list[str]) -> DataFrame:
     this reading, and the event time of its first one."""
     frame = running(keys, ORDER)
     local = (r.withColumn("_ln", F.count(F.lit(1)).over(frame))
-              .withColumn("_lsum", F.sum(F.col("vc").cast("long")).over(frame)))
-    summary = r.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_bn"),
+              .withColumn("_lsum", F.sum(F.col("vc").cast("long")).over(frame))
+              .withColumn("_lts", F.first("ts").over(frame)))
+    summary = summarised(r, keys).agg(F.count(F.lit(1)).alias("_bn"),
                                            F.sum(F.col("vc").cast("long")).alias("_bsum"),
                                            F.min_by("ts", "seq").alias("_bts"))
     carry = summary.select(*keys, BUCKET,
                            F.sum("_bn").over(earlier_buckets(keys)).alias("_cn"),
                            F.sum("_bsum").over(earlier_buckets(keys)).alias("_csum"),
-                           F.first("_bts").over(through_bucket(keys)).alias("_first_ts"))
+                           F.first("_bts").over(earlier_buckets(keys)).alias("_cts"))
     out = attach_carry(local, carry, keys)
     return (out.withColumn("_n", F.coalesce(F.col("_cn"), F.lit(0)) + F.col("_ln"))
-               .withColumn("_sum", F.coalesce(F.col("_csum"), F.lit(0)) + F.col("_lsum")))
+               .withColumn("_sum", F.coalesce(F.col("_csum"), F.lit(0)) + F.col("_lsum"))
+               .withColumn("_first_ts", F.coalesce("_cts", "_lts")))
 
 
-def running_total(readings: DataFrame, n_buckets: int | None = None, bounds: Bounds = None) -> DataFrame:
+def running_total(readings: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """``id, seq, total``: the sensor's sum of levels through each reading, as BIGINT."""
-    r = with_running_count_and_sum(levelled_readings(readings, ["id"], n_buckets, bounds), ["id"])
+    r = with_running_count_and_sum(levelled_readings(readings, ["id"], n_buckets), ["id"])
     return r.select("id", "seq", F.col("_sum").alias("total"))
 
 
@@ -95,14 +92,13 @@ def histogram_snapshot(readings: DataFrame) -> DataFrame:
     return r.groupBy("id", "vc").agg(F.count(F.lit(1)).alias("n"))
 
 
-def jump_alerts(readings: DataFrame, limit: int = 10, n_buckets: int | None = None,
-                bounds: Bounds = None) -> DataFrame:
+def jump_alerts(readings: DataFrame, limit: int = 10, n_buckets: int | None = None) -> DataFrame:
     """``id, seq, vc, prev_vc`` for readings whose level moved by more than
     ``limit`` from the sensor's previous reading (0 before the first one)."""
     keys = ["id"]
-    r = levelled_readings(readings, keys, n_buckets, bounds)
+    r = levelled_readings(readings, keys, n_buckets)
     local = r.withColumn("_lag", F.lag("vc").over(keyed_window(keys, ORDER)))
-    last = r.groupBy(*keys, BUCKET).agg(F.max_by("vc", "seq").alias("_blast"))
+    last = summarised(r, keys).agg(F.max_by("vc", "seq").alias("_blast"))
     carry = last.select(*keys, BUCKET,
                         F.last("_blast", ignorenulls=True).over(earlier_buckets(keys)).alias("_carry"))
     out = attach_carry(local, carry, keys)
@@ -120,8 +116,7 @@ def _strict_least(a: Column, b: Column) -> Column:
 MOST_RANKS = 5
 
 
-def running_top_k(readings: DataFrame, k: int = 3, n_buckets: int | None = None,
-                  bounds: Bounds = None) -> DataFrame:
+def running_top_k(readings: DataFrame, k: int = 3, n_buckets: int | None = None) -> DataFrame:
     """``id, seq, top``: the sensor's ``k`` largest levels so far, descending,
     duplicates kept.
 
@@ -135,7 +130,7 @@ def running_top_k(readings: DataFrame, k: int = 3, n_buckets: int | None = None,
     if k > MOST_RANKS:
         levels = readings.where(F.col("vc").isNotNull()).select("id", "seq", "vc")
         return running_fold(levels, keys, "seq", largest_values("vc", k), "top", n_buckets).select("id", "seq", "top")
-    r = levelled_readings(readings, keys, n_buckets, bounds)
+    r = levelled_readings(readings, keys, n_buckets)
     frame = running(keys, ORDER)
     w = keyed_window(keys, ORDER)
     local = r.withColumn("_l1", F.max("vc").over(frame))
@@ -143,7 +138,7 @@ def running_top_k(readings: DataFrame, k: int = 3, n_buckets: int | None = None,
         before = F.lag(f"_l{j - 1}").over(w)
         local = local.withColumn(f"_l{j}", F.max(_strict_least(F.col("vc"), before)).over(frame))
 
-    summary = local.groupBy(*keys, BUCKET).agg(*[F.max(f"_l{j}").alias(f"_b{j}") for j in range(1, k + 1)])
+    summary = summarised(local, keys).agg(*[F.max(f"_l{j}").alias(f"_b{j}") for j in range(1, k + 1)])
     carry = summary.withColumn("_p1", F.max("_b1").over(earlier_buckets(keys)))
     for j in range(2, k + 1):
         terms = [F.col(f"_b{j}")] + [_strict_least(F.col(f"_b{j - i}"), F.col(f"_p{i}")) for i in range(1, j)]
@@ -169,23 +164,23 @@ def count_window_tumbling(readings: DataFrame, size: int = 5, n_buckets: int | N
 
 
 def count_window_sliding(readings: DataFrame, size: int = 5, slide: int = 2,
-                         n_buckets: int | None = None, bounds: Bounds = None) -> DataFrame:
+                         n_buckets: int | None = None) -> DataFrame:
     """``id, window_no, n, seqs, vcs``: at every ``slide``-th reading of a
     sensor, its last ``size`` readings or fewer.
 
     Each bucket carries its last readings over to the next ones. Every bucket of a sensor
     has a reading, so the ``size`` buckets before one hold all that its windows reach."""
     keys = ["id"]
-    r = levelled_readings(readings, keys, n_buckets, bounds)
+    r = levelled_readings(readings, keys, n_buckets)
     last = F.collect_list(F.struct("seq", "vc")).over(keyed_window(keys, ORDER).rowsBetween(1 - size, 0))
     local = r.withColumn("_ln", F.count(F.lit(1)).over(running(keys, ORDER))).withColumn("_last", last)
-    summary = local.groupBy(*keys, BUCKET).agg(F.max("_ln").alias("_bn"), F.max_by("_last", "seq").alias("_blast"))
+    summary = summarised(local, keys).agg(F.max("_ln").alias("_bn"), F.max_by("_last", "seq").alias("_blast"))
     before = F.flatten(F.collect_list("_blast").over(earlier_buckets(keys).rowsBetween(-size, -1)))
     carry = summary.select(*keys, BUCKET, F.sum("_bn").over(earlier_buckets(keys)).alias("_cn"),
                            F.reverse(F.slice(F.reverse(before), 1, size)).alias("_clast"))
     k = F.coalesce("_cn", F.lit(0)) + F.col("_ln")
     out = attach_carry(local, carry, keys).withColumn("_k", k).where(F.col("_k") % slide == 0)
-    n, reached = F.least(F.col("_k"), F.lit(size)).cast("int"), F.concat("_clast", "_last")
+    n, reached = F.least(F.col("_k"), F.lit(size)).cast("int"), F.coalesce(F.concat("_clast", "_last"), "_last")
     out = out.select("id", (F.col("_k") / slide).cast("long").alias("window_no"), n.alias("n"),
                      F.slice(reached, F.size(reached) - n + 1, n).alias("_rows"))
     return out.select("id", "window_no", "n", F.col("_rows.seq").alias("seqs"), F.col("_rows.vc").alias("vcs"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.prefix import (BUCKET, add_order_buckets, attach_carry, clustered,
-                                     earlier_buckets)
+                                     earlier_buckets, summarised)
 
 
 def merge_intervals(df: DataFrame, key: str, start: Column, end: Column,
@@ -20,7 +20,7 @@ def merge_intervals(df: DataFrame, key: str, start: Column, end: Column,
     the sum of ``count``, the number of rows that one stands for (default: 1)."""
     r = df.select(key, *( [dedupe_on] if dedupe_on else []), (F.lit(1) if count is None else count).cast("long").alias("_n"),
                   F.unix_micros(start).alias("_s"), F.unix_micros(end).alias("_e"))
-    b = clustered(add_order_buckets(r, F.col("_s"), n_buckets), [key])
+    b = clustered(add_order_buckets(r, F.col("_s"), n_buckets, [key]), [key])
     if dedupe_on:
         b = b.dropDuplicates([key, BUCKET, dedupe_on])
     keys = [key]
@@ -30,13 +30,13 @@ def merge_intervals(df: DataFrame, key: str, start: Column, end: Column,
     through = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     local = b.withColumn("_lend", F.max("_e").over(before))
-    ends = b.groupBy(key, BUCKET).agg(F.max("_e").alias("_bend"))
+    ends = summarised(b, keys).agg(F.max("_e").alias("_bend"))
     end_carry = ends.select(key, BUCKET, F.max("_bend").over(earlier_buckets(keys)).alias("_cend"))
     x = attach_carry(local, end_carry, keys)
     prev_end = F.greatest(F.col("_lend"), F.col("_cend"))
     x = x.withColumn("_opens", prev_end.isNull() | (F.col("_s") > prev_end))
     x = x.withColumn("_lstart", F.max(F.when(F.col("_opens"), F.col("_s"))).over(through))
-    starts = x.groupBy(key, BUCKET).agg(F.max(F.when(F.col("_opens"), F.col("_s"))).alias("_bstart"))
+    starts = summarised(x, keys).agg(F.max(F.when(F.col("_opens"), F.col("_s"))).alias("_bstart"))
     start_carry = starts.select(key, BUCKET, F.max("_bstart").over(earlier_buckets(keys)).alias("_cstart"))
     y = attach_carry(x.drop("_cend"), start_carry, keys)
     y = y.withColumn("_session", F.coalesce(F.col("_lstart"), F.col("_cstart")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.text import line_tokens
-from sluice.operators.prefix import BUCKET, add_order_buckets, attach_carry, clustered, earlier_buckets
+from sluice.operators.prefix import BUCKET, add_order_buckets, attach_carry, clustered, earlier_buckets, summarised
 
 
 def tokenize(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
@@ -24,15 +24,13 @@ def word_count(lines: DataFrame) -> DataFrame:
 
 def running_word_count(lines: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """``line_id, pos, word, n``: for every occurrence in line order, how many
-    times the word has occurred so far. Lines are bucketed by ``line_id`` and
+    times the word has occurred so far. Common words are bucketed by ``line_id`` and
     the count is a two-level prefix scan per word, so a very common word is
     spread over many tasks."""
-    lines = add_order_buckets(lines.select("line_id", "value"), F.col("line_id"), n_buckets)
-    toks = lines.select("line_id", BUCKET, F.posexplode(line_tokens(F.col("value"))).alias("pos", "word"))
-    toks = clustered(toks.withColumn("pos", F.col("pos").cast("int")), ["word"])
+    toks = clustered(add_order_buckets(tokenize(lines), F.col("line_id"), n_buckets, ["word"]), ["word"])
     w = F.row_number().over(Window.partitionBy("word", BUCKET).orderBy("line_id", "pos"))
     local = toks.withColumn("_ln", w)
-    summary = toks.groupBy("word", BUCKET).agg(F.count(F.lit(1)).alias("_bn"))
+    summary = summarised(toks, ["word"]).agg(F.count(F.lit(1)).alias("_bn"))
     carry = summary.select("word", BUCKET, F.sum("_bn").over(earlier_buckets(["word"])).alias("_cn"))
     out = attach_carry(local, carry, ["word"])
     return out.select("line_id", "pos", "word",

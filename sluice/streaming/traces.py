@@ -29,12 +29,11 @@ STATE = f"{READING}, last_seq long, earlier long"
 
 
 class Trace(NamedTuple):
-    """``compute`` takes readings and the range of their new ``seq``. ``order`` and
-    ``keep`` say which readings stand for the earlier ones: the first ``keep(n)``, at
-    most ``most``, of a sensor with ``n``. With ``fold`` it is one with the sum of levels.
+    """``compute`` takes readings. ``order`` and ``keep`` say which of them stand for
+    the earlier ones between micro-batches: the first ``keep(n)``, at most ``most``, of a sensor with ``n``. With ``fold`` it is one with the sum of levels.
     ``emitted`` is the ``seq`` whose arrival emits a row."""
 
-    compute: Callable[[DataFrame, tuple[int, int]], DataFrame]
+    compute: Callable[[DataFrame], DataFrame]
     schema: str
     order: tuple[Column, ...] = ()
     keep: Callable[[Column], Column] = lambda n: F.lit(1)
@@ -45,23 +44,23 @@ class Trace(NamedTuple):
 
 
 def running_total() -> Trace:
-    return Trace(lambda r, b: running.running_total(r, bounds=b), "id string, seq long, total long", fold=True)
+    return Trace(lambda r: running.running_total(r), "id string, seq long, total long", fold=True)
 
 
 def jump_alerts(limit: int = 10) -> Trace:
-    return Trace(lambda r, b: running.jump_alerts(r, limit, bounds=b),
+    return Trace(lambda r: running.jump_alerts(r, limit),
                  "id string, seq long, vc int, prev_vc int, ts long", (F.desc("seq"),))
 
 
 def running_top_k(k: int = 3) -> Trace:
-    return Trace(lambda r, b: running.running_top_k(r, k, bounds=b), "id string, seq long, top array<int>",
+    return Trace(lambda r: running.running_top_k(r, k), "id string, seq long, top array<int>",
                  (F.desc("vc"), F.desc("seq")), lambda n: F.lit(k), k)
 
 
 def count_windows(size: int = 5, slide: int = 2) -> Trace:
     """Windows keep their numbers if what stands for the earlier readings leaves out a
     multiple of ``slide`` of them."""
-    return Trace(lambda r, b: running.count_window_sliding(r, size, slide, bounds=b),
+    return Trace(lambda r: running.count_window_sliding(r, size, slide),
                  "id string, window_no long, n int, seqs array<long>, vcs array<int>", (F.desc("seq"),),
                  lambda n: size + F.pmod(n - size, F.lit(slide)), size + slide - 1, emitted="seqs[size(seqs) - 1]", slide=slide)
 
@@ -92,8 +91,7 @@ def trace_writer(trace: Trace, base: str) -> Callable[[DataFrame, int], None]:
             rows = rows.join(seen.where(F.col("seq").between(*bounds)).select("seq"), "seq", "left_anti").select("id", "seq", "ts", "vc")
         store(rows.dropDuplicates(["seq"]), "readings")
         new = spark.read.schema(READING).parquet(f"{base}/readings/batch_id={batch_id}")
-        bounds = tuple(new.agg(F.min("seq"), F.max("seq")).first())
-        if bounds[0] is None:
+        if new.isEmpty():
             return
 
         states = _read(spark, f"{base}/state", STATE, batch_id)
@@ -107,7 +105,7 @@ def trace_writer(trace: Trace, base: str) -> Callable[[DataFrame, int], None]:
         again = new.unionByName(seen.drop("batch_id").join(behind, "id", "left_semi"))
         standing = state.join(behind, "id", "left_anti")
         everything = standing.unionByName(again.withColumns({"last_seq": F.col("seq"), "earlier": F.lit(0).cast("long")}))
-        out = trace.compute(everything.select("id", "seq", "ts", "vc"), bounds).withColumn("_at", F.expr(trace.emitted))
+        out = trace.compute(everything.select("id", "seq", "ts", "vc")).withColumn("_at", F.expr(trace.emitted))
         out = out.join(again.select(F.col("seq").alias("_at")), "_at", "left_semi")
         if trace.slide > 1:
             before = standing.groupBy("id").agg((F.max("earlier") / trace.slide).cast("long").alias("_before"))

@@ -138,3 +138,12 @@ def test_many_rows_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
     rows = R.levelled_readings(df, ["id"]).withColumn("task", F.spark_partition_id())
     sizes = [r["count"] for r in rows.groupBy("task").count().collect()]
     assert sum(sizes) == 5000 and max(sizes) <= 400
+
+
+def test_only_busy_sensors_are_cut_so_little_is_carried(spark):
+    # one sensor holds half of the rows, the others have 3 each
+    df = readings(spark, [(i, "busy" if i % 2 else f"s{i % 2000}", i, i % 40) for i in range(1, 6001)])
+    parts = R.levelled_readings(df, ["id"], n_buckets=16).select("id", "_bucket").distinct().groupBy("id").count()
+    assert {r.id: r["count"] for r in parts.where("count > 1").collect()} == {"busy": 16}
+    plan = R.running_total(df, 16)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
