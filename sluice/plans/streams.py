@@ -166,7 +166,10 @@ def streaming_lateness_audit(spark: SparkSession, folder: str,
         if batch_id:
             marks = spark.read.schema("ts long, batch_id long").parquet(f"{base}/marks")
             earlier = marks.where(F.col("batch_id") < batch_id).agg(F.max("ts")).first()[0]
-        store(lateness_audit(batch, delay_s, earlier=earlier), "out")
+        # Each job on the micro-batch itself would go through the stream's state again.
+        store(batch.select("seq", "id", "ts"), "arrived")
+        arrived = spark.read.schema("seq long, id string, ts long").parquet(f"{base}/arrived/batch_id={batch_id}")
+        store(lateness_audit(arrived, delay_s, earlier=earlier), "out")
         tagged = spark.read.schema(LATENESS_TAGS).parquet(f"{base}/out/batch_id={batch_id}")
         store(tagged.where("is_late"), "late")
         store(tagged.agg(F.max("ts").alias("ts")), "marks")
