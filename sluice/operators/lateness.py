@@ -115,9 +115,9 @@ def window_revisions(readings: DataFrame, size_s: int = 10, delay_s: int = 3, gr
                         F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"), "revision", "n", "seqs")
 
 
-def window_firings(classified: DataFrame) -> DataFrame:
-    """``id, _wstart, revision, n, seqs, late_seq`` for each firing of the windows in the result of
-    :func:`classify_lateness`. ``late_seq`` is the late reading that caused it, null for a first firing."""
+def window_firings(classified: DataFrame, cause: str = "seq") -> DataFrame:
+    """``id, _wstart, revision, n, seqs, cause`` for each firing of the windows in the result of
+    :func:`classify_lateness`. ``cause`` is that column of the late reading that caused it, null for a first firing."""
     on_time = (classified.where(F.col("lateness") == "on_time").groupBy("id", "_wstart")
                .agg(F.count(F.lit(1)).alias("_n0"), F.sort_array(F.collect_list("seq")).alias("_seqs0")))
     w = Window.partitionBy("id", "_wstart").orderBy("seq")
@@ -127,9 +127,9 @@ def window_firings(classified: DataFrame) -> DataFrame:
     every = F.concat(F.coalesce("_seqs0", F.array().cast("array<bigint>")), "_cum")
     revised = late.join(on_time, ["id", "_wstart"], "left").select(
         "id", "_wstart", (F.col("_k") - F.col("_n0").isNull().cast("int")).alias("revision"),
-        (F.coalesce("_n0", F.lit(0)) + F.col("_k")).alias("n"), F.array_sort(every).alias("seqs"), F.col("seq").alias("late_seq"))
+        (F.coalesce("_n0", F.lit(0)) + F.col("_k")).alias("n"), F.array_sort(every).alias("seqs"), F.col(cause).alias("cause"))
     return on_time.select("id", "_wstart", F.lit(0).alias("revision"), F.col("_n0").alias("n"), F.col("_seqs0").alias("seqs"),
-                          F.lit(None).cast("long").alias("late_seq")).unionByName(revised)
+                          F.lit(None).cast(classified.schema[cause].dataType).alias("cause")).unionByName(revised)
 
 
 def window_corrections(readings: DataFrame, size_s: int = 10, delay_s: int = 3,

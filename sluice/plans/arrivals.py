@@ -19,8 +19,11 @@ from sluice.streaming import arrivals as A
 from sluice.streaming import jobs as J
 
 
-def _run(spark: SparkSession, rows: DataFrame, handle: Callable[[DataFrame, int], None], base: str, **options) -> None:
-    J.await_done(J.start_batches(rows, handle, f"{base}/checkpoint", **options))
+def _run(spark: SparkSession, folder: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], base: str,
+         names: tuple[str, ...] = ("readings",), **options) -> None:
+    """Run a stream over the tables ``names`` with partitions for all that has landed, which its first micro-batch takes."""
+    tasks = tasks_for(sum(landed_rows(spark, folder, name) for name in names))
+    J.await_done(J.start_batches(rows, handle, f"{base}/checkpoint", partitions=tasks, **options))
 
 
 def _readings(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -33,8 +36,7 @@ def streaming_window_revisions(spark: SparkSession, folder: str, max_files_per_t
     """Each sensor's window when the largest event time so far is ``delay_s`` past its end, and again for every late
     reading within ``grace_s`` more. Later readings are stored in ``<output>/too_late``."""
     base = output or fresh_dir(spark, "window-revisions")
-    _run(spark, _readings(spark, folder, max_files_per_trigger), A.revisions_writer(base, size_s, delay_s, grace_s), base,
-         partitions=tasks_for(landed_rows(spark, folder, "readings")))
+    _run(spark, folder, _readings(spark, folder, max_files_per_trigger), A.revisions_writer(base, size_s, delay_s, grace_s), base)
     return A.read_batches(spark, f"{base}/out", A.FIRINGS).select(
         "id", F.timestamp_seconds("_wstart").alias("window_start"), F.timestamp_seconds(F.col("_wstart") + size_s).alias("window_end"), "revision", "n", "seqs")
 
@@ -45,7 +47,7 @@ def streaming_event_deadlines(spark: SparkSession, folder: str, max_files_per_tr
     configure(spark)
     base = output or fresh_dir(spark, "deadlines")
     arrivals = A.first_arrivals(stream_table(spark, folder, "readings", max_files_per_trigger))
-    _run(spark, arrivals, A.deadlines_writer(base, after_s, delay_s), base, output_mode="update")
+    _run(spark, folder, arrivals, A.deadlines_writer(base, after_s, delay_s), base, output_mode="update")
     return A.read_batches(spark, f"{base}/out", "id string, deadline long, fired_after_seq long").withColumn(
         "deadline", F.timestamp_seconds("deadline"))
 
@@ -60,7 +62,7 @@ def streaming_ingest_deadlines(spark: SparkSession, folder: str, max_files_per_t
     base = output or fresh_dir(spark, "clock-timers")
     arrivals = stream_table(spark, folder, "readings", max_files_per_trigger).dropDuplicates(["id", "ingest_time"])
     for _ in range(after_s + 1):
-        _run(spark, A.with_heartbeats(arrivals), A.clock_timers_writer(base, after_s), base)
+        _run(spark, folder, A.with_heartbeats(arrivals), A.clock_timers_writer(base, after_s), base)
         if A.after_last(spark, base, "clock").last("waiting", A.CLOCK_TIMER).isEmpty():
             break
         time.sleep(1)
@@ -73,7 +75,7 @@ def streaming_session_report(spark: SparkSession, folder: str, max_files_per_tri
     which each reading sets its own."""
     base = output or fresh_dir(spark, "sessions")
     gap = gap if isinstance(gap, Column) else F.lit(gap)
-    _run(spark, _readings(spark, folder, max_files_per_trigger), A.sessions_writer(base, gap), base)
+    _run(spark, folder, _readings(spark, folder, max_files_per_trigger), A.sessions_writer(base, gap), base)
     return A.read_batches(spark, f"{base}/out", A.SESSION)
 
 
@@ -85,15 +87,18 @@ def feed_silence_alarms(spark: SparkSession, folder: str, max_files_per_trigger:
     when all feeds are silent. An ``output`` folder must keep to one of the two."""
     base = output or fresh_dir(spark, "silence")
     rows = _readings(spark, folder, max_files_per_trigger)
-    _run(spark, A.with_heartbeats(rows) if heartbeats else rows, A.silence_writer(base, timeout_s), base)
+    _run(spark, folder, A.with_heartbeats(rows) if heartbeats else rows, A.silence_writer(base, timeout_s), base)
     return A.read_batches(spark, f"{base}/out", A.ALARMS)
 
 
+TICKS = ("left_ticks", "right_ticks")
+
+
 def _tick_job(spark: SparkSession, folder: str, max_files: int | None, output: str | None, job: A.TickJob, label: str) -> DataFrame:
     configure(spark)
     base = output or fresh_dir(spark, label)
-    ticks = merged_ticks(*(stream_table(spark, folder, name, max_files) for name in ("left_ticks", "right_ticks")))
-    _run(spark, ticks.dropDuplicates(["side", "seq"]), A.ticks_writer(job, base), base)
+    ticks = merged_ticks(*(stream_table(spark, folder, name, max_files) for name in TICKS))
+    _run(spark, folder, ticks.dropDuplicates(["side", "seq"]), A.ticks_writer(job, base), base, TICKS)
     return A.read_ticks(spark, job, base)
 
 

@@ -32,6 +32,11 @@ class Tables:
         store_batch(df, f"{self.base}/{name}", self.batch_id)
         return self.spark.read.schema(df.schema).parquet(f"{self.base}/{name}/batch_id={self.batch_id}")
 
+    def arrived(self, batch: DataFrame) -> DataFrame:
+        """The micro-batch's rows, stored. Every job on the micro-batch itself would go through the stream's state
+        again to drop copies, which costs more than the rest."""
+        return self.keep(batch, "arrived")
+
     def last(self, name: str, schema: str) -> DataFrame:
         """What the micro-batch before this one kept. Its folder is read by its path, so that the
         number of earlier ones doesn't matter."""
@@ -77,21 +82,20 @@ def revisions_writer(base: str, size_s: int = 10, delay_s: int = 3, grace_s: int
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables = Tables(batch.sparkSession, base, batch_id)
         before = tables.last("marks", "ts long").agg(F.max("ts")).first()[0]
-        judged = classify_lateness(batch, size_s, delay_s, grace_s, earlier=before)
+        judged = classify_lateness(tables.arrived(batch.select("id", "seq", "ts", "vc")), size_s, delay_s, grace_s, earlier=before)
         new = tables.keep(judged.select("id", "seq", "ts", "vc", "_wstart", "lateness"), "judged")
         latest = tables.keep(new.select("ts").unionByName(tables.last("marks", "ts long")).agg(F.max("ts").alias("ts")), "marks").first()[0]
         end = F.col("_wstart") + size_s
         tables.keep(new.where("lateness = 'too_late'").select("seq", "id", "ts", "vc", F.timestamp_seconds(end).alias("window_end")), "too_late")
 
-        window = "id string, _wstart long, seq long, lateness string"
-        still_open = tables.last("open", window)
-        known = still_open.unionByName(new.where("lateness <> 'too_late'").select("id", "_wstart", "seq", "lateness"))
-        fresh = new.where("lateness = 'late'").select(F.col("seq").alias("late_seq"), F.lit(True).alias("_fresh"))
+        still_open = tables.last("open", "id string, _wstart long, seq long, lateness string")
+        known = still_open.withColumn("fresh", F.lit(False)).unionByName(
+            new.where("lateness <> 'too_late'").select("id", "_wstart", "seq", "lateness", F.lit(True).alias("fresh")))
         mark = F.lit(latest).cast("long") - delay_s
-        first = F.col("late_seq").isNull() & (end <= mark) & F.coalesce(end > F.lit(before).cast("long") - delay_s, F.lit(True))
-        fired = window_firings(known).join(fresh, "late_seq", "left").where(first | F.col("_fresh"))
+        first = F.col("cause").isNull() & (end <= mark) & F.coalesce(end > F.lit(before).cast("long") - delay_s, F.lit(True))
+        fired = window_firings(known, "fresh").where(first | F.col("cause"))
         tables.keep(fired.select("id", "_wstart", F.col("revision").cast("int").alias("revision"), "n", "seqs"), "out")
-        tables.keep(known.where(F.coalesce(end + grace_s > mark, F.lit(True))), "open")
+        tables.keep(known.drop("fresh").where(F.coalesce(end + grace_s > mark, F.lit(True))), "open")
     return handle
 
 
@@ -113,7 +117,7 @@ def deadlines_writer(base: str, after_s: int = 5, delay_s: int = 3) -> Callable[
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables = Tables(batch.sparkSession, base, batch_id)
         latest, seen = tables.last("marks", "ts long, seq long").first() or (None, None)
-        new = tables.keep(batch.where(F.coalesce(F.col("seq") > F.lit(seen).cast("long"), F.lit(True))), "arrived")
+        new = tables.arrived(batch.where(F.coalesce(F.col("seq") > F.lit(seen).cast("long"), F.lit(True))))
         marks = new.select("ts", "seq").unionByName(tables.last("marks", "ts long, seq long"))
         tables.keep(marks.agg(F.max("ts").alias("ts"), F.max("seq").alias("seq")), "marks")
         # What was reached before lets a timer fire at once, which is after the reading that sets it.
@@ -135,6 +139,7 @@ def clock_timers_writer(base: str, after_s: int = 5) -> Callable[[DataFrame, int
     heartbeat. Only timers that haven't fired are kept."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables = Tables(batch.sparkSession, base, batch_id)
+        batch = tables.arrived(batch.select("id", "seq", "ingest_time"))
         times = batch.select(F.col("ingest_time").alias("at")).unionByName(tables.last("clock", "at timestamp"))
         now = tables.keep(times.agg(F.max("at").alias("at")), "clock").first()[0]
         new = ingest_deadlines(batch.where("seq is not null"), after_s)
@@ -153,12 +158,13 @@ SESSION = "id string, session_start timestamp, session_end timestamp, n long"
 def _merged_sessions(tables: Tables, batch: DataFrame, key: str, gap: Column) -> tuple[DataFrame, Column, Column]:
     """The sessions that ``batch`` and what was kept of earlier ones make, and the latest arrival
     before and after it. Each row lasts ``gap`` seconds; without a key or a positive gap it only moves the clock."""
+    batch = tables.arrived(batch.select(F.col(key).alias("id"), "ingest_time", gap.alias("gap")))
     clocks = tables.last("clock", "at timestamp")
     before = F.lit(clocks.agg(F.max("at")).first()[0]).cast("timestamp")
     now = tables.keep(batch.select(F.col("ingest_time").alias("at")).unionByName(clocks).agg(F.max("at").alias("at")), "clock").first()[0]
-    length = F.make_dt_interval(secs=gap.cast("decimal(18,6)"))
-    rows = batch.where(F.col(key).isNotNull() & (gap > 0)).select(
-        F.col(key).alias("id"), F.col("ingest_time").alias("session_start"), (F.col("ingest_time") + length).alias("session_end"), F.lit(1).cast("long").alias("n"))
+    length = F.make_dt_interval(secs=F.col("gap").cast("decimal(18,6)"))
+    rows = batch.where("id is not null and gap > 0").select(
+        "id", F.col("ingest_time").alias("session_start"), (F.col("ingest_time") + length).alias("session_end"), F.lit(1).cast("long").alias("n"))
     every = tables.last("open", SESSION).unionByName(rows)
     merged = merge_intervals(every, "id", F.col("session_start"), F.col("session_end"), dedupe_on=None, count=F.col("n"))
     return tables.keep(merged, "sessions"), before, F.lit(now).cast("timestamp")
@@ -232,6 +238,7 @@ def ticks_writer(job: TickJob, base: str) -> Callable[[DataFrame, int], None]:
     arrival; what still waits when the input ends is judged by :func:`read_ticks`."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables = Tables(batch.sparkSession, base, batch_id)
+        batch = tables.arrived(batch)
         reached = batch.groupBy("side").agg(F.max("ingest_time").alias("at")).unionByName(tables.last("reached", "side int, at timestamp"))
         reached = tables.keep(reached.groupBy("side").agg(F.max("at").alias("at")), "reached")
         sides, at = reached.agg(F.count(F.lit(1)), F.min("at")).first()

@@ -6,9 +6,12 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.plans import arrivals, readings, ticks
+from sluice.streaming import arrivals as A
 from tests.compare import diff, duck
+from tests.rows import readings as some_readings
 
 JOBS = {
     "deadlines": (arrivals.streaming_event_deadlines, readings.EVENT_DEADLINES_SQL),
@@ -56,3 +59,17 @@ def test_silence_of_all_feeds_is_noticed_by_the_clock(spark, data_dir, scratch):
     alarms = arrivals.feed_silence_alarms(spark, landing, output=out, heartbeats=True).where("event = 'silent'")
     newest = alarms.groupBy("source").agg({"at": "max"}).collect()
     assert {tuple(r) for r in newest} == {(source, at.replace(tzinfo=None)) for source, at in last}
+
+
+@pytest.mark.parametrize("writer", [A.revisions_writer, lambda base: A.sessions_writer(base, F.lit(5)), A.silence_writer])
+def test_a_micro_batch_is_read_once(spark, scratch, writer):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    rows = some_readings(spark, [(i, f"s{i % 3}", i, 5) for i in range(1, 41)])
+    writer(scratch)(rows.mapInPandas(counted, rows.schema), 0)
+    assert read.value == 40
