@@ -8,6 +8,9 @@ only with rules that share one of its tokens."""
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,26 +60,41 @@ def mine_rules(labelled: DataFrame, least_pages: int = 20, support: float = 0.00
     ``least_pages``, and are blocked with at least ``confidence``.
 
     A long URL has very many combinations. Tokens that always occur together therefore count as one,
-    and of what is left each page is mined by the ``longest`` tokens that go with blocked pages most. Tokens
-    too rare for a rule are left out first. No page is."""
+    and a token that is a rule by itself isn't combined further, because longer rules with it fit no other URL.
+    Where pages still have more than ``longest`` tokens, the search is split by the first token of a combination:
+    the pages that have it are mined on their own by the tokens that follow. So no combination is left out."""
     rows = stored(labelled.where("url is not null and blocked is not null").select(
         F.monotonically_increasing_id().alias("row"), url_tokens(F.col("url")).alias("tokens"), "blocked"), "url-baskets")
-    pages = rows.count()
-    least = max(support * pages, least_pages, 1)
-    each = rows.select("row", "blocked", F.explode("tokens").alias("token"))
-    mark = F.xxhash64("row")
-    counts = each.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.count_if("blocked").alias("bad"), F.bit_xor(mark).alias("rows"),
-                                       F.sum(F.shiftright(mark, 20)).alias("sum")).where(F.col("bad") >= least)
-    groups = stored(counts.groupBy("n", "bad", "rows", "sum").agg(F.min("token").alias("token"), F.collect_list("token").alias("members")), "url-tokens")
-    rank = F.struct((-F.col("bad") / F.col("n")).alias("safe"), (-F.col("n")).alias("rare"), "token")
-    kept = each.join(groups, "token").groupBy("row").agg(F.slice(F.array_sort(F.collect_list(rank)), 1, longest).alias("kept"))
-    items = F.concat(F.coalesce("kept.token", F.array().cast("array<string>")),
-                     F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>")))
-    baskets = stored(rows.join(kept, "row", "left").select(items.alias("items")), "url-baskets")
-    found = FPGrowth(itemsCol="items", minSupport=min(1.0, least / max(1, pages)), minConfidence=confidence).fit(baskets).associationRules
+    least = max(support * rows.count(), least_pages, 1)
+    mark, share = F.xxhash64("row"), F.col("bad") / F.col("n")
+    part = rows.withColumn("given", F.array().cast("array<string>"))
+    rules, names, baskets = [], [], []
+    while not baskets or not part.isEmpty():
+        each = part.select("given", "row", "blocked", F.explode("tokens").alias("token"))
+        counts = each.groupBy("given", "token").agg(F.count(F.lit(1)).alias("n"), F.count_if("blocked").alias("bad"), F.bit_xor(mark).alias("rows"),
+                                                    F.sum(F.shiftright(mark, 20)).alias("sum")).where(F.col("bad") >= least)
+        groups = counts.groupBy("given", "n", "bad", "rows", "sum").agg(F.min("token").alias("token"), F.collect_list("token").alias("members"))
+        groups = stored(groups.withColumn("item", F.concat_ws(" ", "given", "token")), "url-tokens")
+        rules.append(groups.where(share >= confidence).select(F.concat("given", "members").alias("tokens"), share.alias("confidence")))
+        names.append(groups.select("item", F.concat("given", "members").alias("members")))
+        rank = F.struct((-share).alias("safe"), (-F.col("n")).alias("rare"), "token", "item", "members")
+        kept = stored(each.join(groups.where(share < confidence), ["given", "token"]).groupBy("given", "row", "blocked").agg(
+            F.array_sort(F.collect_list(rank)).alias("kept")), "url-baskets")
+        long = kept.groupBy("given").agg(F.max(F.size("kept")).alias("most")).where(F.col("most") > longest).select("given")
+        baskets.append(kept.join(long, "given", "left_anti").select("kept.item", "blocked"))
+        first = kept.join(long, "given").select("*", F.posexplode("kept").alias("at", "first"))
+        part = stored(first.select(F.concat("given", "first.members").alias("given"), "row", "blocked", F.flatten(
+            F.slice("kept.members", F.col("at") + 2, F.size("kept"))).alias("tokens")), "url-baskets")
+
+    blocked = F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))
+    mined = stored(reduce(DataFrame.unionByName, baskets).select(F.concat("item", blocked).alias("items")), "url-baskets")
+    enough = (math.ceil(least) - 0.5) / max(1, mined.count())
+    found = FPGrowth(itemsCol="items", minSupport=min(1.0, enough), minConfidence=confidence).fit(mined).associationRules
     found = found.where(F.array_contains("consequent", BLOCKED)).select(F.monotonically_increasing_id().alias("rule"), "antecedent", "confidence")
-    found = stored(found, "url-rules").select("rule", "confidence", F.explode("antecedent").alias("token"))
-    return found.join(groups, "token").groupBy("rule", "confidence").agg(F.flatten(F.collect_list("members")).alias("tokens")).select("tokens", "confidence")
+    found = stored(found, "url-rules").select("rule", "confidence", F.explode("antecedent").alias("item"))
+    combined = found.join(reduce(DataFrame.unionByName, names), "item").groupBy("rule", "confidence").agg(
+        F.array_distinct(F.flatten(F.collect_list("members"))).alias("tokens"))
+    return reduce(DataFrame.unionByName, rules).unionByName(combined.select("tokens", "confidence"))
 
 
 def rule_index(rules: DataFrame, pages: DataFrame) -> DataFrame:

@@ -50,6 +50,25 @@ def test_long_urls_with_shared_parameters_are_mined(spark, missing):
     assert verdicts == {i: "block" if bad else "allow" for i, (_, bad) in enumerate(urls)}
 
 
+def test_long_urls_are_mined_by_all_their_tokens(spark):
+    """Pages have up to eight tokens, of which ``a`` and ``b`` tell only together that a page is blocked."""
+    rnd = random.Random(5)
+    pages = []
+    for _ in range(400):
+        words = {w for w in "abcdefgh" if rnd.random() < 0.6}
+        pages.append((words, {"a", "b"} <= words or len(words & set("cdefgh")) > 4))
+    urls = [("s:///" + "/".join(sorted(words)), bad) for words, bad in pages]
+    found = url_rules.mine_rules(spark.createDataFrame(urls, "url string, blocked boolean"), 20, 0, 0.9, longest=3).collect()
+    got = {frozenset(t[2:] for t in r.tokens): round(r.confidence, 6) for r in found}
+    expected = {}
+    for combination in (frozenset(c) for size in range(1, 9) for c in itertools.combinations("abcdefgh", size)):
+        hits = [bad for words, bad in pages if words >= combination]
+        if sum(hits) >= 20 and sum(hits) / len(hits) >= 0.9:
+            expected[combination] = round(sum(hits) / len(hits), 6)
+    shortest = {c for c in expected if not any(other < c for other in expected)}
+    assert frozenset("ab") in shortest and shortest <= set(got) and got.items() <= expected.items()
+
+
 def test_index_keeps_its_buckets_when_opened_again(spark):
     docs = spark.createDataFrame([(i, f"text {i}") for i in range(200)], "doc_id long, text string")
     path = fresh_dir(spark, "digest-index")
