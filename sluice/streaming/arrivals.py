@@ -37,6 +37,18 @@ class Tables:
         again to drop copies, which costs more than the rest."""
         return self.keep(batch, "arrived")
 
+    def first_arrived(self, batch: DataFrame, by: tuple[str, ...] = ("seq",)) -> DataFrame:
+        """The micro-batch's rows, stored without copies, which are equal in ``by``. Copies of what earlier ones had
+        (same ``seq``) are left out too, however late they come. Only the
+        stretch of ``seq`` that the micro-batch covers is looked up, all at once. Streaming state would look up row by row."""
+        rows = self.arrived(batch.dropDuplicates([*by]))
+        bounds = rows.agg(F.min("seq"), F.max("seq")).first() if self.batch_id else (None, None)
+        if bounds[0] is None:
+            return rows
+        earlier = self.spark.read.schema("seq long, batch_id long").parquet(f"{self.base}/arrived")
+        known = earlier.where((F.col("batch_id") < self.batch_id) & F.col("seq").between(*bounds)).select("seq")
+        return rows if known.isEmpty() else self.keep(rows.join(known, "seq", "left_anti"), "new")
+
     def last(self, name: str, schema: str) -> DataFrame:
         """What the micro-batch before this one kept. Its folder is read by its path, so that the
         number of earlier ones doesn't matter."""
@@ -75,14 +87,14 @@ TOO_LATE = "seq long, id string, ts long, vc int, window_end timestamp"
 
 
 def revisions_writer(base: str, size_s: int = 10, delay_s: int = 3, grace_s: int = 2) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler for readings without copies: each firing of a sensor's window goes to
+    """foreachBatch handler for readings: each firing of a sensor's window goes to
     ``<base>/out``, readings that come after the grace period to ``<base>/too_late``.
 
     A window is kept until the largest event time less ``delay_s`` reaches its end and grace."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables = Tables(batch.sparkSession, base, batch_id)
         before = tables.last("marks", "ts long").agg(F.max("ts")).first()[0]
-        judged = classify_lateness(tables.arrived(batch.select("id", "seq", "ts", "vc")), size_s, delay_s, grace_s, earlier=before)
+        judged = classify_lateness(tables.first_arrived(batch.select("id", "seq", "ts", "vc")), size_s, delay_s, grace_s, earlier=before)
         new = tables.keep(judged.select("id", "seq", "ts", "vc", "_wstart", "lateness"), "judged")
         latest = tables.keep(new.select("ts").unionByName(tables.last("marks", "ts long")).agg(F.max("ts").alias("ts")), "marks").first()[0]
         end = F.col("_wstart") + size_s
@@ -158,7 +170,8 @@ SESSION = "id string, session_start timestamp, session_end timestamp, n long"
 def _merged_sessions(tables: Tables, batch: DataFrame, key: str, gap: Column) -> tuple[DataFrame, Column, Column]:
     """The sessions that ``batch`` and what was kept of earlier ones make, and the latest arrival
     before and after it. Each row lasts ``gap`` seconds; without a key or a positive gap it only moves the clock."""
-    batch = tables.arrived(batch.select(F.col(key).alias("id"), "ingest_time", gap.alias("gap")))
+    # Heartbeats have no seq and differ in their time.
+    batch = tables.first_arrived(batch.select("seq", F.col(key).alias("id"), "ingest_time", gap.alias("gap")), ("seq", "ingest_time"))
     clocks = tables.last("clock", "at timestamp")
     before = F.lit(clocks.agg(F.max("at")).first()[0]).cast("timestamp")
     now = tables.keep(batch.select(F.col("ingest_time").alias("at")).unionByName(clocks).agg(F.max("at").alias("at")), "clock").first()[0]
@@ -171,7 +184,7 @@ def _merged_sessions(tables: Tables, batch: DataFrame, key: str, gap: Column) ->
 
 
 def sessions_writer(base: str, gap: Column) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler for readings without copies: each sensor's sessions by arrival go to
+    """foreachBatch handler for readings: each sensor's sessions by arrival go to
     ``<base>/out`` once any reading has arrived after their end. ``gap``: seconds that a reading keeps its
     session open, a number or a column of the reading."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -187,7 +200,7 @@ ALARMS = "source string, at timestamp, event string, last_seen timestamp"
 
 
 def silence_writer(base: str, timeout_s: int = 5) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler for readings without copies: an alarm goes to ``<base>/out`` when a feed has sent
+    """foreachBatch handler for readings: an alarm goes to ``<base>/out`` when a feed has sent
     nothing for over ``timeout_s``, and a note when it is back.
 
     A feed's readings form sessions that last as long as it isn't silent. Of each feed only the last is kept."""

@@ -73,3 +73,11 @@ def test_a_micro_batch_is_read_once(spark, scratch, writer):
     rows = some_readings(spark, [(i, f"s{i % 3}", i, 5) for i in range(1, 41)])
     writer(scratch)(rows.mapInPandas(counted, rows.schema), 0)
     assert read.value == 40
+
+
+def test_copies_of_readings_count_once_in_and_across_micro_batches(spark, scratch):
+    write = A.sessions_writer(scratch, F.lit(5))
+    first, second = [(1, "s1", 1, 5), (2, "s1", 2, 5), (2, "s1", 2, 5)], [(2, "s1", 2, 5), (3, "s1", 3, 5), (3, "s1", 3, 5), (90, "s2", 90, 5)]
+    for batch_id, rows in enumerate((first, second)):
+        write(some_readings(spark, rows), batch_id)
+    assert [(r.id, r.n) for r in A.read_batches(spark, f"{scratch}/out", A.SESSION).collect()] == [("s1", 3)]
