@@ -266,3 +266,15 @@ def test_streams_start_with_partitions_for_all_that_landed(spark, scratch, monke
     assert totals.count() == 200
     with open(f"{scratch}/out/checkpoint/offsets/0") as f:
         assert '"spark.sql.shuffle.partitions":"20"' in f.read()
+
+
+def test_latest_values_of_many_rows_get_more_tasks_and_not_larger_ones(spark, scratch, monkeypatch):
+    from sluice import session
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    for batch_id in (0, 1):
+        rows = spark.range(2500 * batch_id, 5000).select(F.col("id").alias("key"), F.lit(batch_id).alias("value"))
+        rows.write.parquet(f"{scratch}/out/batch_id={batch_id}")
+    latest = J.latest_per_key(spark, f"{scratch}/out", ["key"]).withColumn("task", F.spark_partition_id())
+    sizes = latest.groupBy("task", "value").count().collect()
+    assert sum(r["count"] for r in sizes if r.value == 0) == sum(r["count"] for r in sizes if r.value == 1) == 2500
+    assert max(r["count"] for r in sizes) <= 200
