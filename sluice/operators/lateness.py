streaming_window_revisions: gather each window's readings once

Symptom: the job read its judged readings three times to work out when windows fire.
Evidence: two stages of the same run collected the same on-time readings per window, one for first firings and one to join to late readings; each took 14 to 15 CPU seconds and shuffled 62 MB.
Fix: one aggregation collects the on-time and late readings of a window, and each firing is a row made from it. The second aggregation, the join and the window function are gone.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1404 -> 1068 s, shuffle 3.69 -> 1.57 GB, spill 0.02 -> 0.00 GB, read 4.45 -> 3.51 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 405 -> 168 MB; at 6 GB of input CPU 6660 -> 4740 s, shuffle 23.47 -> 9.69 GB, spill 9.40 -> 9.57 GB, read 31.66 -> 23.54 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 1040 -> 940 MB; with hot keys, at 1 GB of input CPU 1211 -> 957 s, shuffle 3.57 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 3.48 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 370 -> 134 MB.

@@ -118,18 +118,20 @@ def window_revisions(readings: DataFrame, size_s: int = 10, delay_s: int = 3, gr
 def window_firings(classified: DataFrame, cause: str = "seq") -> DataFrame:
     """``id, _wstart, revision, n, seqs, cause`` for each firing of the windows in the result of
     :func:`classify_lateness`. ``cause`` is that column of the late reading that caused it, null for a first firing."""
-    on_time = (classified.where(F.col("lateness") == "on_time").groupBy("id", "_wstart")
-               .agg(F.count(F.lit(1)).alias("_n0"), F.sort_array(F.collect_list("seq")).alias("_seqs0")))
-    w = Window.partitionBy("id", "_wstart").orderBy("seq")
-    late = (classified.where(F.col("lateness") == "late")
-            .withColumn("_k", F.row_number().over(w))
-            .withColumn("_cum", F.collect_list("seq").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    every = F.concat(F.coalesce("_seqs0", F.array().cast("array<bigint>")), "_cum")
-    revised = late.join(on_time, ["id", "_wstart"], "left").select(
-        "id", "_wstart", (F.col("_k") - F.col("_n0").isNull().cast("int")).alias("revision"),
-        (F.coalesce("_n0", F.lit(0)) + F.col("_k")).alias("n"), F.array_sort(every).alias("seqs"), F.col(cause).alias("cause"))
-    return on_time.select("id", "_wstart", F.lit(0).alias("revision"), F.col("_n0").alias("n"), F.col("_seqs0").alias("seqs"),
-                          F.lit(None).cast(classified.schema[cause].dataType).alias("cause")).unionByName(revised)
+    on_time, late = F.col("lateness") == "on_time", F.col("lateness") == "late"
+    windows = classified.where(on_time | late).groupBy("id", "_wstart").agg(
+        F.count_if(on_time).alias("_n0"), F.sort_array(F.collect_list(F.when(on_time, F.col("seq")))).alias("_seqs0"),
+        F.sort_array(F.collect_list(F.when(late, F.struct("seq", F.col(cause).alias("cause"))))).alias("_late"))
+    # Firing 0 has the on-time readings, if there are any, and firing k also the first k late ones.
+    k, n_late = F.col("_k"), F.size("_late")
+    fired = windows.withColumn("_k", F.explode(F.sequence(F.when(F.col("_n0") > 0, 0).otherwise(1), n_late)))
+    # Readings without an id have no sensor in common, so late ones don't revise what came on time.
+    revises = F.col("id").isNotNull() | (k == 0)
+    before = F.when(revises, F.col("_n0")).otherwise(0)
+    every = F.concat(F.when(revises, F.col("_seqs0")).otherwise(F.array().cast("array<bigint>")),
+                     F.array_compact(F.slice("_late.seq", F.lit(1), k)))
+    return fired.select("id", "_wstart", (k - (before == 0).cast("int")).alias("revision"), (before + k).alias("n"),
+                        F.when(k == 0, F.col("_seqs0")).otherwise(F.sort_array(every)).alias("seqs"), F.get("_late.cause", k - 1).alias("cause"))
 
 
 def window_corrections(readings: DataFrame, size_s: int = 10, delay_s: int = 3,

@@ -36,6 +36,26 @@ def test_window_without_on_time_rows_starts_at_revision_zero(spark):
     assert [(r.revision, r.seqs) for r in revs.orderBy("revision").collect()] == [(0, [2]), (1, [2, 3])]
 
 
+def test_late_readings_without_an_id_revise_nothing(spark):
+    df = readings(spark, [(1, None, 1, 1), (2, "s1", 13, 1), (3, None, 2, 1), (4, None, 3, 1)])
+    revs = L.window_revisions(df, 10, 3, 2).where("id is null").collect()
+    assert sorted((r.revision, r.n, r.seqs) for r in revs) == [(0, 1, [1]), (0, 1, [3]), (1, 2, [3, 4])]
+
+
+def test_firings_read_the_readings_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    rows = L.classify_lateness(example(spark)).select("id", "_wstart", "seq", "lateness")
+    fired = L.window_firings(rows.mapInPandas(counted, rows.schema)).collect()
+    assert sorted(r.seqs for r in fired) == [[1, 3], [1, 3, 5], [2, 4, 6]]
+    assert read.value == 7
+
+
 def test_watermark_window_report_drops_late(spark):
     df = example(spark)
     bounded = {r.window_start.timestamp(): r.seqs for r in L.watermark_window_report(df, 10, 3).collect()}
