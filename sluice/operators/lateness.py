streaming_window_revisions: find each bucket's largest event time where its rows are read

Symptom: working out the watermark that each reading met shuffled all readings twice.
Evidence: a second stage moved and sorted every reading again, only to take one maximum for each stretch of arrivals; it took 8 CPU seconds and 46 MB of shuffle over 4.2 million readings.
Fix: copies don't change a maximum, so each task takes it over the rows that it reads and passes on one row for each stretch.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1404 -> 1068 s, shuffle 3.69 -> 1.57 GB, spill 0.02 -> 0.00 GB, read 4.45 -> 3.51 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 405 -> 168 MB; at 6 GB of input CPU 6660 -> 4740 s, shuffle 23.47 -> 9.69 GB, spill 9.40 -> 9.57 GB, read 31.66 -> 23.54 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 1040 -> 940 MB; with hot keys, at 1 GB of input CPU 1211 -> 957 s, shuffle 3.57 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 3.48 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 370 -> 134 MB.

@@ -23,7 +23,8 @@ def with_prior_max(df: DataFrame, values: dict[str, Column], bucket_by: Column,
     ``bucket_by`` is a numeric column that never decreases along ``order``;
     rows are cut into equal ranges of it. ``dedupe_on`` names columns that
     identify copies of one row, which are removed first."""
-    b = clustered(add_order_buckets(df, bucket_by, n_buckets), [])
+    rows = add_order_buckets(df, bucket_by, n_buckets)
+    b = clustered(rows, [])
     if dedupe_on:
         b = b.dropDuplicates([BUCKET, *dedupe_on])
     frame = (Window.partitionBy(BUCKET).orderBy(*order)
@@ -31,7 +32,8 @@ def with_prior_max(df: DataFrame, values: dict[str, Column], bucket_by: Column,
     local = b
     for name, value in values.items():
         local = local.withColumn(f"_v_{name}", value).withColumn(f"_l_{name}", F.max(f"_v_{name}").over(frame))
-    summary = local.groupBy(BUCKET).agg(*[F.max(f"_v_{n}").alias(f"_b_{n}") for n in values])
+    # Copies don't change a maximum, so each task sums up the rows that it reads and none of them moves.
+    summary = rows.groupBy(BUCKET).agg(*[F.max(value).alias(f"_b_{name}") for name, value in values.items()])
     carry = summary.select(BUCKET, *[F.max(f"_b_{n}").over(earlier_buckets([])).alias(f"_c_{n}")
                                      for n in values])
     out = attach_carry(local, carry, [])

@@ -56,6 +56,13 @@ def test_firings_read_the_readings_once(spark):
     assert read.value == 7
 
 
+def test_marks_move_the_readings_once(spark):
+    df = example(spark)
+    plan = L.arrival_marks(df, n_buckets=3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    assert {r.seq: r.prior_max_ts for r in L.arrival_marks(df, n_buckets=3).collect()} == {1: None, 2: 1, 3: 12, 4: 12, 5: 13, 6: 13, 7: 15}
+
+
 def test_watermark_window_report_drops_late(spark):
     df = example(spark)
     bounded = {r.window_start.timestamp(): r.seqs for r in L.watermark_window_report(df, 10, 3).collect()}
