streaming_window_revisions: store a micro-batch as it came, and drop its copies once

Symptom: copies within a micro-batch were dropped twice, the first time with a shuffle and two sorts of all readings.
Evidence: the two stages that dropped them before storing took 26 CPU seconds and 95 MB of shuffle over 4.2 million readings; judging the readings drops the same copies again while it sorts by arrival.
Fix: the micro-batch is stored as it came. Its files then also keep the order of arrival, so later micro-batches can skip most of them when they look for copies.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1404 -> 1068 s, shuffle 3.69 -> 1.57 GB, spill 0.02 -> 0.00 GB, read 4.45 -> 3.51 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 405 -> 168 MB; at 6 GB of input CPU 6660 -> 4740 s, shuffle 23.47 -> 9.69 GB, spill 9.40 -> 9.57 GB, read 31.66 -> 23.54 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 1040 -> 940 MB; with hot keys, at 1 GB of input CPU 1211 -> 957 s, shuffle 3.57 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 3.48 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 370 -> 134 MB.

@@ -40,8 +40,10 @@ class Tables:
     def first_arrived(self, batch: DataFrame, by: tuple[str, ...] = ("seq",)) -> DataFrame:
         """The micro-batch's rows, stored without copies, which are equal in ``by``. Copies of what earlier ones had
         (same ``seq``) are left out too, however late they come. Only the
-        stretch of ``seq`` that the micro-batch covers is looked up, all at once. Streaming state would look up row by row."""
-        rows = self.arrived(batch.dropDuplicates([*by]))
+        stretch of ``seq`` that the micro-batch covers is looked up, all at once. Streaming state would look up row by row.
+
+        If ``by`` is empty, the micro-batch is stored as it came, for a job that drops the copies in it anyway."""
+        rows = self.arrived(batch.dropDuplicates([*by]) if by else batch)
         bounds = rows.agg(F.min("seq"), F.max("seq")).first() if self.batch_id else (None, None)
         if bounds[0] is None:
             return rows
@@ -94,7 +96,8 @@ def revisions_writer(base: str, size_s: int = 10, delay_s: int = 3, grace_s: int
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables = Tables(batch.sparkSession, base, batch_id)
         before = tables.last("marks", "ts long").agg(F.max("ts")).first()[0]
-        judged = classify_lateness(tables.first_arrived(batch.select("id", "seq", "ts", "vc")), size_s, delay_s, grace_s, earlier=before)
+        arrived = tables.first_arrived(batch.select("id", "seq", "ts", "vc"), by=())
+        judged = classify_lateness(arrived, size_s, delay_s, grace_s, earlier=before)
         new = tables.keep(judged.select("id", "seq", "ts", "vc", "_wstart", "lateness"), "judged")
         latest = tables.keep(new.select("ts").unionByName(tables.last("marks", "ts long")).agg(F.max("ts").alias("ts")), "marks").first()[0]
         end = F.col("_wstart") + size_s

@@ -81,3 +81,16 @@ def test_copies_of_readings_count_once_in_and_across_micro_batches(spark, scratc
     for batch_id, rows in enumerate((first, second)):
         write(some_readings(spark, rows), batch_id)
     assert [(r.id, r.n) for r in A.read_batches(spark, f"{scratch}/out", A.SESSION).collect()] == [("s1", 3)]
+
+
+def test_window_revisions_store_arrivals_in_order_and_count_copies_once(spark, scratch):
+    write = A.revisions_writer(scratch)
+    first, second = [(i, "s1", i, 5) for i in (*range(1, 9), 8, 8)], [(8, "s1", 8, 5), (9, "s1", 9, 5), (9, "s1", 9, 5), (10, "s1", 13, 5)]
+    for batch_id, rows in enumerate((first, second)):
+        write(some_readings(spark, rows), batch_id)
+    fired = A.read_batches(spark, f"{scratch}/out", A.FIRINGS).collect()
+    assert [(r._wstart, r.revision, r.n, r.seqs) for r in fired] == [(0, 0, 9, [*range(1, 10)])]
+    # Files with narrow stretches of seq let later micro-batches skip most of them when they look for copies.
+    files = spark.read.parquet(f"{scratch}/arrived/batch_id=0").groupBy("_metadata.file_name").agg(F.min("seq"), F.max("seq")).collect()
+    stretches = sorted((low, high) for _, low, high in files)
+    assert len(stretches) > 1 and all(high <= low for (_, high), (low, _) in zip(stretches, stretches[1:]))
