@@ -278,3 +278,11 @@ def test_latest_values_of_many_rows_get_more_tasks_and_not_larger_ones(spark, sc
     sizes = latest.groupBy("task", "value").count().collect()
     assert sum(r["count"] for r in sizes if r.value == 0) == sum(r["count"] for r in sizes if r.value == 1) == 2500
     assert max(r["count"] for r in sizes) <= 200
+
+
+def test_state_stores_do_not_look_keys_up_to_count_them(spark, data_dir, scratch):
+    from sluice.plans.streams import _stream
+    q = J.start_append(J.distinct_readings_stream(_stream(spark, f"{data_dir}/sf0.001", "readings")), f"{scratch}/out", f"{scratch}/checkpoint")
+    J.await_done(q)
+    gets = [p["stateOperators"][0]["customMetrics"]["rocksdbGetCount"] for p in q.recentProgress if p["numInputRows"]]
+    assert sum(gets) == sum(p["numInputRows"] for p in q.recentProgress)
