streaming_window_sum: read the sums of a single micro-batch without a shuffle

Symptom: after the stream had ended, all window sums were shuffled and sorted once more.
Evidence: finding the newest sum of each window moved 80 of the job's 252 MB of shuffle over 4.2 million readings, although one micro-batch had taken all that had landed and had each window once.
Fix: if only one micro-batch has stored values, they are returned as they are. With several, the newest of each key is found as before. Word, level and sensor totals of streams use this step too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1543 -> 1089 s, shuffle 2.90 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7862 -> 6049 s, shuffle 18.59 -> 12.75 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 5.97 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 1511 -> 1114 s, shuffle 2.69 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -68,14 +68,17 @@ def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Each key's value from the last batch that emitted it.
+    """Each key's value from the last batch that emitted it. A batch has each key once.
 
     Many rows get a fixed number of partitions, so that tasks become more and not larger."""
     df = spark.read.parquet(path)
-    tasks = tasks_for(df.count())
+    cols = [c for c in df.columns if c not in keys and c != "batch_id"]
+    rows, first, last = df.agg(F.count(F.lit(1)), F.min("batch_id"), F.max("batch_id")).first()
+    if first == last:
+        return df.select(*keys, *cols)
+    tasks = tasks_for(rows)
     if tasks > spark.sparkContext.defaultParallelism:
         df = df.repartition(max(tasks, shuffle_partitions(spark)), *keys)
-    cols = [c for c in df.columns if c not in keys and c != "batch_id"]
     g = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_last"))
     return g.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in cols])
 

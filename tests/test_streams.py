@@ -280,6 +280,17 @@ def test_latest_values_of_many_rows_get_more_tasks_and_not_larger_ones(spark, sc
     assert max(r["count"] for r in sizes) <= 200
 
 
+def test_values_of_a_single_batch_are_read_without_a_shuffle(spark, scratch):
+    def latest():
+        df = J.latest_per_key(spark, f"{scratch}/out", ["key"])
+        return {tuple(r) for r in df.collect()}, "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+    spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "key string, value int").write.parquet(f"{scratch}/out/batch_id=0")
+    assert latest() == ({("a", 1), ("b", 2), (None, 3)}, False)
+    spark.createDataFrame([("a", 4), (None, 5)], "key string, value int").write.parquet(f"{scratch}/out/batch_id=1")
+    assert latest() == ({("a", 4), ("b", 2), (None, 5)}, True)
+
+
 def test_state_stores_do_not_look_keys_up_to_count_them(spark, data_dir, scratch):
     from sluice.plans.streams import _stream
     q = J.start_append(J.distinct_readings_stream(_stream(spark, f"{data_dir}/sf0.001", "readings")), f"{scratch}/out", f"{scratch}/checkpoint")
