@@ -291,6 +291,15 @@ def test_values_of_a_single_batch_are_read_without_a_shuffle(spark, scratch):
     assert latest() == ({("a", 4), ("b", 2), (None, 5)}, True)
 
 
+def test_window_sums_drop_copies_without_moving_arrival_times(spark, monkeypatch):
+    moved, drop = [], J.distinct_readings_stream
+    monkeypatch.setattr(J, "distinct_readings_stream", lambda df: moved.extend(df.columns) or drop(df))
+    rows = readings(spark, [(1, "s1", 0, 5, 3), (1, "s1", 0, 5, 3), (2, "s1", 0, 6, 9), (3, "s1", 0, 7, 10), (4, None, 0, 8, 12), (5, "s1", 0, None, 4)])
+    sums = {(r.id, int((r.window_end - r.window_start).total_seconds()), r.window_start.second, r.total) for r in J.window_sum_stream(rows).collect()}
+    assert sums == {("s1", 10, 0, 11), ("s1", 10, 10, 7), (None, 10, 10, 8)}
+    assert sorted(moved) == ["id", "seq", "start", "vc"]
+
+
 def test_state_stores_do_not_look_keys_up_to_count_them(spark, data_dir, scratch):
     from sluice.plans.streams import _stream
     q = J.start_append(J.distinct_readings_stream(_stream(spark, f"{data_dir}/sf0.001", "readings")), f"{scratch}/out", f"{scratch}/checkpoint")
